@@ -19,14 +19,23 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from aerolens import config
+from aerolens.operators.ranking import order_report
+from aerolens.operators.sketches import heavy_hitters, hybrid_distinct_count
+from aerolens.plans import audits, demand, ingest, models, network, pipeline, requests, sqlreport, state
 from aerolens.plans import destinations as dest
-from aerolens.plans import ingest
 from aerolens.plans.destinations import ReportParams
 from aerolens.plans.state import booking_current_state
 from aerolens.sources import curated, raw
+from aerolens.sources.airports_csv import scan_airport_lines
+from aerolens.sources.bookings_json import classify_lines, scan_booking_lines
 from aerolens.workspace import new_run_dir
 
+# Moment at which the as-of jobs reconstruct the past when not told otherwise.
+DEFAULT_AS_OF = dt.datetime(2019, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+
 
 @dataclasses.dataclass(frozen=True)
 class CuratedTables:
@@ -89,9 +98,286 @@ def run_top_destinations(spark: SparkSession, input_dir: str, params: ReportPara
     report = dest.top_destinations(t.bookings(spark, params.start_date, params.end_date), t.airports(spark), params)
     path = os.path.join(new_run_dir(spark, "top_destinations"), "report")
     curated.write_report_csv(report, path)
-    from aerolens.operators.ranking import order_report
     return order_report(curated.read_report(spark, path))
 
 
-def run_booking_current_state(spark: SparkSession, input_dir: str) -> DataFrame:
+def _legs(spark: SparkSession, input_dir: str, params: ReportParams = ReportParams()) -> DataFrame:
+    params = params.validated()
+    t = curated_tables(spark, input_dir)
+    return dest.booking_legs_enriched(t.bookings(spark, params.start_date, params.end_date), t.airports(spark), params)
+
+
+def _current(spark: SparkSession, input_dir: str) -> DataFrame:
     return booking_current_state(curated_tables(spark, input_dir).bookings(spark))
+
+
+# --------------------------------------------------------------------------- scans and loads
+
+def run_airport_csv_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    return scan_airport_lines(raw.read_airport_lines(spark, input_dir))
+
+
+def run_booking_json_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    return scan_booking_lines(raw.read_booking_lines(spark, input_dir))
+
+
+def run_quarantine_bad_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Bad feed lines with their location; the raw lines are also written as the quarantine."""
+    bad = ingest.quarantine_rows(classify_lines(raw.read_booking_lines(spark, input_dir)))
+    path = os.path.join(new_run_dir(spark, "quarantine"), "quarantine")
+    curated.write_quarantine(bad, path)
+    return bad
+
+
+def run_flatten_bookings(spark: SparkSession, input_dir: str) -> DataFrame:
+    classified = classify_lines(raw.read_booking_lines(spark, input_dir))
+    return ingest.flatten_good_lines(classified, keep=("line_id",), positions=True)
+
+
+def run_bookings_in_range(spark: SparkSession, input_dir: str, start_date=config.DEFAULT_START_DATE,
+                          end_date=config.DEFAULT_END_DATE) -> DataFrame:
+    return curated_tables(spark, input_dir).bookings(spark, start_date, end_date).drop("execution_datetime")
+
+
+def run_arrival_partition_layout(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.arrival_partition_layout(curated_tables(spark, input_dir).bookings(spark))
+
+
+def run_load_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Row counts of the load, as observed while it wrote its outputs."""
+    t = curated_tables(spark, input_dir)
+    rows = [("curated_airports", t.airport_rows), ("curated_bookings", t.booking_load.curated_rows),
+            ("quarantined_lines", t.booking_load.quarantined_lines), ("blank_lines", t.booking_load.blank_lines)]
+    return spark.createDataFrame(rows, "metric string, value bigint")
+
+
+def run_raw_to_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw lines to curated tables, quarantine and report CSV in one job; returns the report."""
+    out = new_run_dir(spark, "raw_to_report")
+    result = pipeline.raw_to_report(spark, raw.read_airport_lines(spark, input_dir),
+                                    raw.read_booking_lines(spark, input_dir), out)
+    return result.report(spark)
+
+
+# --------------------------------------------------------------------------- current state
+
+def run_booking_current_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _current(spark, input_dir)
+
+
+def run_booking_state_as_of(spark: SparkSession, input_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return state.booking_state_as_of(curated_tables(spark, input_dir).bookings(spark), as_of)
+
+
+def run_booking_status_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    return state.booking_status_history(curated_tables(spark, input_dir).bookings(spark))
+
+
+def run_status_transition_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return state.status_transition_counts(run_booking_status_history(spark, input_dir))
+
+
+# --------------------------------------------------------------------------- destination reports
+
+def run_booking_legs_enriched(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _legs(spark, input_dir)
+
+
+def run_destination_passenger_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return dest.destination_passenger_counts(_legs(spark, input_dir))
+
+
+def run_top_k_destinations(spark: SparkSession, input_dir: str, k: int = 3) -> DataFrame:
+    return dest.top_k_destinations(dest.destination_passenger_counts(_legs(spark, input_dir)), k)
+
+
+def run_season_weekday_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    return dest.season_weekday_totals(_legs(spark, input_dir))
+
+
+def run_top_destinations_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+    return dest.top_destinations_rollup(_legs(spark, input_dir))
+
+
+def run_monthly_destination_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    return dest.monthly_destination_trend(_legs(spark, input_dir))
+
+
+def run_top_destinations_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
+    return dest.top_destinations_by_year(_legs(spark, input_dir))
+
+
+def run_top_destinations_by_origin_airport(spark: SparkSession, input_dir: str) -> DataFrame:
+    return dest.top_destinations_by_origin_airport(_legs(spark, input_dir))
+
+
+def run_daily_arrivals_by_country(spark: SparkSession, input_dir: str) -> DataFrame:
+    return dest.daily_arrivals_by_country(_legs(spark, input_dir))
+
+
+def run_top_destinations_as_of(spark: SparkSession, input_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                               params: ReportParams = ReportParams()) -> DataFrame:
+    params = params.validated()
+    t = curated_tables(spark, input_dir)
+    return dest.top_destinations_as_of(t.bookings(spark, params.start_date, params.end_date), t.airports(spark),
+                                       as_of, params)
+
+
+def run_top_destinations_all_home_countries(spark: SparkSession, input_dir: str,
+                                            params: ReportParams = ReportParams()) -> DataFrame:
+    params = params.validated()
+    t = curated_tables(spark, input_dir)
+    return dest.top_destinations_all_home_countries(t.bookings(spark, params.start_date, params.end_date),
+                                                    t.airports(spark), params)
+
+
+def run_destination_passengers_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    legs = _legs(spark, input_dir)
+    return hybrid_distinct_count(legs, ["destination_country", "season", "day_of_week"], "passenger_uci",
+                                 alias="approx_passengers")
+
+
+# --------------------------------------------------------------------------- network-wide demand
+
+def run_flight_passenger_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return demand.flight_passenger_counts(_current(spark, input_dir))
+
+
+def run_route_demand_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
+    return demand.route_demand_monthly(_current(spark, input_dir))
+
+
+def run_cancellation_rate_by_destination(spark: SparkSession, input_dir: str) -> DataFrame:
+    return demand.cancellation_rate_by_destination(_current(spark, input_dir),
+                                                   curated_tables(spark, input_dir).airports(spark))
+
+
+def run_carrier_share_by_destination(spark: SparkSession, input_dir: str) -> DataFrame:
+    return demand.carrier_share_by_destination(_current(spark, input_dir),
+                                               curated_tables(spark, input_dir).airports(spark))
+
+
+def run_lead_time_by_country(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = curated_tables(spark, input_dir)
+    return demand.lead_time_by_country(t.bookings(spark), t.airports(spark))
+
+
+def run_lead_time_quantiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = curated_tables(spark, input_dir)
+    return demand.lead_time_quantiles_approx(t.bookings(spark), t.airports(spark))
+
+
+def run_passenger_journeys(spark: SparkSession, input_dir: str) -> DataFrame:
+    return demand.passenger_journeys(_current(spark, input_dir))
+
+
+# --------------------------------------------------------------------------- network
+
+def run_airport_network_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    return network.airport_network_components(_current(spark, input_dir))
+
+
+def run_airport_flow_rank(spark: SparkSession, input_dir: str) -> DataFrame:
+    return network.airport_flow_rank(_current(spark, input_dir))
+
+
+def run_reachable_countries_from_home(spark: SparkSession, input_dir: str) -> DataFrame:
+    return network.reachable_countries_from_home(_current(spark, input_dir),
+                                                 curated_tables(spark, input_dir).airports(spark))
+
+
+# --------------------------------------------------------------------------- audits and profiles
+
+def run_airport_field_count_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.airport_field_count_audit(raw.read_airport_lines(spark, input_dir))
+
+
+def run_airport_zone_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.airport_zone_audit(curated_tables(spark, input_dir).airports(spark))
+
+
+def run_duplicate_iata_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.duplicate_iata_codes(curated_tables(spark, input_dir).airports(spark))
+
+
+def run_airport_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.airport_column_profile(curated_tables(spark, input_dir).airports(spark))
+
+
+def run_booking_field_null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.booking_field_null_profile(curated_tables(spark, input_dir).bookings(spark))
+
+
+def run_unknown_airport_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = curated_tables(spark, input_dir)
+    return audits.unknown_airport_codes(t.bookings(spark), t.airports(spark))
+
+
+def run_hot_passenger_keys(spark: SparkSession, input_dir: str, n: int = 10) -> DataFrame:
+    return audits.hot_passenger_keys(curated_tables(spark, input_dir).bookings(spark), n)
+
+
+def run_heavy_hitter_passengers_approx(spark: SparkSession, input_dir: str, phi: float = 0.001) -> DataFrame:
+    t = curated_tables(spark, input_dir)
+    hits = heavy_hitters(t.bookings(spark).select("passenger_uci"), "passenger_uci", phi,
+                         total_rows=t.booking_load.curated_rows)
+    return hits.select("passenger_uci", F.col("__rows").alias("est_rows"))
+
+
+def run_group_size_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.group_size_histogram(raw.read_booking_lines(spark, input_dir))
+
+
+def run_duplicate_delivery_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.duplicate_delivery_report(raw.read_booking_lines(spark, input_dir))
+
+
+def run_ingest_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.ingest_reconciliation(raw.read_booking_lines(spark, input_dir))
+
+
+def run_late_event_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.late_event_report(raw.read_booking_lines(spark, input_dir))
+
+
+def run_json_type_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.json_type_drift(raw.read_booking_lines(spark, input_dir))
+
+
+# --------------------------------------------------------------------------- requests
+
+def run_validate_run_requests(spark: SparkSession, input_dir: str) -> DataFrame:
+    return requests.validate_run_requests(raw.read_run_requests(spark, input_dir))
+
+
+def run_top_destinations_for_requests(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every valid request answered in one job; only the partitions of the requests' ranges are read."""
+    judged = requests.validate_run_requests(raw.read_run_requests(spark, input_dir)).cache()
+    lo, hi = judged.where(F.col("is_valid")).agg(F.min("start_date"), F.max("end_date")).first()
+    t = curated_tables(spark, input_dir)
+    if lo is None:
+        return spark.createDataFrame([], requests.REQUEST_REPORT_SCHEMA)
+    return requests.top_destinations_for_requests(t.bookings(spark, lo, hi), t.airports(spark), judged)
+
+
+# --------------------------------------------------------------------------- models
+
+def run_cancellation_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = curated_tables(spark, input_dir)
+    scores, _ = models.cancellation_classifier(t.bookings(spark), t.airports(spark))
+    return scores.drop("label")
+
+
+def run_arrival_volume_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Next four weeks of daily distinct arriving passengers per destination country."""
+    legs = _legs(spark, input_dir)
+    daily = dest.daily_arrivals_by_country(legs)
+    return models.daily_series_forecast(daily, "destination_country", "local_arrival_date", "no_of_passengers")
+
+
+def run_sql_report_over_views(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The destination report as SQL over the views ``airports`` and ``bookings``, written as CSV."""
+    t = curated_tables(spark, input_dir)
+    out = os.path.join(new_run_dir(spark, "sql_report"), "report")
+    return sqlreport.run_sql_report(spark, t.airports(spark), t.bookings(spark), sqlreport.DESTINATION_REPORT_SQL,
+                                    out, sqlreport.default_report_args())

@@ -102,3 +102,33 @@ def status_transition_counts(history: DataFrame) -> DataFrame:
     return (pairs.where(F.col("period_no") > 1)
             .groupBy("from_status", "to_status")
             .agg(F.count(F.lit(1)).alias("transition_count")))
+
+
+def earliest_row_order() -> list[Column]:
+    """Order for an identity's earliest row: oldest readable event time first, then as the current state."""
+    return (
+        asc_nulls_last(F.unix_micros(event_instant()))
+        + asc_nulls_last(F.col("booking_status"))
+        + asc_nulls_last(F.col("arrival_datetime"))
+        + asc_nulls_last(F.col("event_timestamp"))
+    )
+
+
+def current_and_earliest(bookings: DataFrame, earliest_payload: list[str]) -> DataFrame:
+    """Current state of each identity together with fields of its earliest row, in one aggregate.
+
+    Adds ``first_event`` (the earliest readable event time, NULL if none) and
+    ``first_<col>`` for each column of ``earliest_payload``.
+    """
+    payload = [c for c in CURRENT_STATE_COLUMNS if c not in IDENTITY_COLUMNS]
+    cur = F.min(F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(current_state_order())],
+                         *[F.col(p).alias(p) for p in payload])).alias("__cur")
+    first = F.min(F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(earliest_row_order())],
+                           *[F.col(p).alias(p) for p in earliest_payload])).alias("__first")
+    agg = bookings.groupBy(*IDENTITY_COLUMNS).agg(cur, first, F.min(event_instant()).alias("first_event"))
+    return agg.select(
+        *IDENTITY_COLUMNS,
+        *[F.col(f"__cur.{p}").alias(p) for p in payload],
+        "first_event",
+        *[F.col(f"__first.{p}").alias(f"first_{p}") for p in earliest_payload],
+    )
