@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from aerolens import config
 from aerolens.operators.ranking import order_report
 from aerolens.operators.sketches import heavy_hitters, hybrid_distinct_count
-from aerolens.plans import audits, demand, ingest, models, network, pipeline, requests, sqlreport, state
+from aerolens.plans import audits, demand, ingest, models, network, partitions, pipeline, requests, sqlreport, state
 from aerolens.plans import destinations as dest
 from aerolens.plans.destinations import ReportParams
 from aerolens.plans.state import booking_current_state
@@ -33,6 +33,9 @@ from aerolens.sources.airports_csv import scan_airport_lines
 from aerolens.sources.bookings_json import classify_lines, scan_booking_lines
 from aerolens.workspace import new_run_dir
 
+# Receipt time separating the existing load from newly landed files.
+DEFAULT_CUT_OFF = dt.datetime(2019, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+
 # Moment at which the as-of jobs reconstruct the past when not told otherwise.
 DEFAULT_AS_OF = dt.datetime(2019, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -159,6 +162,15 @@ def run_raw_to_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return result.report(spark)
 
 
+def run_rewrite_arrival_partitions(spark: SparkSession, input_dir: str,
+                                   cut_off: dt.datetime = DEFAULT_CUT_OFF) -> DataFrame:
+    """Load the lines received before ``cut_off``, then apply the rest by rewriting touched partitions."""
+    out = new_run_dir(spark, "rewrite_partitions")
+    return partitions.load_then_rewrite(spark, raw.read_booking_lines(spark, input_dir),
+                                        os.path.join(out, "bookings"), os.path.join(out, "quarantine"),
+                                        cut_off, config.DEFAULT_RUN_TIME)
+
+
 # --------------------------------------------------------------------------- current state
 
 def run_booking_current_state(spark: SparkSession, input_dir: str) -> DataFrame:
