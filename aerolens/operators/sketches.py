@@ -15,7 +15,7 @@ def hybrid_distinct_count(df: DataFrame, keys: list[str], value: str, rsd: float
     A first aggregate keeps one HLL++ sketch per group (relative standard error
     ``rsd``).  Groups whose estimate is below ``exact_below`` -- so small that an
     exact count costs no more memory than the sketch -- are recounted exactly
-    through a semi join on the (size-checked) list of small groups.  Large
+    through a semi join on the list of small groups.  Large
     groups keep their estimate.
     """
     est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__est"))
@@ -24,7 +24,9 @@ def hybrid_distinct_count(df: DataFrame, keys: list[str], value: str, rsd: float
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
         cond = c if cond is None else cond & c
-    exact = (df.join(sized_broadcast(small), cond, "left_semi")
+    # The small-group list is joined without a hint: adaptive execution
+    # broadcasts it when its measured size is small and shuffles otherwise.
+    exact = (df.join(small, cond, "left_semi")
              .groupBy(*keys).agg(F.count_distinct(value).alias("__exact")))
     exact = exact.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__exact")
     out = est.join(exact, cond, "left")

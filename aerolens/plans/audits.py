@@ -193,66 +193,72 @@ def late_event_report(booking_lines: DataFrame, threshold: dt.timedelta = dt.tim
 _TRAVELRECORD = "$.event.DataElement.travelrecord"
 
 
+def _is_object(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+
+
+def _is_array(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
+
+
 def json_kind(v: Column) -> Column:
-    """JSON kind of a variant value: string, integer, decimal, boolean, null, object, array; SQL NULL is missing."""
+    """JSON kind of a variant value: string, integer, decimal, boolean, null, object, array; SQL NULL is missing.
+
+    Containers are recognised by a cast, so the (costly) schema of a large
+    object is never built; only scalars have their type name inspected.
+    """
     s = F.schema_of_variant(v)
     integral = s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(r"^DECIMAL\(\d+,0\)$")
     return (F.when(v.isNull(), F.lit("missing"))
-            .when(s == "VOID", F.lit("null"))
+            .when(F.is_variant_null(v), F.lit("null"))
+            .when(_is_object(v), F.lit("object"))
+            .when(_is_array(v), F.lit("array"))
             .when(s == "STRING", F.lit("string"))
             .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
             .when(integral, F.lit("integer"))
             .otherwise(F.lit("decimal")))
 
 
-def _is_object(v: Column) -> Column:
-    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-
-
-def _is_array(v: Column) -> Column:
-    return v.isNotNull() & F.schema_of_variant(v).startswith("ARRAY")
-
-
 def _field(v: Column, key: str) -> Column:
     return F.variant_get(v, f"$.{key}", "variant")
 
 
 def json_type_drift(booking_lines: DataFrame) -> DataFrame:
-    """Occurrences of each JSON kind at each projected path of the feed.
+    """Occurrences of each JSON kind at each projected field path of the feed.
 
-    Lines are parsed into Spark's VARIANT type, which keeps every value's JSON
-    kind; lines that are not one JSON object are skipped.  Top-level and list
-    paths count lines, element paths count list elements.
+    Lines are parsed once into Spark's VARIANT type, which keeps every value's
+    JSON kind; lines that are not one JSON object are skipped.  All (path, kind)
+    pairs of a line -- its own fields and those of every list element -- are
+    built in one projection with higher-order functions and exploded once.
+    Top-level and list paths count lines, element paths count list elements.
     """
-    empty = "array<struct<path:string,kind:string>>"
-    v = F.try_parse_json(F.col("line"))
-    objs = booking_lines.select(v.alias("v")).where(_is_object(F.col("v")))
-    tr = F.variant_get(F.col("v"), _TRAVELRECORD, "variant")
-    with_tr = objs.select("v", tr.alias("tr"))
+    empty = F.expr("cast(array() as array<struct<path:string,kind:string>>)")
 
     def kinds(parent: Column, keys: list[str], prefix: str) -> Column:
         pairs = F.array(*[F.struct(F.lit(prefix + k).alias("path"), json_kind(_field(parent, k)).alias("kind"))
                           for k in keys])
-        return F.when(_is_object(parent), pairs).otherwise(F.expr(f"cast(array() as {empty})"))
-
-    line_level = with_tr.select(F.explode(F.concat(
-        kinds(F.col("v"), ["timestamp"], ""),
-        kinds(F.col("tr"), ["passengersList", "productsList"], ""),
-    )).alias("k"))
-
-    def elements(list_key: str) -> DataFrame:
-        arr = F.variant_get(F.col("tr"), f"$.{list_key}", "array<variant>")
-        return with_tr.select(F.explode(F.when(_is_array(_field(F.col("tr"), list_key)), arr)).alias("e"))
-
-    passengers = elements("passengersList").select(F.explode(
-        kinds(F.col("e"), ["uci", "age", "passengerType"], "passengersList[].")).alias("k"))
-    products = elements("productsList").select("e", _field(F.col("e"), "flight").alias("f"))
-    product_kinds = products.select(F.explode(F.concat(
-        kinds(F.col("e"), ["bookingStatus", "flight"], "productsList[]."),
-        kinds(F.col("f"), ["operatingAirline", "originAirport", "destinationAirport", "departureDate", "arrivalDate"],
-              "productsList[].flight."),
-    )).alias("k"))
-    allk = line_level.unionByName(passengers).unionByName(product_kinds).select("k.path", "k.kind")
-    return allk.groupBy("path", "kind").agg(F.count(F.lit(1)).alias("occurrences"))
+        return F.when(_is_object(parent), pairs).otherwise(empty)
+
+    def elements(tr: Column, list_key: str) -> Column:
+        lst = _field(tr, list_key)
+        arr = F.variant_get(tr, f"$.{list_key}", "array<variant>")
+        return F.when(_is_array(lst), arr).otherwise(F.expr("cast(array() as array<variant>)"))
+
+    objs = (booking_lines.select(F.try_parse_json(F.col("line")).alias("v"))
+            .where(_is_object(F.col("v")))
+            .select("v", F.variant_get(F.col("v"), _TRAVELRECORD, "variant").alias("tr")))
+    v, tr = F.col("v"), F.col("tr")
+    passenger_kinds = F.flatten(F.transform(
+        elements(tr, "passengersList"), lambda e: kinds(e, ["uci", "age", "passengerType"], "passengersList[].")))
+    product_kinds = F.flatten(F.transform(
+        elements(tr, "productsList"),
+        lambda e: F.concat(
+            kinds(e, ["bookingStatus", "flight"], "productsList[]."),
+            kinds(_field(e, "flight"),
+                  ["operatingAirline", "originAirport", "destinationAirport", "departureDate", "arrivalDate"],
+                  "productsList[].flight."))))
+    all_kinds = F.concat(kinds(v, ["timestamp"], ""), kinds(tr, ["passengersList", "productsList"], ""),
+                         passenger_kinds, product_kinds)
+    return (objs.select(F.explode(all_kinds).alias("k"))
+            .groupBy(F.col("k.path").alias("path"), F.col("k.kind").alias("kind"))
+            .agg(F.count(F.lit(1)).alias("occurrences")))

@@ -23,10 +23,21 @@ def read_airport_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(input_dir, "airport_lines")).select("line_no", "line")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on a small input read in fewer splits than the cluster has cores.
+
+    Parsing JSON is CPU-bound; a feed stored in a few large row groups would
+    otherwise be parsed by a few tasks.  Large inputs already have more splits
+    than cores and are left as they are (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_booking_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(input_dir, "booking_lines")).select(
+    return spread(spark.read.parquet(table_path(input_dir, "booking_lines")).select(
         "line_id", "file_name", "line_no", "received_at", "line"
-    )
+    ))
 
 
 def read_run_requests(spark: SparkSession, input_dir: str) -> DataFrame:
