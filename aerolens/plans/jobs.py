@@ -380,6 +380,18 @@ def run_cancellation_classifier(spark: SparkSession, input_dir: str) -> DataFram
     return scores.drop("label")
 
 
+def run_cancellation_classifier_auc(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Held-out quality of the cancellation model: scored identities, cancel share and ROC AUC."""
+    t = curated_tables(spark, input_dir)
+    scores, _ = models.cancellation_classifier(t.bookings(spark), t.airports(spark))
+    scores = scores.cache()
+    n, pos = scores.agg(F.count(F.lit(1)), F.sum("label")).first()
+    auc = models.roc_auc(scores) if n and pos and pos < n else None
+    rows = [("scored_identities", float(n or 0)), ("cancelled_share", float(pos or 0) / n if n else None),
+            ("roc_auc", auc)]
+    return spark.createDataFrame(rows, "metric string, value double")
+
+
 def run_arrival_volume_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Next four weeks of daily distinct arriving passengers per destination country."""
     legs = _legs(spark, input_dir)
