@@ -85,4 +85,5 @@ def season(date) -> Column:
 def weekday_name(date) -> Column:
     """Full English weekday name of a date, independent of locale and session zone."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, F.dayofweek(_col(date)))
+    d = _col(date)
+    return F.when(d.isNotNull(), F.element_at(names, F.dayofweek(d)))
