@@ -14,6 +14,39 @@ from aerolens.schemas import AIRPORT_COLUMNS, BOOKING_VALUE_COLUMNS
 from aerolens.sources.airports_csv import csv_field_count, strip_line_ending
 from aerolens.sources.bookings_json import BAD, BLANK, GOOD, classify_lines, is_blank, passengers_of, products_of
 
+# --------------------------------------------------------------------------- reference SQL
+
+# Repeated deliveries per landing file, stated in DuckDB SQL over the raw
+# ``booking_lines`` table: a line repeats when an earlier one (by receipt time,
+# then line id) has the same text; blank lines are left out.
+REPEATED_DELIVERIES_SQL = r"""
+WITH lines AS (
+  SELECT file_name, line_id, received_at, line FROM booking_lines
+  WHERE NOT regexp_matches(line, '^\s*$')
+), ranked AS (
+  SELECT file_name, row_number() OVER (PARTITION BY line ORDER BY received_at, line_id) AS k FROM lines
+)
+SELECT file_name, count(*) AS line_count, count(*) FILTER (WHERE k > 1) AS repeat_count
+FROM ranked GROUP BY file_name
+"""
+
+# Airport lines whose field count differs from 14, stated in DuckDB SQL over the
+# raw ``airport_lines`` table: quoted sections (doubled quotes inside them) are
+# removed, then the remaining commas are counted.
+AIRPORT_FIELD_COUNT_SQL = r"""
+WITH stripped AS (
+  SELECT line_no, line, regexp_replace(line, '$', '') AS body FROM airport_lines
+), unquoted AS (
+  SELECT line_no, line,
+         regexp_replace(regexp_replace(body, '"(?:[^"]|"")*"', '', 'g'), '"[^"]*$', '') AS bare
+  FROM stripped WHERE body <> ''
+)
+SELECT line_no, CAST(length(bare) - length(replace(bare, ',', '')) + 1 AS INTEGER) AS field_count, line
+FROM unquoted
+WHERE length(bare) - length(replace(bare, ',', '')) + 1 <> 14
+"""
+
+
 # --------------------------------------------------------------------------- airports
 
 

@@ -1,0 +1,32 @@
+"""Queries compared with their reference SQL, run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+from aerolens.plans import audits
+from aerolens.sources import raw
+
+
+def duck(folder: str, sql: str) -> set[tuple]:
+    con = duckdb.connect()
+    for t in ("airport_lines", "booking_lines", "run_requests"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    return {tuple(r) for r in con.execute(sql).fetchall()}
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_repeated_deliveries(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    got = {tuple(r) for r in audits.duplicate_delivery_report(raw.read_booking_lines(spark, folder)).collect()}
+    assert got == duck(folder, audits.REPEATED_DELIVERIES_SQL)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_airport_field_counts(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    got = {tuple(r) for r in audits.airport_field_count_audit(raw.read_airport_lines(spark, folder)).collect()}
+    assert got == duck(folder, audits.AIRPORT_FIELD_COUNT_SQL)
