@@ -244,7 +244,8 @@ def run_top_destinations_all_home_countries(spark: SparkSession, input_dir: str,
 
 
 def run_destination_passengers_approx(spark: SparkSession, input_dir: str) -> DataFrame:
-    legs = _legs(spark, input_dir)
+    # The legs feed both the sketch pass and the exact pass: checkpointed once.
+    legs = _legs(spark, input_dir).checkpoint()
     return hybrid_distinct_count(legs, ["destination_country", "season", "day_of_week"], "passenger_uci",
                                  alias="approx_passengers")
 
