@@ -59,7 +59,8 @@ def read_curated_bookings(spark: SparkSession, path: str, start_date=None, end_d
     of that range are listed and read; rows with a NULL date are never returned
     by a ranged read.
     """
-    df = spark.read.schema(CURATED_BOOKING_SCHEMA).parquet(path)
+    # Spark lists partition columns last; restore the declared column order.
+    df = spark.read.schema(CURATED_BOOKING_SCHEMA).parquet(path).select(*CURATED_BOOKING_SCHEMA.fieldNames())
     if start_date is None and end_date is None:
         return df
     start, end = validate_date_range(start_date, end_date)
