@@ -1,6 +1,6 @@
 """aerolens: airline booking analytics on Apache Spark.
 
-The library turns two raw inputs -- an airport reference file (CSV lines) and a
+The library turns two raw inputs -- an airport master file (CSV lines) and a
 feed of booking events (JSON lines) -- into curated Parquet tables, reduces the
 event log to the current state of each booking, and answers questions such as
 "which destination country received the most distinct passengers per season and

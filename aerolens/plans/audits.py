@@ -14,7 +14,7 @@ from aerolens.schemas import AIRPORT_COLUMNS, BOOKING_VALUE_COLUMNS
 from aerolens.sources.airports_csv import csv_field_count, strip_line_ending
 from aerolens.sources.bookings_json import BAD, BLANK, GOOD, classify_lines, is_blank, passengers_of, products_of
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- results stated in SQL
 
 # Repeated deliveries per landing file, stated in DuckDB SQL over the raw
 # ``booking_lines`` table: a line repeats when an earlier one (by receipt time,

@@ -365,12 +365,12 @@ def run_validate_run_requests(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def run_top_destinations_for_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every valid request answered in one job; only the partitions of the requests' ranges are read."""
-    judged = requests.validate_run_requests(raw.read_run_requests(spark, input_dir)).cache()
-    lo, hi = judged.where(F.col("is_valid")).agg(F.min("start_date"), F.max("end_date")).first()
+    checked = requests.validate_run_requests(raw.read_run_requests(spark, input_dir)).cache()
+    lo, hi = checked.where(F.col("is_valid")).agg(F.min("start_date"), F.max("end_date")).first()
     t = curated_tables(spark, input_dir)
     if lo is None:
         return spark.createDataFrame([], requests.REQUEST_REPORT_SCHEMA)
-    return requests.top_destinations_for_requests(t.bookings(spark, lo, hi), t.airports(spark), judged)
+    return requests.top_destinations_for_requests(t.bookings(spark, lo, hi), t.airports(spark), checked)
 
 
 # --------------------------------------------------------------------------- models

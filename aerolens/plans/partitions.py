@@ -18,7 +18,7 @@ def rewrite_arrival_partitions(spark: SparkSession, new_lines: DataFrame, bookin
                                quarantine_path: str, run_time: dt.datetime) -> int:
     """Merge ``new_lines`` into the curated bookings at ``bookings_path``; returns the rows rewritten.
 
-    New lines are judged, flattened and deduplicated as in the batch ingest.
+    New lines are classified, flattened and deduplicated as in the batch ingest.
     For every arrival date they touch (NULL included), the partition is
     replaced by the deduplicated union of its existing rows and the new ones,
     stamped with ``run_time``; all other partitions are left as they are.  Bad

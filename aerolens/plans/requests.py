@@ -37,7 +37,7 @@ def _strict_date(v: Column) -> tuple[Column, Column]:
 
 
 def validate_run_requests(requests: DataFrame) -> DataFrame:
-    """Judge each request: valid or not, with its effective parameters or a short reason.
+    """Check each request: valid or not, with its effective parameters or a short reason.
 
     A request is valid when ``params`` is one JSON object with a non-empty text
     ``source_bookings_data_path``, ``start_date`` and ``end_date`` written exactly
@@ -79,7 +79,7 @@ def validate_run_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def top_destinations_for_requests(bookings: DataFrame, airports: DataFrame, judged: DataFrame,
+def top_destinations_for_requests(bookings: DataFrame, airports: DataFrame, checked: DataFrame,
                                   status: str = config.DEFAULT_STATUS) -> DataFrame:
     """Every valid request's destination report in one job, with its own range, carrier, home and top_n.
 
@@ -88,7 +88,7 @@ def top_destinations_for_requests(bookings: DataFrame, airports: DataFrame, judg
     a range condition; the request table is small and size-checked), then the
     whole report is computed per request id.
     """
-    reqs = (judged.where(F.col("is_valid"))
+    reqs = (checked.where(F.col("is_valid"))
             .select("request_id", F.col("start_date").alias("__start"), F.col("end_date").alias("__end"),
                     F.col("operating_airline").alias("__carrier"), F.col("home_country").alias("__home"),
                     F.col("top_n").alias("__top")))

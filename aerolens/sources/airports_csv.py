@@ -1,4 +1,4 @@
-"""Scan of the airport reference file: headerless CSV against a fixed schema.
+"""Scan of the airport master file: headerless CSV against a fixed schema.
 
 The file arrives as a table of lines, so each line is parsed with ``from_csv``
 using the same parser and options as ``spark.read.csv``: comma separator,

@@ -2,7 +2,7 @@
 
 An input folder holds three Parquet tables:
 
-* ``airport_lines``  (line_no, line): the airport reference file, one CSV line per row.
+* ``airport_lines``  (line_no, line): the airport master file, one CSV line per row.
 * ``booking_lines``  (line_id, file_name, line_no, received_at, line): the booking
   feed, one JSON Lines line per row, with the landing file and receipt time.
 * ``run_requests``   (request_id, params): submitted run-parameter documents.

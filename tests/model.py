@@ -107,7 +107,7 @@ def _text(v):
     return json.dumps(v, separators=(",", ":"))
 
 
-def judge(line: str):
+def classify(line: str):
     """('blank'|'bad'|'good', event dict or None)."""
     if is_blank(line):
         return "blank", None
@@ -185,7 +185,7 @@ def curated_bookings(lines: list[str]) -> set[tuple]:
     """Curated rows as 11-tuples: the ten value columns and arrival_date."""
     out = set()
     for line in lines:
-        kind, ev = judge(line)
+        kind, ev = classify(line)
         if kind == "good":
             out.update(flat_rows(ev))
     return {r + (text_date(r[9]),) for r in out}

@@ -55,7 +55,7 @@ def test_bookings_match_model(loaded):
 
 
 def test_line_counts_match_model(loaded):
-    kinds = [model.judge(l)[0] for l in loaded["b_lines"]]
+    kinds = [model.classify(l)[0] for l in loaded["b_lines"]]
     assert loaded["load"].blank_lines == kinds.count("blank")
     assert loaded["load"].quarantined_lines == kinds.count("bad")
     assert loaded["load"].good_lines == kinds.count("good")

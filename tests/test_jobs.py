@@ -34,7 +34,7 @@ def test_reconciliation_law_and_counts(spark, folder, lines):
     got = {r.file_name: r for r in jobs.run_ingest_reconciliation(spark, folder).collect()}
     expect = collections.defaultdict(lambda: collections.Counter())
     for _, file_name, _, _, line in lines:
-        kind, ev = model.judge(line)
+        kind, ev = model.classify(line)
         c = expect[file_name]
         c["line"] += 1
         c[kind] += 1
@@ -64,7 +64,7 @@ def test_duplicate_delivery_brute_force(spark, folder, lines):
 def test_group_size_histogram_brute_force(spark, folder, lines):
     expect = collections.Counter()
     for line in {l[4] for l in lines}:
-        kind, ev = model.judge(line)
+        kind, ev = model.classify(line)
         if kind == "good":
             tr = ev["event"]["DataElement"]["travelrecord"] if isinstance(ev.get("event"), dict) else {}
             expect[(len(tr.get("passengersList") or []), len(tr.get("productsList") or []))] += 1
@@ -76,7 +76,7 @@ def test_flatten_law(spark, folder, lines):
     flat = jobs.run_flatten_bookings(spark, folder)
     per_line = {r.line_id: r["count"] for r in flat.groupBy("line_id").count().collect()}
     for line_id, _, _, _, line in lines:
-        kind, ev = model.judge(line)
+        kind, ev = model.classify(line)
         n = len(model.flat_rows(ev)) if kind == "good" else 0
         assert per_line.get(line_id, 0) == n
     assert flat.select("line_id", "passenger_pos", "product_pos").distinct().count() == flat.count()
@@ -86,7 +86,7 @@ def test_quarantine_and_scan_agree(spark, folder, lines):
     bad = {r.line_id: r.raw_record for r in jobs.run_quarantine_bad_lines(spark, folder).collect()}
     scan = {r.line_id: r.is_corrupt for r in jobs.run_booking_json_scan(spark, folder).collect()}
     for line_id, _, _, _, line in lines:
-        kind, _ = model.judge(line)
+        kind, _ = model.classify(line)
         assert (line_id in bad) == (kind == "bad")
         if kind == "bad":
             assert bad[line_id] == line
@@ -193,15 +193,15 @@ def test_reachable_countries_bfs(spark, folder, current):
     assert got == expect
 
 
-def test_requests_judged(spark, folder):
-    judged = {r.request_id: r for r in jobs.run_validate_run_requests(spark, folder).collect()}
-    assert judged[101].is_valid and judged[101].operating_airline == "KL" and judged[101].top_n == 1
+def test_requests_checked(spark, folder):
+    checked = {r.request_id: r for r in jobs.run_validate_run_requests(spark, folder).collect()}
+    assert checked[101].is_valid and checked[101].operating_airline == "KL" and checked[101].top_n == 1
     for bad_id in (2626, 2727, 2828, 2929, 3030, 3131, 3232, 3636):
-        assert not judged[bad_id].is_valid and judged[bad_id].error
-        assert judged[bad_id].start_date is None
-    assert judged[3333].is_valid and judged[3333].operating_airline == "kl"
-    assert judged[808].top_n == 2
-    a, b = judged[404], judged[3535]
+        assert not checked[bad_id].is_valid and checked[bad_id].error
+        assert checked[bad_id].start_date is None
+    assert checked[3333].is_valid and checked[3333].operating_airline == "kl"
+    assert checked[808].top_n == 2
+    a, b = checked[404], checked[3535]
     assert (a.start_date, a.end_date, a.top_n) == (b.start_date, b.end_date, b.top_n)
 
 

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Queries compared with SQL statements of their results, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
