@@ -35,7 +35,8 @@ FROM ranked GROUP BY file_name
 # removed, then the remaining commas are counted.
 AIRPORT_FIELD_COUNT_SQL = r"""
 WITH stripped AS (
-  SELECT line_no, line, regexp_replace(line, '$', '') AS body FROM airport_lines
+  SELECT line_no, line, regexp_replace(line, '
+$', '') AS body FROM airport_lines
 ), unquoted AS (
   SELECT line_no, line,
          regexp_replace(regexp_replace(body, '"(?:[^"]|"")*"', '', 'g'), '"[^"]*$', '') AS bare
@@ -128,14 +129,15 @@ def unknown_airport_codes(bookings: DataFrame, airports: DataFrame) -> DataFrame
     return counts.join(sized_broadcast(known), F.col("airport_code") == F.col("__iata"), "left_anti")
 
 
-def hot_passenger_keys(bookings: DataFrame, n: int = 10) -> DataFrame:
+def hot_passenger_keys(bookings: DataFrame, n: int = 10, total_rows: int | None = None) -> DataFrame:
     """The ``n`` passenger ids holding the most curated rows, with their share of all rows.
 
     Counting is an aggregate with map-side combine, so a placeholder id that
     holds a large share of the table is reduced in every task; the top ``n`` are
-    then taken per task and merged.
+    then taken per task and merged.  ``total_rows`` (all rows, NULL ids
+    included) may be passed when the load already counted them.
     """
-    total = bookings.count()
+    total = bookings.count() if total_rows is None else total_rows
     counts = (bookings.where(F.col("passenger_uci").isNotNull())
               .groupBy("passenger_uci").agg(F.count(F.lit(1)).alias("row_count")))
     top = counts.orderBy(F.desc("row_count"), F.asc("passenger_uci")).limit(n)

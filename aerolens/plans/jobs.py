@@ -327,7 +327,8 @@ def run_unknown_airport_codes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_hot_passenger_keys(spark: SparkSession, input_dir: str, n: int = 10) -> DataFrame:
-    return audits.hot_passenger_keys(curated_tables(spark, input_dir).bookings(spark), n)
+    t = curated_tables(spark, input_dir)
+    return audits.hot_passenger_keys(t.bookings(spark), n, total_rows=t.booking_load.curated_rows)
 
 
 def run_heavy_hitter_passengers_approx(spark: SparkSession, input_dir: str, phi: float = 0.001) -> DataFrame:

@@ -30,8 +30,12 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise be parsed by a few tasks.  Large inputs already have more splits
     than cores and are left as they are (no extra shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input's splits
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_booking_lines(spark: SparkSession, input_dir: str) -> DataFrame:
