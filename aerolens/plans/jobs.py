@@ -51,10 +51,30 @@ class CuratedTables:
     booking_load: ingest.BookingLoad
 
     def airports(self, spark: SparkSession) -> DataFrame:
-        return curated.read_curated_airports(spark, self.airports_path)
+        return _relation(spark, self.airports_path, curated.read_curated_airports)
 
     def bookings(self, spark: SparkSession, start_date=None, end_date=None) -> DataFrame:
-        return curated.read_curated_bookings(spark, self.bookings_path, start_date, end_date)
+        """The curated bookings, pruned to an arrival-date range when one is given.
+
+        The table is written once per load, so its relation (and the listing of
+        its date folders) is built once per session and shared by every job.
+        """
+        base = _relation(spark, self.bookings_path, curated.read_curated_bookings)
+        if start_date is None and end_date is None:
+            return base
+        start, end = curated.validate_date_range(start_date, end_date)
+        return base.where(F.col("arrival_date").between(F.lit(start), F.lit(end)))
+
+
+_relations: dict[tuple, DataFrame] = {}
+
+
+def _relation(spark: SparkSession, path: str, read) -> DataFrame:
+    key = (spark.sparkContext.applicationId, path)
+    with _lock:
+        if key not in _relations:
+            _relations[key] = read(spark, path)
+        return _relations[key]
 
 
 _loads: dict[tuple, CuratedTables] = {}
