@@ -53,8 +53,11 @@ def validate_run_requests(requests: DataFrame) -> DataFrame:
     end_ok, end = _strict_date(_get(v, "end_date"))
     top = _get(v, "top_n")
     top_given = top.isNotNull() & ~_is_kind(top, "null")
-    top_value = F.when(_is_kind(top, "integer"), F.variant_get(top, "$", "decimal(38,0)"))
-    top_ok = ~top_given | (top_value >= 1) & (top_value <= 2147483647)
+    # An integer is a JSON number token without fraction or exponent.  The
+    # parsed value normalises 1.0 to 1, so the token itself is checked too.
+    integer_token = F.col("params").rlike(r'"top_n"\s*:\s*-?[0-9]+\s*[,}]')
+    top_value = F.when(_is_kind(top, "integer") & integer_token, F.variant_get(top, "$", "decimal(38,0)"))
+    top_ok = ~top_given | F.coalesce((top_value >= 1) & (top_value <= 2147483647), F.lit(False))
 
     def text_or_default(key: str, default: str) -> Column:
         x = _get(v, key)
