@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerolens import config
 from aerolens.functions.calendar import iso_instant, partition_date
 from aerolens.operators.joins import destination_left_join
+from aerolens.operators.quantiles import kth_smallest_by_group
 from aerolens.plans.state import current_and_earliest
 
 FLIGHT = ["operating_airline", "origin_airport", "destination_airport", "departure_datetime"]
@@ -73,16 +74,14 @@ def lead_time_legs(bookings: DataFrame, airports: DataFrame) -> DataFrame:
 def lead_time_by_country(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """Identity count and lower median lead time (value at position ceil(n/2)) per destination country.
 
-    An exact order statistic: the values of each country are ranked in a
-    window, which sorts and spills per country instead of holding them in memory.
+    An exact order statistic found with aggregates and a narrow bracket (see
+    :mod:`aerolens.operators.quantiles`), so a country holding a large share
+    of the identities is never sorted in one task.
     """
     legs = lead_time_legs(bookings, airports).select("destination_country", "lead_days")
-    w = Window.partitionBy("destination_country").orderBy("lead_days")
-    n = F.count(F.lit(1)).over(Window.partitionBy("destination_country"))
-    ranked = legs.select("destination_country", "lead_days", F.row_number().over(w).alias("__rn"), n.alias("__n"))
-    return (ranked.where(F.col("__rn") == F.ceil(F.col("__n") / 2))
-            .select("destination_country", F.col("__n").alias("identity_count"),
-                    F.col("lead_days").alias("median_lead_days")))
+    med = kth_smallest_by_group(legs, ["destination_country"], "lead_days", 0.5)
+    return med.select("destination_country", F.col("n").alias("identity_count"),
+                      F.col("kth").alias("median_lead_days"))
 
 
 def lead_time_quantiles_approx(bookings: DataFrame, airports: DataFrame, accuracy: int = 10_000) -> DataFrame:

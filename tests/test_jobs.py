@@ -269,3 +269,36 @@ def test_forecast_backtest(spark, folder):
     assert fc.where(F.col("forecast_passengers") < 0).count() == 0
     assert fc.select("destination_country", "forecast_date").distinct().count() == fc.count()
     assert np.isfinite([r.forecast_passengers for r in fc.collect()]).all()
+
+
+def test_lead_time_median_brute_force(spark, folder):
+    from aerolens.plans import demand
+    t = jobs.curated_tables(spark, folder)
+    legs = demand.lead_time_legs(t.bookings(spark), t.airports(spark)).select(
+        "destination_country", "lead_days").collect()
+    groups = collections.defaultdict(list)
+    for r in legs:
+        groups[r.destination_country].append(r.lead_days)
+    expect = {c: (len(v), sorted(v)[(len(v) + 1) // 2 - 1]) for c, v in groups.items()}
+    got = {r.destination_country: (r.identity_count, r.median_lead_days)
+           for r in jobs.run_lead_time_by_country(spark, folder).collect()}
+    assert got == expect
+
+
+def test_kth_smallest_with_ties_and_null_groups(spark):
+    import random
+
+    from aerolens.operators.quantiles import kth_smallest_by_group
+    rnd = random.Random(5)
+    rows = [("a", float(rnd.randint(0, 3))) for _ in range(5000)] + [(None, float(i % 7)) for i in range(301)] \
+        + [("b", float(x)) for x in range(1, 2)] + [("c", None), ("c", 2.0), ("c", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for frac in (0.5, 0.9, 0.01, 1.0):
+        got = {r.g: (r.n, r.kth) for r in kth_smallest_by_group(df, ["g"], "v", frac, accuracy=50).collect()}
+        groups = collections.defaultdict(list)
+        for g, v in rows:
+            if v is not None:
+                groups[g].append(v)
+        import math
+        expect = {g: (len(v), sorted(v)[max(1, math.ceil(frac * len(v))) - 1]) for g, v in groups.items()}
+        assert got == expect
