@@ -6,13 +6,13 @@ k-th smallest value per group is found in three aggregate passes:
 
 1. per group, the row count and an approximate bracket [lo, hi] around the
    wanted rank from ``percentile_approx`` (bounded memory, rank error
-   1 / ``accuracy``; the bracket is widened by twice that error, so the exact
-   value lies inside it);
+   1 / ``accuracy``; the bracket is widened by three times that error, so the
+   exact value lies inside it);
 2. per group, how many values fall below lo, equal lo, lie strictly between,
    and equal hi -- which decides whether the answer is lo, hi, or one of the
    few values strictly inside the bracket;
-3. only those in-bracket candidates (about 4 / ``accuracy`` of a group, plus
-   nothing else) are ranked with a window.
+3. only the values strictly inside the bracket (about 6 / ``accuracy`` of a
+   group) are ranked with a window.
 
 If the bracket ever missed (it cannot while the sketch keeps its error bound)
 the values on the wrong side are ranked instead, so the answer stays exact.
