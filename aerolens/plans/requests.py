@@ -14,6 +14,65 @@ from aerolens.operators.state import first_per_key
 from aerolens.plans.state import current_state_order
 from aerolens.schemas import IDENTITY_COLUMNS
 
+# Request validation stated in DuckDB SQL over the raw ``run_requests`` table:
+# the same rules, defaults and reasons as :func:`validate_run_requests`.
+REQUEST_VALIDATION_SQL = r"""
+WITH parsed AS (
+  SELECT request_id, params,
+         coalesce(json_valid(params), false) AND json_type(CASE WHEN json_valid(params) THEN params END) = 'OBJECT'
+           AS is_obj
+  FROM run_requests
+), fields AS (
+  SELECT request_id, is_obj,
+         CASE WHEN is_obj THEN json_type(params, '$.source_bookings_data_path') END AS path_t,
+         CASE WHEN is_obj THEN json_extract_string(params, '$.source_bookings_data_path') END AS path_v,
+         CASE WHEN is_obj THEN json_type(params, '$.start_date') END AS start_t,
+         CASE WHEN is_obj THEN json_extract_string(params, '$.start_date') END AS start_v,
+         CASE WHEN is_obj THEN json_type(params, '$.end_date') END AS end_t,
+         CASE WHEN is_obj THEN json_extract_string(params, '$.end_date') END AS end_v,
+         CASE WHEN is_obj THEN json_type(params, '$.top_n') END AS top_t,
+         CASE WHEN is_obj THEN json_extract_string(params, '$.top_n') END AS top_v,
+         CASE WHEN is_obj THEN json_type(params, '$.operating_airline') END AS airline_t,
+         CASE WHEN is_obj THEN json_extract_string(params, '$.operating_airline') END AS airline_v,
+         CASE WHEN is_obj THEN json_type(params, '$.home_country') END AS home_t,
+         CASE WHEN is_obj THEN json_extract_string(params, '$.home_country') END AS home_v
+  FROM parsed
+), dated AS (
+  SELECT *,
+         CASE WHEN start_t = 'VARCHAR' AND regexp_full_match(start_v, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(start_v, '%Y-%m-%d') AS DATE) END AS s,
+         CASE WHEN end_t = 'VARCHAR' AND regexp_full_match(end_v, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(end_v, '%Y-%m-%d') AS DATE) END AS e
+  FROM fields
+), judged AS (
+  SELECT *,
+         CASE WHEN NOT is_obj THEN 'params is not one JSON object'
+              WHEN path_t IS DISTINCT FROM 'VARCHAR' OR length(path_v) = 0
+                THEN 'source_bookings_data_path missing or empty'
+              WHEN s IS NULL THEN 'start_date missing or not a yyyy-MM-dd date'
+              WHEN e IS NULL THEN 'end_date missing or not a yyyy-MM-dd date'
+              WHEN s > e THEN 'start_date is after end_date'
+              WHEN top_t IS NOT NULL AND top_t <> 'NULL'
+                   AND NOT coalesce(top_t IN ('BIGINT', 'UBIGINT')
+                                    AND TRY_CAST(top_v AS HUGEINT) BETWEEN 1 AND 2147483647, false)
+                THEN 'top_n is not an integer of at least 1'
+         END AS error
+  FROM dated
+)
+SELECT request_id,
+       error IS NULL AS is_valid,
+       CASE WHEN error IS NULL THEN s END AS start_date,
+       CASE WHEN error IS NULL THEN e END AS end_date,
+       CASE WHEN error IS NULL THEN CASE WHEN airline_t IS NULL OR airline_t = 'NULL' THEN 'KL' ELSE airline_v END
+       END AS operating_airline,
+       CASE WHEN error IS NULL THEN CASE WHEN home_t IS NULL OR home_t = 'NULL' THEN 'Netherlands' ELSE home_v END
+       END AS home_country,
+       CASE WHEN error IS NULL THEN CAST(coalesce(TRY_CAST(CASE WHEN top_t IN ('BIGINT', 'UBIGINT') THEN top_v END
+                                                           AS HUGEINT), 1) AS INTEGER) END AS top_n,
+       error
+FROM judged
+"""
+
 REQUEST_REPORT_SCHEMA = ("request_id bigint, destination_country string, season string, day_of_week string, "
                          "no_of_passengers bigint, dest_rank int")
 REQUEST_COLUMNS = ["request_id", "is_valid", "start_date", "end_date", "operating_airline", "home_country",

@@ -30,3 +30,24 @@ def test_airport_field_counts(spark, data_root, name):
     folder = os.path.join(data_root, name)
     got = {tuple(r) for r in audits.airport_field_count_audit(raw.read_airport_lines(spark, folder)).collect()}
     assert got == duck(folder, audits.AIRPORT_FIELD_COUNT_SQL)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_request_validation(spark, data_root, name):
+    from aerolens.plans import requests
+
+    folder = os.path.join(data_root, name)
+    got = {tuple(r) for r in requests.validate_run_requests(raw.read_run_requests(spark, folder)).collect()}
+    assert got == duck(folder, requests.REQUEST_VALIDATION_SQL)
+
+
+def test_request_validation_made_up_documents(spark, tmp_path):
+    from aerolens.plans import requests
+    from tests.test_requests import DOCS
+
+    df = spark.createDataFrame(DOCS, "request_id bigint, params string")
+    df.write.parquet(str(tmp_path / "run_requests.parquet"))
+    for t in ("airport_lines", "booking_lines"):
+        spark.createDataFrame([], "line string").write.parquet(str(tmp_path / f"{t}.parquet"))
+    got = {tuple(r) for r in requests.validate_run_requests(df).collect()}
+    assert got == duck(str(tmp_path), requests.REQUEST_VALIDATION_SQL)
