@@ -145,17 +145,23 @@ def top_destinations_for_requests(bookings: DataFrame, airports: DataFrame, chec
                                   status: str = config.DEFAULT_STATUS) -> DataFrame:
     """Every valid request's destination report in one job, with its own range, carrier, home and top_n.
 
-    Each booking row is paired with the requests whose carrier it flies and
-    whose range holds its arrival date (a broadcast hash join on the carrier with
-    a range condition; the request table is small and size-checked), then the
-    whole report is computed per request id.
+    Requests are first reduced to their distinct parameter sets (range,
+    carrier, home country), so requests asking the same question share one
+    computation.  Each booking row is paired with the parameter sets whose
+    carrier it flies and whose range holds its arrival date (a broadcast hash
+    join on the carrier with a range condition; the request table is small and
+    size-checked), the report is computed per parameter set up to the largest
+    top_n asked for it, and each request keeps its own top_n ranks.
     """
-    reqs = (checked.where(F.col("is_valid"))
-            .select("request_id", F.col("start_date").alias("__start"), F.col("end_date").alias("__end"),
-                    F.col("operating_airline").alias("__carrier"), F.col("home_country").alias("__home"),
-                    F.col("top_n").alias("__top")))
+    valid = (checked.where(F.col("is_valid"))
+             .select("request_id", F.col("start_date").alias("__start"), F.col("end_date").alias("__end"),
+                     F.col("operating_airline").alias("__carrier"), F.col("home_country").alias("__home"),
+                     F.col("top_n").alias("__top")))
+    param_cols = ["__start", "__end", "__carrier", "__home"]
+    params = (valid.groupBy(*param_cols).agg(F.max("__top").alias("__max_top"))
+              .withColumn("__pid", F.xxhash64(*param_cols)))
     paired = bookings.join(
-        sized_broadcast(reqs),
+        sized_broadcast(params),
         (F.col("operating_airline") == F.col("__carrier"))
         & F.col("arrival_date").between(F.col("__start"), F.col("__end")),
         "inner")
@@ -172,15 +178,17 @@ def top_destinations_for_requests(bookings: DataFrame, airports: DataFrame, chec
                                                           F.col("arrival_date")))
                 .withColumn("season", season(F.col("__local")))
                 .withColumn("day_of_week", weekday_name(F.col("__local"))))
-    counts = (enriched.groupBy("request_id", "__top", "destination_country", "season", "day_of_week")
+    counts = (enriched.groupBy("__pid", "__max_top", "destination_country", "season", "day_of_week")
               .agg(F.count_distinct("passenger_uci").alias("no_of_passengers")))
-    w = Window.partitionBy("request_id", "season", "day_of_week").orderBy(*passenger_order())
-    ranked = counts.withColumn("dest_rank", F.row_number().over(w)).where(F.col("dest_rank") <= F.col("__top"))
-    return ranked.select("request_id", "destination_country", "season", "day_of_week", "no_of_passengers",
-                         F.col("dest_rank").cast("int").alias("dest_rank"))
+    w = Window.partitionBy("__pid", "season", "day_of_week").orderBy(*passenger_order())
+    ranked = counts.withColumn("dest_rank", F.row_number().over(w)).where(F.col("dest_rank") <= F.col("__max_top"))
+    asked = valid.join(params.select(*param_cols, "__pid"), param_cols).select("request_id", "__pid", "__top")
+    answered = ranked.join(sized_broadcast(asked), "__pid").where(F.col("dest_rank") <= F.col("__top"))
+    return answered.select("request_id", "destination_country", "season", "day_of_week", "no_of_passengers",
+                           F.col("dest_rank").cast("int").alias("dest_rank"))
 
 
 def booking_current_state_keyed(rows: DataFrame) -> DataFrame:
-    """Current state per (request, identity), keeping the request id and its top_n."""
+    """Current state per (parameter set, identity), keeping the set's id and largest top_n."""
     payload = ["event_timestamp", "booking_status", "arrival_datetime", "arrival_date"]
-    return first_per_key(rows, ["request_id", "__top", *IDENTITY_COLUMNS], current_state_order(), payload)
+    return first_per_key(rows, ["__pid", "__max_top", *IDENTITY_COLUMNS], current_state_order(), payload)

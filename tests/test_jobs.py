@@ -302,3 +302,15 @@ def test_kth_smallest_with_ties_and_null_groups(spark):
         import math
         expect = {g: (len(v), sorted(v)[max(1, math.ceil(frac * len(v))) - 1]) for g, v in groups.items()}
         assert got == expect
+
+
+def test_requests_answer_each_request_alone(spark, folder):
+    from aerolens.plans import destinations as dest
+    t = jobs.curated_tables(spark, folder)
+    combined = {tuple(r) for r in jobs.run_top_destinations_for_requests(spark, folder).collect()}
+    expect = set()
+    for r in jobs.run_validate_run_requests(spark, folder).where("is_valid").collect():
+        p = dest.ReportParams(r.start_date, r.end_date, r.operating_airline, "CONFIRMED", r.home_country)
+        counts = dest.destination_passenger_counts(dest.booking_legs_enriched(t.bookings(spark), t.airports(spark), p))
+        expect |= {(r.request_id, *tuple(x)) for x in dest.top_k_destinations(counts, r.top_n).collect()}
+    assert combined == expect
