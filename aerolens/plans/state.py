@@ -61,46 +61,87 @@ def booking_state_as_of(bookings: DataFrame, as_of: dt.datetime) -> DataFrame:
     return booking_current_state(events_up_to(bookings, as_of))
 
 
+def _null_safe(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
+    cond = None
+    for c in cols:
+        x = left[c].eqNullSafe(right[prefix + c])
+        cond = x if cond is None else cond & x
+    return cond
+
+
 def booking_status_history(bookings: DataFrame) -> DataFrame:
     """Status periods per identity, a slowly changing history of its status.
 
     Rows are ordered by event time; among equal times the row the current state
-    prefers comes last.  Consecutive rows with the same status (NULL equal to
-    NULL) form one period, valid from its first row's time to the next period's.
-    Rows tied on identity, time and status always fall in one period, so they are
-    collapsed (a map-side-combined aggregate) before the per-identity window.
+    prefers comes last (status descending, NULL first).  Consecutive rows with
+    the same status (NULL equal to NULL) form one period, valid from its first
+    row's time until the next period's first row time.
+
+    Built so that no identity is ever processed whole in one task: rows are
+    range-partitioned on (identity, time, status), so a busy identity is cut
+    into ordered chunks; runs are found inside each chunk with a window over
+    (identity, chunk); a small per-chunk table stitches runs that continue
+    across chunk borders and numbers them; periods are then aggregates and an
+    equi-join to the next period.
     """
     rows = (bookings.select(*IDENTITY_COLUMNS, event_instant().alias("__t"), "booking_status")
             .where(F.col("__t").isNotNull())
             .distinct())
-    # Ascending time; among equal times the reverse of the current-state
-    # preference, which is status descending with NULL first.
-    w = Window.partitionBy(*IDENTITY_COLUMNS).orderBy(F.col("__t").asc(), F.col("booking_status").desc_nulls_first())
+    order = [F.col("__t").asc(), F.col("booking_status").desc_nulls_first()]
+    chunked = (rows.repartitionByRange(*[F.col(c).asc_nulls_first() for c in IDENTITY_COLUMNS], *order)
+               .withColumn("__pid", F.spark_partition_id()))
+    w = Window.partitionBy(*IDENTITY_COLUMNS, "__pid").orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prev = F.lag("booking_status").over(w)
-    first = F.row_number().over(w) == 1
-    starts = rows.withColumn("__start", F.when(first | ~prev.eqNullSafe(F.col("booking_status")), 1).otherwise(0))
-    numbered = starts.withColumn("period_no", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    rn = F.row_number().over(w)
+    local = (chunked
+             .withColumn("__rn", rn)
+             .withColumn("__start", F.when((F.col("__rn") == 1) | ~prev.eqNullSafe(F.col("booking_status")), 1)
+                         .otherwise(0))
+             .withColumn("__run", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("__size", F.count(F.lit(1)).over(whole)))
+    st = F.struct(F.col("booking_status").alias("s"))
+    chunks = (local.groupBy(*IDENTITY_COLUMNS, "__pid")
+              .agg(F.max(F.when(F.col("__rn") == 1, st)).alias("__first"),
+                   F.max(F.when(F.col("__rn") == F.col("__size"), st)).alias("__last"),
+                   F.max("__run").alias("__runs")))
+    # Per identity there are at most as many chunks as partitions.
+    cw = Window.partitionBy(*IDENTITY_COLUMNS).orderBy("__pid")
+    prev_last = F.lag("__last").over(cw)
+    cont = (prev_last.isNotNull() & prev_last["s"].eqNullSafe(F.col("__first")["s"])).cast("int")
+    chunks = chunks.withColumn("__cont", cont).withColumn("__new", F.col("__runs") - F.col("__cont"))
+    chunks = chunks.withColumn("__offset", F.coalesce(
+        F.sum("__new").over(cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ck = chunks.select(*[F.col(c).alias("__c_" + c) for c in IDENTITY_COLUMNS],
+                       F.col("__pid").alias("__c___pid"), "__offset", "__cont")
+    joined = local.join(ck, _null_safe(local, ck, IDENTITY_COLUMNS + ["__pid"], "__c_"), "inner")
+    numbered = joined.withColumn("period_no", F.col("__offset") + F.col("__run") - F.col("__cont"))
     periods = (numbered.groupBy(*IDENTITY_COLUMNS, "period_no", "booking_status")
                .agg(F.min("__t").alias("valid_from")))
-    pw = Window.partitionBy(*IDENTITY_COLUMNS).orderBy("period_no")
-    return periods.select(
+    nxt = periods.select(*[F.col(c).alias("__n_" + c) for c in IDENTITY_COLUMNS],
+                         (F.col("period_no") - 1).alias("__n_period_no"), F.col("valid_from").alias("valid_to"))
+    out = periods.join(nxt, _null_safe(periods, nxt, IDENTITY_COLUMNS + ["period_no"], "__n_"), "left")
+    return out.select(
         *IDENTITY_COLUMNS,
         F.col("period_no").cast("int").alias("period_no"),
         "booking_status",
         "valid_from",
-        F.lead("valid_from").over(pw).alias("valid_to"),
-        F.lead("period_no").over(pw).isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 
 def status_transition_counts(history: DataFrame) -> DataFrame:
-    """Transitions between consecutive status periods of each identity, counted per (from, to)."""
-    pw = Window.partitionBy(*IDENTITY_COLUMNS).orderBy("period_no")
-    pairs = history.select(F.lag("booking_status").over(pw).alias("from_status"),
-                           F.col("booking_status").alias("to_status"),
-                           F.col("period_no"))
-    return (pairs.where(F.col("period_no") > 1)
-            .groupBy("from_status", "to_status")
+    """Transitions between consecutive status periods of each identity, counted per (from, to).
+
+    Each period meets its predecessor through an equi-join on (identity,
+    period number - 1), so a long history is spread over tasks like any key.
+    """
+    prev = history.select(*[F.col(c).alias("__p_" + c) for c in IDENTITY_COLUMNS],
+                          (F.col("period_no") + 1).alias("__p_period_no"),
+                          F.col("booking_status").alias("from_status"))
+    pairs = history.join(prev, _null_safe(history, prev, IDENTITY_COLUMNS + ["period_no"], "__p_"), "inner")
+    return (pairs.groupBy("from_status", F.col("booking_status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transition_count")))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import functools
 import hashlib
 import os
 
@@ -314,3 +315,37 @@ def test_requests_answer_each_request_alone(spark, folder):
         counts = dest.destination_passenger_counts(dest.booking_legs_enriched(t.bookings(spark), t.airports(spark), p))
         expect |= {(r.request_id, *tuple(x)) for x in dest.top_k_destinations(counts, r.top_n).collect()}
     assert combined == expect
+
+
+def test_status_history_brute_force(spark, folder):
+    rows = jobs.run_ingest_bookings(spark, folder).collect()
+    groups = collections.defaultdict(set)
+    for r in rows:
+        t = model.instant(r.event_timestamp)
+        if t is not None:
+            groups[(r.passenger_uci, r.operating_airline, r.origin_airport, r.destination_airport,
+                    r.departure_datetime)].add((t, r.booking_status))
+    expect = set()
+    for k, evs in groups.items():
+        ordered = sorted(evs, key=functools.cmp_to_key(_history_cmp))
+        periods = []
+        for t, s in ordered:
+            if not periods or periods[-1][1] != s:
+                periods.append([t, s])
+        for i, (t, s) in enumerate(periods):
+            nxt = periods[i + 1][0] if i + 1 < len(periods) else None
+            expect.add(k + (i + 1, s, t.timestamp(), nxt.timestamp() if nxt else None, nxt is None))
+    got = {tuple(r)[:7] + (r.valid_from.timestamp(), r.valid_to.timestamp() if r.valid_to else None, r.is_current)
+           for r in jobs.run_booking_status_history(spark, folder).collect()}
+    assert got == expect
+
+
+def _history_cmp(a, b):
+    """Time ascending; among equal times status descending with NULL first."""
+    if a[0] != b[0]:
+        return -1 if a[0] < b[0] else 1
+    if a[1] == b[1]:
+        return 0
+    if a[1] is None or b[1] is None:
+        return -1 if a[1] is None else 1
+    return -1 if a[1] > b[1] else 1

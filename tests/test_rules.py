@@ -136,3 +136,28 @@ def test_invalid_range_fails(spark, airports):
         dest.top_destinations(b, airports, dest.ReportParams(start_date="2019-02-30", end_date="2020-02-01"))
     assert dest.top_destinations(b, airports, dest.ReportParams()).columns == [
         "destination_country", "season", "day_of_week", "no_of_passengers"]
+
+
+def test_history_of_a_hot_identity_spans_chunks(spark):
+    import random
+
+    rnd = random.Random(11)
+    statuses = ["CONFIRMED", "CANCELLED", None, "WAITLISTED"]
+    rows, expect_status = [], []
+    t0 = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+    current = "CONFIRMED"
+    for i in range(3000):
+        if rnd.random() < 0.05:
+            current = rnd.choice([s for s in statuses if s != current])
+        ts = (t0 + dt.timedelta(minutes=i)).strftime("%Y-%m-%dT%H:%M:%SZ")
+        rows.append((ts, "HOT", current, "KL", "AMS", "NRT", "2020-03-01T10:00:00Z", "2020-03-01T20:00:00Z"))
+        if not expect_status or expect_status[-1][1] != current:
+            expect_status.append((ts, current))
+    rows += [("2019-01-01T00:00:00Z", f"P{i}", "CONFIRMED", "KL", "AMS", "NRT", "2020-03-01T10:00:00Z",
+              "2020-03-01T20:00:00Z") for i in range(200)]
+    hist = booking_status_history(booking(spark, rows).repartition(8)).where(F.col("passenger_uci") == "HOT") \
+        .orderBy("period_no").collect()
+    assert [(h.booking_status) for h in hist] == [s for _, s in expect_status]
+    assert [h.period_no for h in hist] == list(range(1, len(expect_status) + 1))
+    assert [h.is_current for h in hist] == [False] * (len(hist) - 1) + [True]
+    assert all(a.valid_to == b.valid_from for a, b in zip(hist, hist[1:]))
