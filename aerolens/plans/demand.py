@@ -103,8 +103,11 @@ def passenger_journeys(current: DataFrame, max_connection_hours: int = 24) -> Da
 
     A leg continues the previous one when it departs from the airport the
     previous leg arrived at, no earlier than that arrival and at most
-    ``max_connection_hours`` after it.  Only the previous leg matters, so a
-    ``lag`` and a running sum number the journeys.
+    ``max_connection_hours`` after it.  Only the previous leg matters, so legs
+    are range-partitioned on (passenger, leg order) -- a passenger with very
+    many legs is cut into ordered chunks -- journeys are numbered inside each
+    chunk with ``lag`` and a running sum, and a small per-chunk table carries
+    the last leg of each chunk to the next one to join journeys across the cut.
     """
     dep_i = iso_instant(F.col("departure_datetime"))
     arr_i = iso_instant(F.col("arrival_datetime"))
@@ -113,17 +116,45 @@ def passenger_journeys(current: DataFrame, max_connection_hours: int = 24) -> Da
                     "departure_datetime", "arrival_datetime",
                     F.unix_micros(dep_i).alias("__dep"), F.unix_micros(arr_i).alias("__arr"))
             .where(F.col("__dep").isNotNull() & F.col("__arr").isNotNull()))
-    w = Window.partitionBy("passenger_uci").orderBy(
-        "__dep", "__arr", F.asc_nulls_last("destination_airport"), F.asc_nulls_last("operating_airline"),
-        F.asc_nulls_last("origin_airport"))
+    order = [F.col("__dep").asc(), F.col("__arr").asc(), F.col("destination_airport").asc_nulls_last(),
+             F.col("operating_airline").asc_nulls_last(), F.col("origin_airport").asc_nulls_last()]
+    gap_max = max_connection_hours * 3_600_000_000
+    chunked = (legs.repartitionByRange(F.col("passenger_uci").asc(), *order)
+               .withColumn("__pid", F.spark_partition_id()))
+    w = Window.partitionBy("passenger_uci", "__pid").orderBy(*order)
     gap = F.col("__dep") - F.lag("__arr").over(w)
     continues = ((F.col("origin_airport") == F.lag("destination_airport").over(w))
-                 & (gap >= 0) & (gap <= max_connection_hours * 3_600_000_000))
-    flagged = legs.withColumn("__start", F.when(continues, 0).otherwise(1)).withColumn("__rn", F.row_number().over(w))
-    numbered = flagged.withColumn("journey_no", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                 & (gap >= 0) & (gap <= gap_max))
+    local = (chunked.withColumn("__rn", F.row_number().over(w))
+             .withColumn("__start", F.when((F.col("__rn") > 1) & continues, 0).otherwise(1))
+             .withColumn("__run", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("__size", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding,
+                                                                          Window.unboundedFollowing))))
+    first = F.struct(F.col("origin_airport").alias("o"), F.col("__dep").alias("d"))
+    last = F.struct(F.col("destination_airport").alias("a"), F.col("__arr").alias("t"))
+    chunks = (local.groupBy("passenger_uci", "__pid")
+              .agg(F.max(F.when(F.col("__rn") == 1, first)).alias("__first"),
+                   F.max(F.when(F.col("__rn") == F.col("__size"), last)).alias("__last"),
+                   F.max("__run").alias("__runs")))
+    # Per passenger there are at most as many chunks as partitions.
+    cw = Window.partitionBy("passenger_uci").orderBy("__pid")
+    prev_last = F.lag("__last").over(cw)
+    cross_gap = F.col("__first")["d"] - prev_last["t"]
+    cont = F.coalesce((F.col("__first")["o"] == prev_last["a"]) & (cross_gap >= 0) & (cross_gap <= gap_max),
+                      F.lit(False)).cast("int")
+    chunks = (chunks.withColumn("__cont", cont)
+              .withColumn("__offset", F.coalesce(F.sum(F.col("__runs") - F.col("__cont")).over(
+                  cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    ck = chunks.select(F.col("passenger_uci").alias("__c_uci"), F.col("__pid").alias("__c_pid"),
+                       "__offset", "__cont")
+    joined = local.join(ck, (F.col("passenger_uci") == F.col("__c_uci")) & (F.col("__pid") == F.col("__c_pid")))
+    numbered = joined.withColumn("journey_no", F.col("__offset") + F.col("__run") - F.col("__cont"))
+    key = F.struct("__dep", "__arr", F.col("destination_airport").isNull(), "destination_airport",
+                   F.col("operating_airline").isNull(), "operating_airline",
+                   F.col("origin_airport").isNull(), "origin_airport")
     return (numbered.groupBy("passenger_uci", "journey_no")
-            .agg(F.min(F.struct("__rn", "origin_airport", "departure_datetime")).alias("__first"),
-                 F.max(F.struct("__rn", "destination_airport", "arrival_datetime")).alias("__last"),
+            .agg(F.min(F.struct(key.alias("k"), "origin_airport", "departure_datetime")).alias("__first"),
+                 F.max(F.struct(key.alias("k"), "destination_airport", "arrival_datetime")).alias("__last"),
                  F.count(F.lit(1)).alias("leg_count"))
             .select("passenger_uci", F.col("journey_no").cast("int").alias("journey_no"),
                     F.col("__first.origin_airport").alias("first_origin"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import functools
 import hashlib
 import os
@@ -349,3 +350,29 @@ def _history_cmp(a, b):
     if a[1] is None or b[1] is None:
         return -1 if a[1] is None else 1
     return -1 if a[1] > b[1] else 1
+
+
+def test_journeys_brute_force(spark, folder, current):
+    legs = collections.defaultdict(list)
+    for r in current:
+        dep, arr = model.instant(r["departure_datetime"]), model.instant(r["arrival_datetime"])
+        if r["booking_status"] == "CONFIRMED" and r["passenger_uci"] is not None and dep and arr:
+            legs[r["passenger_uci"]].append((dep, arr, r["destination_airport"] or "\uffff",
+                                             r["operating_airline"] or "\uffff", r["origin_airport"] or "\uffff", r))
+    expect = set()
+    for uci, ls in legs.items():
+        ls.sort(key=lambda x: x[:5])
+        journeys = []
+        for leg in ls:
+            r = leg[5]
+            prev = journeys[-1][-1] if journeys else None
+            if prev is not None and r["origin_airport"] == prev[5]["destination_airport"] \
+                    and dt.timedelta(0) <= leg[0] - prev[1] <= dt.timedelta(hours=24):
+                journeys[-1].append(leg)
+            else:
+                journeys.append([leg])
+        for i, j in enumerate(journeys):
+            expect.add((uci, i + 1, j[0][5]["origin_airport"], j[-1][5]["destination_airport"], len(j),
+                        j[0][5]["departure_datetime"], j[-1][5]["arrival_datetime"]))
+    got = {tuple(r) for r in jobs.run_passenger_journeys(spark, folder).collect()}
+    assert got == expect

@@ -161,3 +161,24 @@ def test_history_of_a_hot_identity_spans_chunks(spark):
     assert [h.period_no for h in hist] == list(range(1, len(expect_status) + 1))
     assert [h.is_current for h in hist] == [False] * (len(hist) - 1) + [True]
     assert all(a.valid_to == b.valid_from for a, b in zip(hist, hist[1:]))
+
+
+def test_journeys_of_a_hot_passenger_span_chunks(spark):
+    from aerolens.plans.demand import passenger_journeys
+
+    t0 = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+    fmt = "%Y-%m-%dT%H:%M:%SZ"
+    rows = []
+    for i in range(2000):
+        dep = t0 + dt.timedelta(hours=3 * i)
+        origin = f"X{i}" if i % 100 else f"Y{i}"  # every 100th leg breaks the chain
+        rows.append(("2018-12-01T00:00:00Z", "HOT", "CONFIRMED", "KL", origin, f"X{i + 1}",
+                     dep.strftime(fmt), (dep + dt.timedelta(hours=1)).strftime(fmt)))
+    rows += [("2018-12-01T00:00:00Z", f"P{i}", "CONFIRMED", "KL", "AMS", "NRT", "2020-03-01T10:00:00Z",
+              "2020-03-01T20:00:00Z") for i in range(300)]
+    current = booking_current_state(booking(spark, rows).repartition(8))
+    got = passenger_journeys(current).where(F.col("passenger_uci") == "HOT").orderBy("journey_no").collect()
+    assert [j.journey_no for j in got] == list(range(1, 21))
+    assert all(j.leg_count == 100 for j in got)
+    assert got[0].first_origin == "Y0" and got[0].final_destination == "X100"
+    assert got[-1].final_destination == "X2000"
