@@ -44,7 +44,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_event(F.col("line"))
     blank = is_blank(F.col("line"))
-    with_parse = lines.withColumn("__p", F.when(~blank, parsed))
+    # The parse is produced by a one-element generator: the optimizer never
+    # copies a generator's output into pushed-down filters, so each line is
+    # parsed exactly once however the classification is used downstream.
+    with_parse = lines.select("*", F.explode(F.array(F.when(~blank, parsed))).alias("__p"))
     bad = F.col("__p").isNull() | F.col(f"__p.{CORRUPT_COLUMN}").isNotNull()
     kind = F.when(blank, F.lit(BLANK)).when(bad, F.lit(BAD)).otherwise(F.lit(GOOD))
     return (
