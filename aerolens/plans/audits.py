@@ -279,7 +279,8 @@ def json_type_drift(booking_lines: DataFrame) -> DataFrame:
         arr = F.variant_get(tr, f"$.{list_key}", "array<variant>")
         return F.when(_is_array(lst), arr).otherwise(F.expr("cast(array() as array<variant>)"))
 
-    objs = (booking_lines.select(F.try_parse_json(F.col("line")).alias("v"))
+    # One-element generator: the parse is not copied into the pushed-down filter.
+    objs = (booking_lines.select(F.explode(F.array(F.try_parse_json(F.col("line")))).alias("v"))
             .where(_is_object(F.col("v")))
             .select("v", F.variant_get(F.col("v"), _TRAVELRECORD, "variant").alias("tr")))
     v, tr = F.col("v"), F.col("tr")
