@@ -48,6 +48,55 @@ WHERE length(bare) - length(replace(bare, ',', '')) + 1 <> 14
 """
 
 
+# Per-file reconciliation stated in DuckDB SQL over the raw ``booking_lines``
+# table: blank lines, bad lines (not one JSON object, or a projected path of
+# the wrong JSON kind), good lines, and the passengers x products rows of the
+# good ones.
+INGEST_RECONCILIATION_SQL = r"""
+WITH lines AS (
+  SELECT file_name, line, regexp_matches(line, '^\s*$') AS blank FROM booking_lines
+), objs AS (
+  SELECT file_name, blank,
+         CASE WHEN NOT blank AND json_valid(line) THEN (CASE WHEN json_type(line) = 'OBJECT' THEN line END) END AS obj
+  FROM lines
+), typed AS (
+  SELECT file_name, blank, obj,
+         json_type(obj, '$.event') AS ev_t,
+         json_type(obj, '$.event.DataElement') AS de_t,
+         json_type(obj, '$.event.DataElement.travelrecord') AS tr_t,
+         json_type(obj, '$.event.DataElement.travelrecord.passengersList') AS pl_t,
+         json_type(obj, '$.event.DataElement.travelrecord.productsList') AS ql_t,
+         json_extract(obj, '$.event.DataElement.travelrecord.passengersList[*]') AS pl,
+         json_extract(obj, '$.event.DataElement.travelrecord.productsList[*]') AS ql
+  FROM objs
+), judged AS (
+  SELECT file_name, blank,
+         obj IS NOT NULL
+         AND coalesce(ev_t IN ('OBJECT', 'NULL'), true)
+         AND coalesce(de_t IN ('OBJECT', 'NULL'), true)
+         AND coalesce(tr_t IN ('OBJECT', 'NULL'), true)
+         AND coalesce(pl_t IN ('ARRAY', 'NULL'), true)
+         AND coalesce(ql_t IN ('ARRAY', 'NULL'), true)
+         AND coalesce(list_bool_and(list_transform(pl, lambda x: json_type(x) IN ('OBJECT', 'NULL')
+               AND coalesce(json_type(x, '$.age') IN ('BIGINT', 'UBIGINT', 'NULL'), true))), true)
+         AND coalesce(list_bool_and(list_transform(ql, lambda x: json_type(x) IN ('OBJECT', 'NULL')
+               AND coalesce(json_type(x, '$.flight') IN ('OBJECT', 'NULL'), true))), true) AS good,
+         CASE WHEN pl_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.passengersList')
+              ELSE 0 END AS np,
+         CASE WHEN ql_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.productsList')
+              ELSE 0 END AS nq
+  FROM typed
+)
+SELECT file_name,
+       count(*) AS line_count,
+       count(*) FILTER (WHERE blank) AS blank_count,
+       count(*) FILTER (WHERE NOT blank AND NOT good) AS bad_count,
+       count(*) FILTER (WHERE good) AS good_count,
+       CAST(coalesce(sum(CASE WHEN good THEN np * nq END), 0) AS BIGINT) AS flat_row_count
+FROM judged GROUP BY file_name
+"""
+
+
 # --------------------------------------------------------------------------- airports
 
 

@@ -51,3 +51,10 @@ def test_request_validation_made_up_documents(spark, tmp_path):
         spark.createDataFrame([], "line string").write.parquet(str(tmp_path / f"{t}.parquet"))
     got = {tuple(r) for r in requests.validate_run_requests(df).collect()}
     assert got == duck(str(tmp_path), requests.REQUEST_VALIDATION_SQL)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_ingest_reconciliation(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    got = {tuple(r) for r in audits.ingest_reconciliation(raw.read_booking_lines(spark, folder)).collect()}
+    assert got == duck(folder, audits.INGEST_RECONCILIATION_SQL)
