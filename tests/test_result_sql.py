@@ -58,3 +58,10 @@ def test_ingest_reconciliation(spark, data_root, name):
     folder = os.path.join(data_root, name)
     got = {tuple(r) for r in audits.ingest_reconciliation(raw.read_booking_lines(spark, folder)).collect()}
     assert got == duck(folder, audits.INGEST_RECONCILIATION_SQL)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_group_size_histogram(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    got = {tuple(r) for r in audits.group_size_histogram(raw.read_booking_lines(spark, folder)).collect()}
+    assert got == duck(folder, audits.GROUP_SIZE_HISTOGRAM_SQL)
