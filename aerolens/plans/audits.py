@@ -140,6 +140,48 @@ FROM judged WHERE good GROUP BY np, nq
 """
 
 
+# Bad feed lines, verbatim with their location, stated in DuckDB SQL with the
+# same line judgement.
+BAD_LINES_SQL = r"""
+WITH lines AS (
+  SELECT line_id, file_name, line_no, line, regexp_matches(line, '^\s*$') AS blank FROM booking_lines
+), objs AS (
+  SELECT line_id, file_name, line_no, line, blank,
+         CASE WHEN NOT blank AND json_valid(line) THEN (CASE WHEN json_type(line) = 'OBJECT' THEN line END) END AS obj
+  FROM lines
+), typed AS (
+  SELECT line_id, file_name, line_no, line, blank, obj,
+         json_type(obj, '$.event') AS ev_t,
+         json_type(obj, '$.event.DataElement') AS de_t,
+         json_type(obj, '$.event.DataElement.travelrecord') AS tr_t,
+         json_type(obj, '$.event.DataElement.travelrecord.passengersList') AS pl_t,
+         json_type(obj, '$.event.DataElement.travelrecord.productsList') AS ql_t,
+         json_extract(obj, '$.event.DataElement.travelrecord.passengersList[*]') AS pl,
+         json_extract(obj, '$.event.DataElement.travelrecord.productsList[*]') AS ql
+  FROM objs
+), judged AS (
+  SELECT line_id, file_name, line_no, line, blank,
+         obj IS NOT NULL
+         AND coalesce(ev_t IN ('OBJECT', 'NULL'), true)
+         AND coalesce(de_t IN ('OBJECT', 'NULL'), true)
+         AND coalesce(tr_t IN ('OBJECT', 'NULL'), true)
+         AND coalesce(pl_t IN ('ARRAY', 'NULL'), true)
+         AND coalesce(ql_t IN ('ARRAY', 'NULL'), true)
+         AND coalesce(list_bool_and(list_transform(pl, lambda x: json_type(x) IN ('OBJECT', 'NULL')
+               AND coalesce(json_type(x, '$.age') IN ('BIGINT', 'UBIGINT', 'NULL'), true))), true)
+         AND coalesce(list_bool_and(list_transform(ql, lambda x: json_type(x) IN ('OBJECT', 'NULL')
+               AND coalesce(json_type(x, '$.flight') IN ('OBJECT', 'NULL'), true))), true) AS good,
+         CASE WHEN pl_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.passengersList')
+              ELSE 0 END AS np,
+         CASE WHEN ql_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.productsList')
+              ELSE 0 END AS nq
+  FROM typed
+)
+SELECT line_id, file_name, line_no, line AS raw_record
+FROM judged WHERE NOT blank AND NOT good
+"""
+
+
 # --------------------------------------------------------------------------- airports
 
 

@@ -65,3 +65,13 @@ def test_group_size_histogram(spark, data_root, name):
     folder = os.path.join(data_root, name)
     got = {tuple(r) for r in audits.group_size_histogram(raw.read_booking_lines(spark, folder)).collect()}
     assert got == duck(folder, audits.GROUP_SIZE_HISTOGRAM_SQL)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_bad_lines(spark, data_root, name):
+    from aerolens.plans import ingest
+    from aerolens.sources.bookings_json import classify_lines
+
+    folder = os.path.join(data_root, name)
+    got = {tuple(r) for r in ingest.quarantine_rows(classify_lines(raw.read_booking_lines(spark, folder))).collect()}
+    assert got == duck(folder, audits.BAD_LINES_SQL)
