@@ -75,3 +75,15 @@ def test_bad_lines(spark, data_root, name):
     folder = os.path.join(data_root, name)
     got = {tuple(r) for r in ingest.quarantine_rows(classify_lines(raw.read_booking_lines(spark, folder))).collect()}
     assert got == duck(folder, audits.BAD_LINES_SQL)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_flat_rows(spark, data_root, name):
+    from aerolens.plans import ingest
+    from aerolens.sources.bookings_json import classify_lines
+
+    folder = os.path.join(data_root, name)
+    flat = ingest.flatten_good_lines(classify_lines(raw.read_booking_lines(spark, folder)), keep=("line_id",),
+                                     positions=True)
+    got = {tuple(r) for r in flat.collect()}
+    assert got == duck(folder, audits.FLAT_ROWS_SQL)
