@@ -87,3 +87,14 @@ def test_flat_rows(spark, data_root, name):
                                      positions=True)
     got = {tuple(r) for r in flat.collect()}
     assert got == duck(folder, audits.FLAT_ROWS_SQL)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_arrival_layout(spark, data_root, name):
+    from aerolens import config
+    from aerolens.plans import ingest
+
+    folder = os.path.join(data_root, name)
+    bookings = ingest.bookings_from_lines(raw.read_booking_lines(spark, folder), config.DEFAULT_RUN_TIME)
+    got = {tuple(r) for r in audits.arrival_partition_layout(bookings).collect()}
+    assert got == duck(folder, audits.ARRIVAL_LAYOUT_SQL)
