@@ -98,3 +98,21 @@ def test_arrival_layout(spark, data_root, name):
     bookings = ingest.bookings_from_lines(raw.read_booking_lines(spark, folder), config.DEFAULT_RUN_TIME)
     got = {tuple(r) for r in audits.arrival_partition_layout(bookings).collect()}
     assert got == duck(folder, audits.ARRIVAL_LAYOUT_SQL)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_hot_passengers_and_heavy_hitters(spark, data_root, name):
+    from aerolens import config
+    from aerolens.operators.sketches import heavy_hitters
+    from aerolens.plans import ingest
+
+    folder = os.path.join(data_root, name)
+    bookings = ingest.bookings_from_lines(raw.read_booking_lines(spark, folder), config.DEFAULT_RUN_TIME).cache()
+    hot = [tuple(r) for r in audits.hot_passenger_keys(bookings).collect()]
+    expect = duck(folder, audits.HOT_PASSENGERS_SQL)
+    assert {h[:3] for h in hot} == {e[:3] for e in expect}
+    shares = {e[1]: e[3] for e in expect}
+    assert all(abs(h[3] - shares[h[1]]) < 1e-12 for h in hot)
+    hits = {tuple(r) for r in heavy_hitters(bookings.select("passenger_uci"), "passenger_uci", 0.001)
+            .withColumnRenamed("__rows", "est_rows").collect()}
+    assert hits == duck(folder, audits.HEAVY_HITTERS_SQL)
