@@ -453,6 +453,98 @@ HAVING count(*) > 0.001 * (SELECT count(*) FROM curated)
 """
 
 
+# Nulls and distinct values per curated booking column, stated in DuckDB SQL
+# over the same curated rows.
+BOOKING_PROFILE_SQL = r"""
+WITH flat AS (
+WITH lines AS (
+  SELECT line_id, file_name, line_no, line, regexp_matches(line, '^\s*$') AS blank FROM booking_lines
+), objs AS (
+  SELECT line_id, file_name, line_no, line, blank,
+         CASE WHEN NOT blank AND json_valid(line) THEN (CASE WHEN json_type(line) = 'OBJECT' THEN line END) END AS obj
+  FROM lines
+), typed AS (
+  SELECT line_id, file_name, line_no, line, blank, obj,
+         json_type(obj, '$.event') AS ev_t,
+         json_type(obj, '$.event.DataElement') AS de_t,
+         json_type(obj, '$.event.DataElement.travelrecord') AS tr_t,
+         json_type(obj, '$.event.DataElement.travelrecord.passengersList') AS pl_t,
+         json_type(obj, '$.event.DataElement.travelrecord.productsList') AS ql_t,
+         json_extract(obj, '$.event.DataElement.travelrecord.passengersList[*]') AS pl,
+         json_extract(obj, '$.event.DataElement.travelrecord.productsList[*]') AS ql
+  FROM objs
+), judged AS (
+  SELECT line_id, file_name, line_no, line, blank, obj, pl, ql,
+         obj IS NOT NULL
+         AND coalesce(ev_t IN ('OBJECT', 'NULL'), true)
+         AND coalesce(de_t IN ('OBJECT', 'NULL'), true)
+         AND coalesce(tr_t IN ('OBJECT', 'NULL'), true)
+         AND coalesce(pl_t IN ('ARRAY', 'NULL'), true)
+         AND coalesce(ql_t IN ('ARRAY', 'NULL'), true)
+         AND coalesce(list_bool_and(list_transform(pl, lambda x: json_type(x) IN ('OBJECT', 'NULL')
+               AND coalesce(json_type(x, '$.age') IN ('BIGINT', 'UBIGINT', 'NULL'), true))), true)
+         AND coalesce(list_bool_and(list_transform(ql, lambda x: json_type(x) IN ('OBJECT', 'NULL')
+               AND coalesce(json_type(x, '$.flight') IN ('OBJECT', 'NULL'), true))), true) AS good,
+         CASE WHEN pl_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.passengersList')
+              ELSE 0 END AS np,
+         CASE WHEN ql_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.productsList')
+              ELSE 0 END AS nq
+  FROM typed
+), passengers AS (
+  SELECT line_id, obj, ql, unnest(pl) AS p, unnest(generate_series(1, len(pl))) AS passenger_pos
+  FROM judged WHERE good AND pl IS NOT NULL AND len(pl) > 0
+), pairs AS (
+  SELECT line_id, obj, p, passenger_pos, unnest(ql) AS q, unnest(generate_series(1, len(ql))) AS product_pos
+  FROM passengers WHERE ql IS NOT NULL AND len(ql) > 0
+)
+SELECT line_id,
+       CAST(passenger_pos AS INTEGER) AS passenger_pos,
+       CAST(product_pos AS INTEGER) AS product_pos,
+       json_extract_string(obj, '$.timestamp') AS event_timestamp,
+       json_extract_string(p, '$.uci') AS passenger_uci,
+       CAST(json_extract_string(p, '$.age') AS BIGINT) AS passenger_age,
+       json_extract_string(p, '$.passengerType') AS passenger_type,
+       json_extract_string(q, '$.bookingStatus') AS booking_status,
+       json_extract_string(q, '$.flight.operatingAirline') AS operating_airline,
+       json_extract_string(q, '$.flight.originAirport') AS origin_airport,
+       json_extract_string(q, '$.flight.destinationAirport') AS destination_airport,
+       json_extract_string(q, '$.flight.departureDate') AS departure_datetime,
+       json_extract_string(q, '$.flight.arrivalDate') AS arrival_datetime
+FROM pairs
+), curated AS (
+  SELECT DISTINCT event_timestamp, passenger_uci, passenger_age, passenger_type, booking_status, operating_airline,
+         origin_airport, destination_airport, departure_datetime, arrival_datetime
+  FROM flat
+)
+, dated AS (
+  SELECT *, CASE WHEN regexp_full_match(substr(arrival_datetime, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN CAST(try_strptime(substr(arrival_datetime, 1, 10), '%Y-%m-%d') AS DATE) END AS arrival_date
+  FROM curated
+)
+SELECT 'event_timestamp' AS column_name, count(*) AS row_count, count(*) - count(event_timestamp) AS null_count, count(DISTINCT event_timestamp) AS distinct_count FROM dated
+UNION ALL
+SELECT 'passenger_uci' AS column_name, count(*) AS row_count, count(*) - count(passenger_uci) AS null_count, count(DISTINCT passenger_uci) AS distinct_count FROM dated
+UNION ALL
+SELECT 'passenger_age' AS column_name, count(*) AS row_count, count(*) - count(passenger_age) AS null_count, count(DISTINCT passenger_age) AS distinct_count FROM dated
+UNION ALL
+SELECT 'passenger_type' AS column_name, count(*) AS row_count, count(*) - count(passenger_type) AS null_count, count(DISTINCT passenger_type) AS distinct_count FROM dated
+UNION ALL
+SELECT 'booking_status' AS column_name, count(*) AS row_count, count(*) - count(booking_status) AS null_count, count(DISTINCT booking_status) AS distinct_count FROM dated
+UNION ALL
+SELECT 'operating_airline' AS column_name, count(*) AS row_count, count(*) - count(operating_airline) AS null_count, count(DISTINCT operating_airline) AS distinct_count FROM dated
+UNION ALL
+SELECT 'origin_airport' AS column_name, count(*) AS row_count, count(*) - count(origin_airport) AS null_count, count(DISTINCT origin_airport) AS distinct_count FROM dated
+UNION ALL
+SELECT 'destination_airport' AS column_name, count(*) AS row_count, count(*) - count(destination_airport) AS null_count, count(DISTINCT destination_airport) AS distinct_count FROM dated
+UNION ALL
+SELECT 'departure_datetime' AS column_name, count(*) AS row_count, count(*) - count(departure_datetime) AS null_count, count(DISTINCT departure_datetime) AS distinct_count FROM dated
+UNION ALL
+SELECT 'arrival_datetime' AS column_name, count(*) AS row_count, count(*) - count(arrival_datetime) AS null_count, count(DISTINCT arrival_datetime) AS distinct_count FROM dated
+UNION ALL
+SELECT 'arrival_date' AS column_name, count(*) AS row_count, count(*) - count(arrival_date) AS null_count, count(DISTINCT arrival_date) AS distinct_count FROM dated
+"""
+
+
 # --------------------------------------------------------------------------- airports
 
 

@@ -116,3 +116,14 @@ def test_hot_passengers_and_heavy_hitters(spark, data_root, name):
     hits = {tuple(r) for r in heavy_hitters(bookings.select("passenger_uci"), "passenger_uci", 0.001)
             .withColumnRenamed("__rows", "est_rows").collect()}
     assert hits == duck(folder, audits.HEAVY_HITTERS_SQL)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_booking_profile(spark, data_root, name):
+    from aerolens import config
+    from aerolens.plans import ingest
+
+    folder = os.path.join(data_root, name)
+    bookings = ingest.bookings_from_lines(raw.read_booking_lines(spark, folder), config.DEFAULT_RUN_TIME)
+    got = {tuple(r) for r in audits.booking_field_null_profile(bookings).collect()}
+    assert got == duck(folder, audits.BOOKING_PROFILE_SQL)
