@@ -126,17 +126,17 @@ def _power(n: int) -> np.uint64:
 
 
 def window_minima(h: np.ndarray, w: int) -> np.ndarray:
-    """The index of the smallest value in every run of ``w`` values, the leftmost on ties."""
-    n = len(h) - w + 1
-    if n <= 0:
+    """The place of the smallest value in every run of ``w`` values, by their upper halves, the leftmost on ties."""
+    if len(h) < w:
         return np.zeros(0, np.int64)
-    best, size = np.arange(len(h)), 1
+    half = np.uint64(32)
+    best = (h >> half << half) | np.arange(len(h), dtype=np.uint64)
+    size = 1
     while size < w:
         step = min(size, w - size)
-        a, b = best[:-step], best[step:]
-        best = np.where(h[b] < h[a], b, a)
+        best = np.minimum(best[:-step], best[step:])
         size += step
-    return best[:n]
+    return (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 def list_array(values: pa.Array, offsets: np.ndarray) -> pa.Array:
