@@ -11,8 +11,10 @@ only lengths go back to Spark.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from aerolens.llm.text import buffer_of, slices, split_words
 
 CONTEXT_TOKENS = 2048
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 1_000_000
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
@@ -35,7 +37,7 @@ class Encoder:
     """Encodes texts with the file of a public tokenizer: ``.json`` or ``.model``."""
 
     def __init__(self, path: str):
-        self.known: dict[bytes, np.ndarray] = {}
+        self._forget()
         if path.endswith(".model"):
             import sentencepiece
 
@@ -69,41 +71,51 @@ class Encoder:
             data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
         return split_words(data, at, before), data
 
-    def pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """The texts as codes, the bounds of each text's codes, and the ids that each code stands for."""
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}  # a piece's number
+        self.held, self.ends = array("i"), array("q", [0])  # all pieces' ids, and where each piece's end
+
+    def _learn(self, ids: list[list[int]]) -> None:
+        start = self.ends[-1]
+        self.held.extend(chain.from_iterable(ids))
+        self.ends.extend(start + end for end in accumulate(map(len, ids)))
+
+    def pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts as numbers of pieces, the bounds of each text's pieces, and all ids with each piece's bounds."""
         data, at = buffer_of(texts)
         held = data.tobytes() if self.special else b""
         named = any(s in held for s in self.special)
         if not self.by_piece or named and any(len(s.split()) > 1 for s in self.special):
             ids = self.encode([t or "" for t in texts.to_pylist()])
-            return np.arange(len(texts)), np.arange(len(texts) + 1), [np.asarray(x, np.int32) for x in ids]
+            ends = np.concatenate(([0], np.cumsum(list(map(len, ids))))).astype(np.int64)
+            codes, at, flat = np.arange(len(ids)), np.arange(len(ids) + 1), np.fromiter(chain.from_iterable(ids), np.int32)
+            return codes, at, flat, ends
         words, _ = self._pieces(data, at, self.folds and not named, not named)
-        distinct = words.distinct.to_pylist()
+        distinct, at = words.distinct.to_pylist(), words.at
         new = [p for p in distinct if p not in self.known]
         if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known, new = {}, distinct
-        for piece, ids in zip(new, self.encode([p.decode() for p in new]), strict=True):
-            self.known[piece] = np.asarray(ids, np.uint16 if not ids or max(ids) < 1 << 16 else np.int32)
-        return words.codes, words.at, [self.known[p] for p in distinct]
+            self._forget()
+            new = distinct
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        self._learn(self.encode([p.decode() for p in new]))
+        codes = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.codes]
+        return codes, at, np.array(self.held, np.int32), np.array(self.ends)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        codes, at, ids = self.pieces(texts)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        total = np.concatenate(([0], np.cumsum(sizes[codes])))
+        codes, at, _, ends = self.pieces(texts)
+        total = np.concatenate(([0], np.cumsum(np.diff(ends)[codes])))
         return total[at[1:]] - total[at[:-1]]
 
     def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, each text followed by ``end_id``, and the bounds of each text's ids."""
-        codes, at, ids = self.pieces(texts)
-        ids = [*ids, np.array([end_id])]
-        codes = np.insert(codes, at[1:], len(ids) - 1)
-        at = at + np.arange(len(at))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate(ids).astype(np.int32)
-        first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-        ends = np.concatenate(([0], np.cumsum(sizes[codes])))
-        return flat[np.arange(ends[-1]) + np.repeat(first[codes] - ends[:-1], sizes[codes])], ends[at]
+        codes, at, held, ends = self.pieces(texts)
+        codes = np.insert(codes, at[1:], len(ends) - 1)  # the end id, as one more piece
+        held, ends = np.append(held, np.int32(end_id)), np.append(ends, ends[-1] + 1)
+        sizes = np.diff(ends)[codes]
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        return held[np.arange(bounds[-1]) + np.repeat(ends[codes] - bounds[:-1], sizes)], \
+            bounds[at + np.arange(len(at))]
 
 
 @lru_cache(maxsize=2)
