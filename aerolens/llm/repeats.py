@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.llm.text import buffer_of, hash_each, mix, slices
+from aerolens.workspace import work_root
 
 MAX_GROUP = 10_000
 CHUNK_BYTES = 12 << 20
@@ -173,8 +174,7 @@ def _pack(docs: DataFrame, units: Units) -> DataFrame:
         sent = np.zeros(len(text), dtype=bool)
         sent[lead] = True  # the first of equal strings, as rows are in order
         told = ~sent if units.keep_first else count[back] > 1
-        _, a, b = join_spans(text[told], start[told], start[told] + n[told] + units.window - 1)
-        owner = _
+        owner, a, b = join_spans(text[told], start[told], start[told] + n[told] + units.window - 1)
         doc_of, version_of = part.column("doc_id").to_numpy(), part.column("version").to_numpy()
         yield pa.RecordBatch.from_arrays(
             [pa.array(mix(owner.astype(np.uint64) + np.uint64(1)).view(np.int64)), pa.array(doc_of[owner]),
@@ -240,8 +240,10 @@ def with_repeats(docs: DataFrame, units: Units, max_group: int = MAX_GROUP) -> D
     """
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("text", F.col("text").cast("string")) \
         .withColumn("version", F.xxhash64("text"))
+    work_root(docs.sparkSession)
     runs = _list_runs(docs, units)
-    shared = runs.groupBy("key").agg(F.count("*").alias("c")).where("c > 1")
+    # Written out, so that Spark can split a crowded minimiser's side of the join below.
+    shared = runs.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").checkpoint()
     found = (runs.join(shared, "key").groupBy("doc_id")
              .agg(F.collect_list(F.struct("key", "place", (F.col("c") > max_group).alias("hot"))).alias("runs")))
     packed = _pack(docs.select("doc_id", "text", "version").join(found, "doc_id", "left"), units)

@@ -176,7 +176,10 @@ def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, whole_chara
     split stays.  Null, empty and short texts lose nothing; a null text has 0
     bytes.  See ``with_repeats`` for repeated rows and missing ids.
     """
-    found = with_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"), byte_windows(window))
+    new = ["n_bytes", "n_removed", "n_spans", "kept"]
+    others = {c: f"__{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", *new)}
+    found = with_repeats(docs.select("doc_id", "text", *(F.col(c).alias(a) for c, a in others.items())),
+                         byte_windows(window)).select("doc_id", "text", *others.values(), "repeats")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,14 +199,14 @@ def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, whole_chara
                 n = np.diff(at)
                 rest = gather(data[~gone], kept[:-1], kept[1:])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), pa.array(n), pa.array(n - np.diff(kept)), pa.array(np.diff(spans)),
-                     rest.cast(pa.binary())], names=["row", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    row = found.schema["row"].dataType.simpleString()
-    out = found.select("row", "text", "repeats").mapInArrow(
-        strip, f"row {row}, n_bytes long, n_removed long, n_spans long, kept binary")
-    new = ["n_bytes", "n_removed", "n_spans", "kept"]
-    return out.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in new), *new)
+                    [*part.columns[:-1], pa.array(n), pa.array(n - np.diff(kept)), pa.array(np.diff(spans)),
+                     rest.cast(pa.binary())], names=[*part.schema.names[:-1], *new])
+
+    fields = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in found.schema if f.name != "repeats")
+    out = found.mapInArrow(strip, fields + "n_bytes long, n_removed long, n_spans long, kept binary")
+    named = {"doc_id": F.col("doc_id").cast(docs.schema["doc_id"].dataType), "text": F.col("text"),
+             **{c: F.col(a) for c, a in others.items()}}
+    return out.select(*(named[c].alias(c) for c in docs.columns if c not in new), *new)
 
 
 def run_suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
