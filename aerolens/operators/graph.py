@@ -42,6 +42,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components not settled after {max_iter} rounds")
     return labels.withColumnRenamed("label", "component")
 
 
@@ -86,6 +88,8 @@ def _weighted_pagerank_iterative(edges: DataFrame, src: str = "src", dst: str =
         ranks = new
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks not settled after {max_iter} steps")
     return ranks.select("node", "rank")
 
 
@@ -148,6 +152,8 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
             r = new
             if delta < tol:
                 break
+        else:
+            raise RuntimeError(f"ranks not settled after {max_iter} steps")
         return pd.DataFrame({"node": codes, "rank": r})
 
     node_type = edges.schema[src].dataType.simpleString()

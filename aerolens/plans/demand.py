@@ -9,7 +9,7 @@ from aerolens import config
 from aerolens.functions.calendar import iso_instant, partition_date
 from aerolens.operators.joins import destination_left_join
 from aerolens.operators.quantiles import kth_smallest_by_group
-from aerolens.plans.state import current_and_earliest
+from aerolens.plans.state import current_and_earliest, utc_day
 
 FLIGHT = ["operating_airline", "origin_airport", "destination_airport", "departure_datetime"]
 
@@ -103,11 +103,11 @@ def passenger_journeys(current: DataFrame, max_connection_hours: int = 24) -> Da
 
     A leg continues the previous one when it departs from the airport the
     previous leg arrived at, no earlier than that arrival and at most
-    ``max_connection_hours`` after it.  Only the previous leg matters, so legs
-    are range-partitioned on (passenger, leg order) -- a passenger with very
-    many legs is cut into ordered chunks -- journeys are numbered inside each
-    chunk with ``lag`` and a running sum, and a small per-chunk table carries
-    the last leg of each chunk to the next one to join journeys across the cut.
+    ``max_connection_hours`` after it.  Only the previous leg matters, so a
+    passenger's legs are cut into chunks by UTC day of departure, which every
+    leg carries itself; journeys are numbered inside each chunk with ``lag`` and
+    a running sum, and a small per-chunk table carries the last leg of each
+    chunk to the next one to join journeys across the cut.
     """
     dep_i = iso_instant(F.col("departure_datetime"))
     arr_i = iso_instant(F.col("arrival_datetime"))
@@ -119,9 +119,8 @@ def passenger_journeys(current: DataFrame, max_connection_hours: int = 24) -> Da
     order = [F.col("__dep").asc(), F.col("__arr").asc(), F.col("destination_airport").asc_nulls_last(),
              F.col("operating_airline").asc_nulls_last(), F.col("origin_airport").asc_nulls_last()]
     gap_max = max_connection_hours * 3_600_000_000
-    chunked = (legs.repartitionByRange(F.col("passenger_uci").asc(), *order)
-               .withColumn("__pid", F.spark_partition_id()))
-    w = Window.partitionBy("passenger_uci", "__pid").orderBy(*order)
+    chunked = legs.withColumn("__day", utc_day(F.col("__dep")))
+    w = Window.partitionBy("passenger_uci", "__day").orderBy(*order)
     gap = F.col("__dep") - F.lag("__arr").over(w)
     continues = ((F.col("origin_airport") == F.lag("destination_airport").over(w))
                  & (gap >= 0) & (gap <= gap_max))
@@ -132,12 +131,12 @@ def passenger_journeys(current: DataFrame, max_connection_hours: int = 24) -> Da
                                                                           Window.unboundedFollowing))))
     first = F.struct(F.col("origin_airport").alias("o"), F.col("__dep").alias("d"))
     last = F.struct(F.col("destination_airport").alias("a"), F.col("__arr").alias("t"))
-    chunks = (local.groupBy("passenger_uci", "__pid")
+    chunks = (local.groupBy("passenger_uci", "__day")
               .agg(F.max(F.when(F.col("__rn") == 1, first)).alias("__first"),
                    F.max(F.when(F.col("__rn") == F.col("__size"), last)).alias("__last"),
                    F.max("__run").alias("__runs")))
-    # Per passenger there are at most as many chunks as partitions.
-    cw = Window.partitionBy("passenger_uci").orderBy("__pid")
+    # Per passenger there are at most as many chunks as days.
+    cw = Window.partitionBy("passenger_uci").orderBy("__day")
     prev_last = F.lag("__last").over(cw)
     cross_gap = F.col("__first")["d"] - prev_last["t"]
     cont = F.coalesce((F.col("__first")["o"] == prev_last["a"]) & (cross_gap >= 0) & (cross_gap <= gap_max),
@@ -145,9 +144,9 @@ def passenger_journeys(current: DataFrame, max_connection_hours: int = 24) -> Da
     chunks = (chunks.withColumn("__cont", cont)
               .withColumn("__offset", F.coalesce(F.sum(F.col("__runs") - F.col("__cont")).over(
                   cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    ck = chunks.select(F.col("passenger_uci").alias("__c_uci"), F.col("__pid").alias("__c_pid"),
+    ck = chunks.select(F.col("passenger_uci").alias("__c_uci"), F.col("__day").alias("__c_day"),
                        "__offset", "__cont")
-    joined = local.join(ck, (F.col("passenger_uci") == F.col("__c_uci")) & (F.col("__pid") == F.col("__c_pid")))
+    joined = local.join(ck, (F.col("passenger_uci") == F.col("__c_uci")) & (F.col("__day") == F.col("__c_day")))
     numbered = joined.withColumn("journey_no", F.col("__offset") + F.col("__run") - F.col("__cont"))
     key = F.struct("__dep", "__arr", F.col("destination_airport").isNull(), "destination_airport",
                    F.col("operating_airline").isNull(), "operating_airline",

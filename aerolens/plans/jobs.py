@@ -94,8 +94,10 @@ def load_curated(spark: SparkSession, input_dir: str, run_time: dt.datetime = co
 
 
 def curated_tables(spark: SparkSession, input_dir: str, run_time: dt.datetime = config.DEFAULT_RUN_TIME) -> CuratedTables:
-    """The curated tables of ``input_dir`` for this session, loading them on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(input_dir), run_time)
+    """The curated tables of ``input_dir`` for this session, loading them on first use and when files have landed."""
+    files = [f for name in ("airport_lines", "booking_lines")
+             for f in sorted(spark.read.parquet(raw.table_path(input_dir, name)).inputFiles())]
+    key = (spark.sparkContext.applicationId, tuple(files), run_time)
     with _lock:
         if key not in _loads:
             _loads[key] = load_curated(spark, input_dir, run_time)

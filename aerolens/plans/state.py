@@ -33,6 +33,11 @@ def current_state_order() -> list[Column]:
     )
 
 
+def utc_day(micros: Column) -> Column:
+    """The number of the UTC day of an instant given in microseconds."""
+    return F.floor(micros / 86_400_000_000)
+
+
 def in_arrival_range(bookings: DataFrame, start_date=None, end_date=None) -> DataFrame:
     if start_date is None and end_date is None:
         return bookings
@@ -77,20 +82,19 @@ def booking_status_history(bookings: DataFrame) -> DataFrame:
     the same status (NULL equal to NULL) form one period, valid from its first
     row's time until the next period's first row time.
 
-    Built so that no identity is ever processed whole in one task: rows are
-    range-partitioned on (identity, time, status), so a busy identity is cut
-    into ordered chunks; runs are found inside each chunk with a window over
-    (identity, chunk); a small per-chunk table stitches runs that continue
-    across chunk borders and numbers them; periods are then aggregates and an
-    equi-join to the next period.
+    Built so that no identity is ever processed whole in one task: a chunk is the
+    rows of one identity and one UTC day, taken from the event time itself, so a
+    row lies in the same chunk however often Spark computes it.  Runs are found
+    inside each chunk with a window; a small per-chunk table stitches runs that
+    continue across chunk borders and numbers them; periods are then aggregates
+    and an equi-join to the next period.
     """
     rows = (bookings.select(*IDENTITY_COLUMNS, event_instant().alias("__t"), "booking_status")
             .where(F.col("__t").isNotNull())
             .distinct())
     order = [F.col("__t").asc(), F.col("booking_status").desc_nulls_first()]
-    chunked = (rows.repartitionByRange(*[F.col(c).asc_nulls_first() for c in IDENTITY_COLUMNS], *order)
-               .withColumn("__pid", F.spark_partition_id()))
-    w = Window.partitionBy(*IDENTITY_COLUMNS, "__pid").orderBy(*order)
+    chunked = rows.withColumn("__day", utc_day(F.unix_micros("__t")))
+    w = Window.partitionBy(*IDENTITY_COLUMNS, "__day").orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prev = F.lag("booking_status").over(w)
     rn = F.row_number().over(w)
@@ -101,20 +105,20 @@ def booking_status_history(bookings: DataFrame) -> DataFrame:
              .withColumn("__run", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
              .withColumn("__size", F.count(F.lit(1)).over(whole)))
     st = F.struct(F.col("booking_status").alias("s"))
-    chunks = (local.groupBy(*IDENTITY_COLUMNS, "__pid")
+    chunks = (local.groupBy(*IDENTITY_COLUMNS, "__day")
               .agg(F.max(F.when(F.col("__rn") == 1, st)).alias("__first"),
                    F.max(F.when(F.col("__rn") == F.col("__size"), st)).alias("__last"),
                    F.max("__run").alias("__runs")))
-    # Per identity there are at most as many chunks as partitions.
-    cw = Window.partitionBy(*IDENTITY_COLUMNS).orderBy("__pid")
+    # Per identity there are at most as many chunks as days.
+    cw = Window.partitionBy(*IDENTITY_COLUMNS).orderBy("__day")
     prev_last = F.lag("__last").over(cw)
     cont = (prev_last.isNotNull() & prev_last["s"].eqNullSafe(F.col("__first")["s"])).cast("int")
     chunks = chunks.withColumn("__cont", cont).withColumn("__new", F.col("__runs") - F.col("__cont"))
     chunks = chunks.withColumn("__offset", F.coalesce(
         F.sum("__new").over(cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     ck = chunks.select(*[F.col(c).alias("__c_" + c) for c in IDENTITY_COLUMNS],
-                       F.col("__pid").alias("__c___pid"), "__offset", "__cont")
-    joined = local.join(ck, _null_safe(local, ck, IDENTITY_COLUMNS + ["__pid"], "__c_"), "inner")
+                       F.col("__day").alias("__c___day"), "__offset", "__cont")
+    joined = local.join(ck, _null_safe(local, ck, IDENTITY_COLUMNS + ["__day"], "__c_"), "inner")
     numbered = joined.withColumn("period_no", F.col("__offset") + F.col("__run") - F.col("__cont"))
     periods = (numbered.groupBy(*IDENTITY_COLUMNS, "period_no", "booking_status")
                .agg(F.min("__t").alias("valid_from")))

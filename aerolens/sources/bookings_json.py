@@ -6,10 +6,11 @@ wrong JSON kind on a projected path marks its line as bad instead of changing a
 column's type.  A line is
 
 * ``blank`` when it is empty or only white space (ignored everywhere),
-* ``bad``   when it is not one JSON object, or a projected path holds the wrong
-  kind (a list that is not an array, an element or flight that is not an
-  object, an age that is not an integer),
-* ``good``  otherwise.
+* ``bad``   when it is not one strict JSON object and nothing else, or a projected
+  path holds the wrong kind (a list that is not an array, an element or flight
+  that is not an object, an age that is not an integer),
+* ``good``  otherwise, also when ``event`` or an object on the way to the lists is
+  of another kind; such a line has no passengers or products.
 
 Text fields accept any JSON value and keep it as its JSON text.
 """
@@ -18,10 +19,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolens.schemas import BOOKING_EVENT_SCHEMA, CORRUPT_COLUMN
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 GOOD, BAD, BLANK = "good", "bad", "blank"
 
@@ -31,9 +34,30 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 
 
+def _only_record(line: Column, record: T.StructType) -> Column:
+    """The line as one record, NULL unless it holds exactly one.
+
+    The parser stops after the first object of a text, so the line is read as the
+    content of an array, where anything after the object shows.
+    """
+    whole = T.StructType([T.StructField("r", T.ArrayType(record)), T.StructField(CORRUPT_COLUMN, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"r":['), line, F.lit("]}")), whole, JSON_OPTIONS)
+    return F.when(parsed[CORRUPT_COLUMN].isNull() & (F.size(parsed["r"]) == 1), parsed["r"][0])
+
+
 def parse_event(line: Column) -> Column:
-    """The declared event struct of a JSON line (partial for bad lines)."""
-    return F.from_json(line, BOOKING_EVENT_SCHEMA, JSON_OPTIONS)
+    """The declared event struct of a good JSON line, NULL for others."""
+    declared = T.StructType([f for f in BOOKING_EVENT_SCHEMA if f.name != CORRUPT_COLUMN])
+    # Only lines that do not fit are looked at again: without an object to hold the lists they are good.
+    outline = _only_record(line, T.StructType([T.StructField("timestamp", T.StringType()),
+                                               T.StructField("event", T.StringType())]))
+    other_kind = F.lit(False)
+    for path in ("$", "$.DataElement", "$.DataElement.travelrecord"):
+        other_kind = other_kind | F.coalesce(
+            ~F.get_json_object(outline["event"], path).startswith("{"), F.lit(False))
+    other_kind = other_kind | F.coalesce(~outline["event"].startswith("{"), F.lit(False))
+    bare = F.from_json(F.to_json(F.struct(outline["timestamp"].alias("timestamp"))), declared)
+    return F.coalesce(_only_record(line, declared), F.when(other_kind, bare))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -48,11 +72,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # copies a generator's output into pushed-down filters, so each line is
     # parsed exactly once however the classification is used downstream.
     with_parse = lines.select("*", F.explode(F.array(F.when(~blank, parsed))).alias("__p"))
-    bad = F.col("__p").isNull() | F.col(f"__p.{CORRUPT_COLUMN}").isNotNull()
+    bad = F.col("__p").isNull()
     kind = F.when(blank, F.lit(BLANK)).when(bad, F.lit(BAD)).otherwise(F.lit(GOOD))
     return (
         with_parse.withColumn("line_kind", kind)
-        .withColumn("event", F.when(F.col("line_kind") == GOOD, F.col("__p").dropFields(CORRUPT_COLUMN)))
+        .withColumn("event", F.when(F.col("line_kind") == GOOD, F.col("__p")))
         .drop("__p")
     )
 
