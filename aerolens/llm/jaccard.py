@@ -28,7 +28,9 @@ LEAF_SETS = 32
 BITMAP_BITS = 1 << 15
 BLOCK_SETS = 2048
 CHUNK_BYTES = 12 << 20
-NODE, LINK, PART = 0, 1, 2  # kinds of rows: a document's set, two sets that met, a set's part
+# Kinds of rows (key, node, more): a document and its set, with the set's size; two sets that met, and a set under
+# the hash of a part, with the size class that they met in.  ``more`` holds its number above the kind's two bits.
+NODE, LINK, PART = 0, 1, 2
 
 _SIZES = [1]
 while _SIZES[-1] < 1 << 40:
@@ -59,11 +61,11 @@ def _fold(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(values + np.uint64(1)), at[:-1])) if len(values) else values
 
 
-def set_parts(flat: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys under which sets meet: the set's number and the key, for non-empty sets only."""
+def set_parts(flat: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys under which sets meet: the set's number, the key and its size class, for non-empty sets only."""
     size = np.diff(at)
     own = np.searchsorted(SIZE_CLASSES, size)
-    owners, keys = [], []
+    owners, keys, levels = [], [], []
     for step in (0, 1):
         # A partner may have up to size / share elements and so lie in the next class.
         use = np.flatnonzero((size > 0) & ((step == 0) | (size * 100 // percent > SIZE_CLASSES[own])))
@@ -82,19 +84,21 @@ def set_parts(flat: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarra
         salt = mix((level[owner[lead]].astype(np.uint64) << np.uint64(40)) + part[lead])
         owners.append(use[owner[lead]])
         keys.append(mix(_fold(values, np.append(lead, len(values))) ^ salt))
+        levels.append(level[owner[lead]])
         # Where more parts are empty than were added to spare, only those may agree.
         full = np.bincount(owner[lead], minlength=len(use))
         for i in np.flatnonzero(parts.astype(np.int64) - full > spare).tolist():
             s = flat[at[use[i]]:at[use[i] + 1]]
             first = s[:len(s) - -(-percent * len(s) // 100) + 1]
             owners.append(np.full(len(first), use[i]))
-            keys.append(mix(first ^ np.uint64(0x5851F42D4C957F2D)))
+            keys.append(mix(first ^ mix(level[i:i + 1].astype(np.uint64))))
+            levels.append(np.full(len(first), level[i]))
     if not owners:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate(owners), np.concatenate(keys)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate(owners), np.concatenate(keys), np.concatenate(levels)
 
 
-def _stars(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _stars(key: np.ndarray, node: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tie the nodes of each key to the first of them: the places of those first rows, and the distinct ties."""
     order = np.lexsort((node, key))
     new = np.ones(len(order), dtype=bool)
@@ -102,19 +106,14 @@ def _stars(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     lead = order[np.flatnonzero(new)]
     head = node[lead][np.cumsum(new) - 1]
     tail = node[order]
-    ties = np.unique(np.stack([head, tail], axis=1)[head != tail], axis=0)
-    return lead, ties[:, 0], ties[:, 1]
+    ties = np.stack([head.view(np.int64), tail.view(np.int64), level[order]], axis=1)[head != tail]
+    return lead, np.unique(ties, axis=0)
 
 
-_ROWS = "key long, node long, kind int, doc_id long, n long"
-
-
-def _rows(kind: int, key: np.ndarray, node: np.ndarray, doc: pa.Array | None = None, n: np.ndarray | None = None):
-    size = len(key)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(key.view(np.int64)), pa.array(node.view(np.int64)), pa.array(np.full(size, kind, np.int32)),
-         pa.nulls(size, pa.int64()) if doc is None else doc.cast(pa.int64()),
-         pa.nulls(size, pa.int64()) if n is None else pa.array(n)], names=["key", "node", "kind", "doc_id", "n"])
+def _rows(kind: int, key: np.ndarray | pa.Array, node: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
+    key = key.cast(pa.int64()) if isinstance(key, pa.Array) else pa.array(key.view(np.int64))
+    return pa.RecordBatch.from_arrays([key, pa.array(node.view(np.int64)), pa.array(number.astype(np.int64) * 4 + kind)],
+                                      names=["key", "node", "more"])
 
 
 def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -127,24 +126,26 @@ def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 node = np.zeros(len(size), np.uint64)
                 full = np.flatnonzero(size)
                 node[full] = _fold(flat, np.append(at[:-1][full], len(flat)))
-                yield _rows(NODE, mix(node + np.arange(len(node), dtype=np.uint64)), node, part.column("doc_id"), size)
-                owner, key = set_parts(flat, at, percent)
-                lead, a, b = _stars(key, node[owner])
-                yield _rows(LINK, a, b)
-                yield _rows(PART, key[lead], node[owner][lead])
+                yield _rows(NODE, part.column("doc_id"), node, size)
+                owner, key, level = set_parts(flat, at, percent)
+                lead, ties = _stars(key, node[owner], level)
+                yield _rows(LINK, ties[:, 0], ties[:, 1], ties[:, 2])
+                yield _rows(PART, key[lead], node[owner][lead], level[lead])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        held = [np.zeros((3, 0), np.int64)]
         for batch in batches:
-            part = np.asarray(batch.column("kind")) == PART
-            keys.append(batch.column("key").to_numpy()[part])
-            nodes.append(batch.column("node").to_numpy()[part])
+            part = batch.column("more").to_numpy() % 4 == PART
             yield batch.filter(pa.array(~part))
-        _, a, b = _stars(np.concatenate(keys), np.concatenate(nodes))
-        yield _rows(LINK, a, b)
+            held.append(np.stack([c.to_numpy() for c in batch.filter(pa.array(part)).columns]))
+        key, node, more = np.concatenate(held, axis=1)
+        _, ties = _stars(key, node, more // 4)
+        yield _rows(LINK, ties[:, 0], ties[:, 1], ties[:, 2])
 
+    rows = "key long, node long, more long"
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(send, _ROWS).repartition("key").mapInArrow(meet, _ROWS))
+            .mapInArrow(send, rows).repartition("key").mapInArrow(meet, rows)
+            .select("key", "node", (F.col("more") % 4).alias("kind"), F.floor(F.col("more") / 4).alias("number")))
 
 
 class SignatureTree:
@@ -278,9 +279,11 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     an integer; a row without one gets the component of its text.
     """
     met = _meetings(docs, words, percent).checkpoint()
-    nodes = met.where(F.col("kind") == NODE).select("doc_id", "node", F.col("n").alias("n_shingles"))
-    groups = connected_components(met.where(F.col("kind") == LINK).select(F.col("key").alias("a"),
-                                                                         F.col("node").alias("b")))
+    nodes = met.where(F.col("kind") == NODE).select(F.col("key").alias("doc_id"), "node",
+                                                    F.col("number").alias("n_shingles"))
+    # A set is a member of a group in each size class that it met others in, so classes do not chain up.
+    met_in = [F.struct(F.col(c).alias("node"), F.col("number").alias("level")).alias(a) for c, a in (("key", "a"), ("node", "b"))]
+    groups = connected_components(met.where(F.col("kind") == LINK).select(*met_in)).select("node.node", "component")
     # One document stands for each set.  Groups over BLOCK_SETS are cut into blocks, and each pair of blocks is a task.
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -289,7 +292,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
              .select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
     first = nodes.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-             .join(first.join(groups.select("node"), "node"), "doc_id").join(tasks, "node").select("task", "node", "text"))
+             .join(first.join(groups.select("node").distinct(), "node"), "doc_id").join(tasks, "node").select("task", "node", "text"))
     linked = connected_components(_true_links(texts, words, percent))
     named = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
