@@ -26,7 +26,7 @@ from aerolens.llm.text import buffer_of, mix, run_hashes, slices, split_words
 
 LEAF_SETS = 32
 BITMAP_BITS = 1 << 15
-BLOCK_SETS = 2048
+BLOCK_SETS = 4096
 CHUNK_BYTES = 12 << 20
 # Kinds of rows (key, node, more): a document and its set, with the set's size; two sets that met, and a set under
 # the hash of a part, with the size class that they met in.  ``more`` holds its number above the kind's two bits.
@@ -165,12 +165,11 @@ class SignatureTree:
         width = -(-min(distinct, BITMAP_BITS) // 64) * 64
         self.exact = distinct <= width
         self.room = np.bincount(np.arange(distinct) % width, minlength=width)  # tokens that a bit may stand for
-        bits = np.zeros((len(self.size), width), dtype=bool)
-        back = np.argsort(self.order)
-        owner = np.repeat(back, np.diff(at))[common]
-        bits[owner, token % width] = True
+        owner = np.repeat(np.argsort(self.order), np.diff(at))[common]
+        bit = (token % width).astype(np.uint64)
+        self.bits = np.zeros((len(self.size), width // 64), np.uint64)
+        np.bitwise_or.at(self.bits, (owner, bit >> np.uint64(6)), np.uint64(1) << (bit & np.uint64(63)))
         self.common = np.bincount(owner, minlength=len(self.size))
-        self.bits = np.packbits(bits, axis=1).view(np.uint64)
         self.group = np.arange(len(self.size))
         self.links: list[tuple[int, int]] = []
         self.nodes: dict[tuple[int, int], tuple[np.ndarray, int, int]] = {}
@@ -189,7 +188,7 @@ class SignatureTree:
         (p, low_p, high_p), (q, low_q, high_q) = self.node(*x), self.node(*y)
         both = p & q
         shared = int(np.bitwise_count(both).sum()) if self.exact else \
-            int(self.room[np.unpackbits(both.view(np.uint8)).astype(bool)].sum())
+            int(self.room[np.unpackbits(both.view(np.uint8), bitorder="little").astype(bool)].sum())
         most = min(high_p, high_q, shared)
         return most * (100 + self.percent) >= self.percent * (low_p + low_q) and \
             100 * high_p >= self.percent * low_q and 100 * high_q >= self.percent * low_p
