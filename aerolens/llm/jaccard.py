@@ -3,8 +3,10 @@
 1. Equal sets become one node, named by a hash, so copies cost nothing further.
 2. The hash range is cut into more parts than two linked sets can differ in
    elements.  Some part is then equal in both, and sets meet under the hash of
-   that part.  Sets with many empty parts also send their smallest elements, of
-   which linked sets share one.  No link is lost.
+   that part.  Shingles of common lines are left out of the parts, which then
+   differ in no more elements, so a shared line alone brings no sets together.
+   Sets with many empty parts also send their first elements, the common ones
+   last, of which linked sets share one.  No link is lost.
 3. Sets that meet form groups.  A group's texts go to one task, or to one task
    for each pair of blocks if the group is large, where a signature tree finds
    the true links: its nodes hold the OR of their sets' bitmaps and the range of
@@ -28,6 +30,7 @@ LEAF_SETS = 32
 BITMAP_BITS = 1 << 15
 BLOCK_SETS = 4096
 CHUNK_BYTES = 12 << 20
+COMMON_BITS = 20
 # Kinds of rows (key, node, more): a document and its set, with the set's size; two sets that met, and a set under
 # the hash of a part, with the size class that they met in.  ``more`` holds its number above the kind's two bits.
 NODE, LINK, PART = 0, 1, 2
@@ -61,9 +64,42 @@ def _fold(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(values + np.uint64(1)), at[:-1])) if len(values) else values
 
 
-def set_parts(flat: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys under which sets meet: the set's number, the key and its size class, for non-empty sets only."""
+def _place(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64((1 << COMMON_BITS) - 1)).astype(np.int64)
+
+
+def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """A table of 2^COMMON_BITS marks, set where the shingles of a place occur in far more sets than usual.
+
+    Shingles that occur once in a slice of the texts are not counted.  The marks
+    steer which sets are compared and have no influence on the links found.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COMMON_BITS, np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                shingle, times = np.unique(shingle_sets(part.column("text"), words)[0], return_counts=True)
+                np.add.at(total, _place(shingle[times > 1]), times[times > 1])
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], names=["place", "times"])
+
+    counts = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "place long, times long")
+              .groupBy("place").agg(F.sum("times").alias("times")))
+    marks = np.zeros(1 << COMMON_BITS, dtype=bool)
+    table = counts.toArrow()  # at most one row for each place
+    times = table.column("times").to_numpy()
+    marks[table.column("place").to_numpy()[times > 30 + 2 * times.sum() / len(marks)]] = True
+    return marks
+
+
+def set_parts(flat: np.ndarray, at: np.ndarray, percent: int,
+              marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys under which sets meet: the set's number, the key and its size class, for non-empty sets only.
+
+    ``marks`` tells the common shingles, see ``common_shingles``.
+    """
     size = np.diff(at)
+    common = marks[_place(flat)]
     own = np.searchsorted(SIZE_CLASSES, size)
     owners, keys, levels = [], [], []
     for step in (0, 1):
@@ -76,7 +112,8 @@ def set_parts(flat: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarra
         spare = differ // 8
         parts = (differ + 1 + spare).astype(np.uint64)
         item = np.arange(size[use].sum()) + np.repeat(at[use] - np.cumsum(size[use]) + size[use], size[use])
-        owner, values = np.repeat(np.arange(len(use)), size[use]), flat[item]
+        rare = ~common[item]
+        owner, values = np.repeat(np.arange(len(use)), size[use])[rare], flat[item[rare]]
         part = ((values >> np.uint64(32)) * parts[owner]) >> np.uint64(32)
         new = np.ones(len(part), dtype=bool)
         new[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
@@ -88,7 +125,8 @@ def set_parts(flat: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarra
         # Where more parts are empty than were added to spare, only those may agree.
         full = np.bincount(owner[lead], minlength=len(use))
         for i in np.flatnonzero(parts.astype(np.int64) - full > spare).tolist():
-            s = flat[at[use[i]]:at[use[i] + 1]]
+            own_items = slice(at[use[i]], at[use[i] + 1])
+            s = flat[own_items][np.argsort(common[own_items], kind="stable")]
             first = s[:len(s) - -(-percent * len(s) // 100) + 1]
             owners.append(np.full(len(first), use[i]))
             keys.append(mix(first ^ mix(level[i:i + 1].astype(np.uint64))))
@@ -118,7 +156,10 @@ def _rows(kind: int, key: np.ndarray | pa.Array, node: np.ndarray, number: np.nd
 
 def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """One NODE row for each document and LINK rows for the sets that share a part."""
+    marks = np.packbits(common_shingles(docs, words))
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.unpackbits(marks).astype(bool)
         for batch in batches:
             for part in slices(batch):
                 flat, at = shingle_sets(part.column("text"), words)
@@ -127,7 +168,7 @@ def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 full = np.flatnonzero(size)
                 node[full] = _fold(flat, np.append(at[:-1][full], len(flat)))
                 yield _rows(NODE, part.column("doc_id"), node, size)
-                owner, key, level = set_parts(flat, at, percent)
+                owner, key, level = set_parts(flat, at, percent, common)
                 lead, ties = _stars(key, node[owner], level)
                 yield _rows(LINK, ties[:, 0], ties[:, 1], ties[:, 2])
                 yield _rows(PART, key[lead], node[owner][lead], level[lead])
