@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from aerolens.functions.zones import valid_zone
 
 # ISO-8601 instant: date, 'T', time, an optional fraction of 1 to 9 digits and a
-# zone designator that is either 'Z' or a numeric offset such as +01:00.
-ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+# zone designator that is 'Z' or a numeric offset: +01:00 (XXX), +0100 or +01 (X).
+ISO_INSTANT_PATTERNS = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"]
 
 # Full English weekday names, in the order of Spark's dayofweek (1 = Sunday).
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -36,7 +36,7 @@ def _col(c) -> Column:
 
 def iso_instant(text) -> Column:
     """Read ISO-8601 text with 'Z' or a numeric offset as an instant; NULL when unreadable."""
-    return F.try_to_timestamp(_col(text), F.lit(ISO_INSTANT_PATTERN))
+    return F.coalesce(*[F.try_to_timestamp(_col(text), F.lit(p)) for p in ISO_INSTANT_PATTERNS])
 
 
 def partition_date(text) -> Column:

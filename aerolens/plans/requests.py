@@ -52,7 +52,7 @@ WITH parsed AS (
               WHEN s IS NULL THEN 'start_date missing or not a yyyy-MM-dd date'
               WHEN e IS NULL THEN 'end_date missing or not a yyyy-MM-dd date'
               WHEN s > e THEN 'start_date is after end_date'
-              WHEN top_t IS NOT NULL AND top_t <> 'NULL'
+              WHEN top_t IS NOT NULL
                    AND NOT coalesce(top_t IN ('BIGINT', 'UBIGINT')
                                     AND TRY_CAST(top_v AS HUGEINT) BETWEEN 1 AND 2147483647, false)
                 THEN 'top_n is not an integer of at least 1'
@@ -101,7 +101,7 @@ def validate_run_requests(requests: DataFrame) -> DataFrame:
     A request is valid when ``params`` is one JSON object with a non-empty text
     ``source_bookings_data_path``, ``start_date`` and ``end_date`` written exactly
     as yyyy-MM-dd real dates with start <= end, and an optional integer
-    ``top_n`` of at least 1.  ``operating_airline`` and ``home_country`` are taken
+    ``top_n`` of at least 1 (a null is no integer).  ``operating_airline`` and ``home_country`` are taken
     as written, defaulting to KL and Netherlands; ``top_n`` defaults to 1.
     """
     v = F.try_parse_json(F.col("params"))
@@ -111,12 +111,11 @@ def validate_run_requests(requests: DataFrame) -> DataFrame:
     start_ok, start = _strict_date(_get(v, "start_date"))
     end_ok, end = _strict_date(_get(v, "end_date"))
     top = _get(v, "top_n")
-    top_given = top.isNotNull() & ~_is_kind(top, "null")
-    # An integer is a JSON number token without fraction or exponent.  The
-    # parsed value normalises 1.0 to 1, so the token itself is checked too.
-    integer_token = F.col("params").rlike(r'"top_n"\s*:\s*-?[0-9]+\s*[,}]')
+    # An integer is a JSON number without fraction or exponent.  The parsed value
+    # turns 1.0 into 1, so the text at the field's own path is checked too.
+    integer_token = F.get_json_object("params", "$.top_n").rlike(r"^-?[0-9]+$")
     top_value = F.when(_is_kind(top, "integer") & integer_token, F.variant_get(top, "$", "decimal(38,0)"))
-    top_ok = ~top_given | F.coalesce((top_value >= 1) & (top_value <= 2147483647), F.lit(False))
+    top_ok = top.isNull() | F.coalesce((top_value >= 1) & (top_value <= 2147483647), F.lit(False))
 
     def text_or_default(key: str, default: str) -> Column:
         x = _get(v, key)

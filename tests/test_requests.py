@@ -19,6 +19,8 @@ DOCS = [
     (9, '[{"source_bookings_data_path": "p/"}]'),
     (10, '{"source_bookings_data_path": "p/", "start_date": "2019-01-01", "end_date": "2019-02-01", "top_n": null}'),
     (11, '{"source_bookings_data_path": "p/", "start_date": "2019-02-02", "end_date": "2019-02-01"}'),
+    (13, '{"source_bookings_data_path": "p/", "start_date": "2019-01-01", "end_date": "2019-02-01", "top_n": 1.0,'
+         ' "extra": {"top_n": 4}}'),
     (12, '{"source_bookings_data_path": "p/", "start_date": "2020-02-29", "end_date": "2021-02-29"}'),
 ]
 
@@ -29,8 +31,7 @@ def test_validation(spark):
     assert got[1].is_valid and (got[1].operating_airline, got[1].home_country, got[1].top_n) == ("KL", "Netherlands", 1)
     assert got[1].start_date == dt.date(2019, 1, 1) and got[1].error is None
     assert got[2].is_valid and (got[2].operating_airline, got[2].home_country, got[2].top_n) == ("AF", "France", 3)
-    assert got[10].is_valid and got[10].top_n == 1
-    for bad in (3, 4, 5, 6, 7, 8, 9, 11, 12):
+    for bad in (3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13):
         r = got[bad]
         assert not r.is_valid and r.error
         assert (r.start_date, r.end_date, r.operating_airline, r.home_country, r.top_n) == (None,) * 5
