@@ -1,24 +1,16 @@
 """Iterative graph algorithms over edge DataFrames.
 
-The graphs here are airport networks: their size is bounded by the airport
-code space, not by the booking volume, so each iteration is a small join and
-aggregate.  Loops run on the Spark driver over iterations (never over rows);
-lineage is cut with reliable checkpoints so a long loop neither grows its plan
-nor depends on lost executors.
+Loops run on the Spark driver over iterations, never over rows.  Every iteration
+ends in a reliable checkpoint, so a long loop neither grows its plan nor depends
+on lost executors, and a loop that has not settled raises an error.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 5
-
-
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    return df.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else df.cache()
+STEPS_PER_ROUND = 5
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 1000) -> DataFrame:
@@ -30,67 +22,47 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     """
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .distinct().cache())
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = _cut(labels, 0)
-    for i in range(1, max_iter + 1):
+            .distinct().checkpoint())
+    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    for _ in range(max_iter):
         offers = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        new = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
-        new = _cut(new, i)
-        changed = new.join(labels.withColumnRenamed("label", "__old"), "node").where(
-            F.col("label") != F.col("__old")).limit(1).count()
+        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        moved = new.join(labels.withColumnRenamed("label", "before"), "node").where("label != before")
+        if moved.isEmpty():
+            return new.select("node", F.col("label").alias("component"))
         labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components not settled after {max_iter} rounds")
-    return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"components not settled after {max_iter} rounds")
 
 
-def _weighted_pagerank_iterative(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-                      damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
-    """Weighted PageRank with dangling-node redistribution; ranks sum to 1.
+def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
+                      damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
+    """Weighted PageRank; ranks sum to 1 and weights must be positive.
 
     rank(v) = (1 - d) / N + d * (sum over edges o->v of rank(o) * w(o, v) / W(o)
-    + sum over nodes u without out-edges of rank(u) / N).  Power iteration:
-    rank vectors are broadcast to the edges, so a step is one small shuffle;
-    each step is materialized (cached, and checkpointed every few steps) by
-    measuring its L1 change, and the loop stops once the change is below ``tol``.
-    """
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
-    out_w = e.groupBy("src").agg(F.sum("w").alias("__W"))
-    norm = _cut(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("__W")).alias("p")), 0)
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left") \
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1).alias("__k"))
-    nodes = _cut(nodes, 0)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)), 0)
+    + sum over nodes u without out-edges of rank(u) / N).
 
-    def step(r: DataFrame) -> DataFrame:
-        contrib = (norm.join(F.broadcast(r.select(F.col("node").alias("src"), "rank")), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("__c")))
-        dangling = r.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("__dm")) \
-            .withColumn("__k", F.lit(1))
-        teleport = F.lit((1 - damping) / n)
-        return (r.join(F.broadcast(contrib), "node", "left").join(F.broadcast(dangling), "__k")
-                .select("node", "has_out", "__k",
-                        (teleport + F.lit(damping) * (F.coalesce("__c", F.lit(0.0)) + F.col("__dm") / F.lit(n)))
-                        .alias("rank")))
-
-    for i in range(1, max_iter + 1):
-        new = _cut(step(ranks), i)
-        delta = new.join(F.broadcast(ranks.select("node", F.col("rank").alias("__old"))), "node") \
-            .agg(F.sum(F.abs(F.col("rank") - F.col("__old")))).first()[0]
-        ranks.unpersist()
-        ranks = new
-        if delta is not None and delta < tol:
-            break
-    else:
-        raise RuntimeError(f"ranks not settled after {max_iter} steps")
-    return ranks.select("node", "rank")
+    All nodes receive the same from the first and the last term, so the ranks
+    are a multiple of the solution of score(v) = 1 + d * (sum over edges).  That is
+    iterated, a few steps at a time, and divided by its total at the end.
+    """
+    e = edges.select(F.col(src).alias("node"), F.col(dst).alias("next"), F.col(weight).cast("double").alias("w"))
+    out = e.groupBy("node").agg(F.sum("w").alias("all"))
+    share = e.join(out, "node").select("node", "next", (damping * F.col("w") / F.col("all")).alias("share")).checkpoint()
+    base = (share.select("node").union(share.select("next")).distinct()
+            .withColumn("score", F.lit(1.0)).checkpoint())
+    scores = base
+    for _ in range(max_rounds):
+        new = scores
+        for _ in range(STEPS_PER_ROUND):
+            passed = share.join(new, "node").select(F.col("next").alias("node"), (F.col("share") * F.col("score")).alias("score"))
+            new = base.unionByName(passed).groupBy("node").agg(F.sum("score").alias("score"))
+        new = new.checkpoint()
+        moved, total = (new.join(scores.withColumnRenamed("score", "before"), "node")
+                        .agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.sum("score")).first())
+        if total is None or moved <= tol * total:
+            return new.select("node", (F.col("score") / F.lit(total)).alias("rank"))
+        scores = new
+    raise RuntimeError(f"ranks not settled after {max_rounds * STEPS_PER_ROUND} steps")
 
 
 def bounded_bfs(edges: DataFrame, starts: DataFrame, max_hops: int, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -98,65 +70,11 @@ def bounded_bfs(edges: DataFrame, starts: DataFrame, max_hops: int, src: str = "
 
     ``starts`` has one column ``node``; start nodes are at distance 0.
     """
-    e = edges.select(F.col(src).alias("node"), F.col(dst).alias("next")).distinct().cache()
-    dist = starts.select("node").distinct().withColumn("hops", F.lit(0))
-    frontier = dist
+    e = edges.select(F.col(src).alias("node"), F.col(dst).alias("next")).distinct().checkpoint()
+    dist = starts.select("node").distinct().withColumn("hops", F.lit(0)).checkpoint()
     for hop in range(1, max_hops + 1):
-        reached = frontier.join(e, "node").select(F.col("next").alias("node")).distinct()
-        frontier = reached.join(dist.select("node"), "node", "left_anti").withColumn("hops", F.lit(hop))
-        frontier = _cut(frontier, hop)
-        dist = _cut(dist.unionByName(frontier), hop)
+        last = dist.where(F.col("hops") == hop - 1)
+        reached = last.join(e, "node").select(F.col("next").alias("node")).distinct()
+        new = reached.join(dist, "node", "left_anti").withColumn("hops", F.lit(hop))
+        dist = dist.unionByName(new).checkpoint()
     return dist
-
-
-# Largest edge list (distinct routes) solved in a single task.  A route network
-# is bounded by the airport code space, far below this; beyond it the
-# distributed power iteration takes over.
-LOCAL_SOLVE_MAX_EDGES = 5_000_000
-
-
-def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-                      damping: float = 0.85, tol: float = 1e-13, max_iter: int = 10_000) -> DataFrame:
-    """Weighted PageRank with dangling-node redistribution; ranks sum to 1.
-
-    The edge list is an aggregate (one row per route), bounded by the airport
-    code space.  After checking its size it is solved in one task by power
-    iteration over numpy arrays, which converges to ``tol`` in milliseconds;
-    an edge list above ``LOCAL_SOLVE_MAX_EDGES`` is iterated as distributed
-    DataFrame steps instead.
-    """
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
-    if e.count() > LOCAL_SOLVE_MAX_EDGES:
-        return _weighted_pagerank_iterative(e, "src", "dst", "w", damping, max(tol, 1e-10), max_iter)
-    # Defined inside, so it is shipped to Python workers by value.
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Power iteration on one aggregated edge list (src, dst, w) held as numpy arrays."""
-        codes, inv = np.unique(np.concatenate([pdf["src"].to_numpy(object), pdf["dst"].to_numpy(object)]),
-                               return_inverse=True)
-        n = len(codes)
-        if n == 0:
-            return pd.DataFrame({"node": pd.Series([], dtype=object), "rank": pd.Series([], dtype=float)})
-        m = len(pdf)
-        s_idx, d_idx = inv[:m], inv[m:]
-        w = pdf["w"].to_numpy(float)
-        out_w = np.zeros(n)
-        np.add.at(out_w, s_idx, w)
-        p = w / out_w[s_idx]
-        dangling = out_w == 0
-        r = np.full(n, 1.0 / n)
-        for _ in range(max_iter):
-            c = np.zeros(n)
-            np.add.at(c, d_idx, r[s_idx] * p)
-            new = (1 - damping) / n + damping * (c + r[dangling].sum() / n)
-            delta = np.abs(new - r).sum()
-            r = new
-            if delta < tol:
-                break
-        else:
-            raise RuntimeError(f"ranks not settled after {max_iter} steps")
-        return pd.DataFrame({"node": codes, "rank": r})
-
-    node_type = edges.schema[src].dataType.simpleString()
-    return (e.groupBy(F.lit(0).alias("__g"))
-            .applyInPandas(solve,
-                           f"node {node_type}, rank double"))
