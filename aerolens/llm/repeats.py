@@ -32,6 +32,7 @@ from aerolens.workspace import work_root
 
 MAX_GROUP = 10_000
 CHUNK_BYTES = 12 << 20
+GATHER_BYTES = 2 << 20  # strings are cut out of the texts in pieces of this size
 RUN_BITS = 10  # bits for the number of windows in a run, and for the anchor's place in it
 
 _PACKED = "key long, doc_id long, version long, start long, n int, anchor int, packed binary"
@@ -96,6 +97,13 @@ def gather(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(begin), [None, pa.py_buffer(at), pa.py_buffer(picked)])
 
 
+def pieces(begin: np.ndarray, end: np.ndarray) -> Iterator[slice]:
+    """Cut byte ranges into runs that hold about ``GATHER_BYTES`` together; a longer range stands alone."""
+    number = np.cumsum(end - begin) // GATHER_BYTES
+    cuts = np.flatnonzero(np.diff(number, prepend=-1, append=-1)).tolist()
+    yield from (slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+
+
 def join_spans(owner: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Merge touching and overlapping spans of one owner."""
     if not len(owner):
@@ -166,8 +174,9 @@ def _pack(docs: DataFrame, units: Units) -> DataFrame:
         if not len(text):
             return
         unit = first[text] + start
-        strings = gather(data, begin[unit], end[unit + n + units.window - 2])
-        content = hash_each(strings)
+        begin, end = begin[unit], end[unit + n + units.window - 2]
+        # The windows of crowded minimisers hold many times the bytes of their texts, and most of them are equal.
+        content = np.concatenate([hash_each(gather(data, begin[p], end[p])) for p in pieces(begin, end)])
         key = np.where(hot, content.view(np.int64), key)
         own = mix(content ^ mix(key.view(np.uint64) + (n << RUN_BITS).astype(np.uint64) + anchor.astype(np.uint64)))
         _, lead, back, count = np.unique(own, return_index=True, return_inverse=True, return_counts=True)
@@ -180,10 +189,13 @@ def _pack(docs: DataFrame, units: Units) -> DataFrame:
             [pa.array(mix(owner.astype(np.uint64) + np.uint64(1)).view(np.int64)), pa.array(doc_of[owner]),
              pa.array(version_of[owner]), pa.array(a), pa.array((b - a).astype(np.int32)),
              pa.array(np.full(len(a), SETTLED, np.int32)), pa.nulls(len(a), pa.binary())], names=_NAMES)
-        strings = strings.filter(pa.array(sent)).cast(pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(key[sent]), pa.array(doc[sent]), pa.array(version[sent]), pa.array(start[sent]),
-             pa.array(n[sent].astype(np.int32)), pa.array(anchor[sent].astype(np.int32)), strings], names=_NAMES)
+        key, doc, version, start, n, anchor, begin, end = (
+            x[sent] for x in (key, doc, version, start, n, anchor, begin, end))
+        for p in pieces(begin, end):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[p]), pa.array(doc[p]), pa.array(version[p]), pa.array(start[p]),
+                 pa.array(n[p].astype(np.int32)), pa.array(anchor[p].astype(np.int32)),
+                 gather(data, begin[p], end[p]).cast(pa.binary())], names=_NAMES)
 
     return docs.mapInArrow(packed, _PACKED)
 
