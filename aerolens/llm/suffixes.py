@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.llm.repeats import Runs, Units, covered, gather, runs_of, with_repeats
+from aerolens.llm.repeats import Runs, Units, covered, gather, join_spans, runs_of, with_repeats
 from aerolens.llm.text import buffer_of, mix, slices, window_minima
 
 WINDOW_BYTES = 400
 GRAM_WORDS = 6  # the minimiser is a run of this many 8-byte words
 SHALLOW_WORDS = 8  # the shallow depth, likewise
+HELD_WINDOWS = 1 << 20  # repeated windows of a bucket are merged to spans whenever so many have gathered
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -148,7 +149,8 @@ def byte_windows(window: int = WINDOW_BYTES) -> Units:
         # A window that starts r bytes before its anchor needs r equal bytes before it and the rest after it.
         low = np.maximum(anchor - n + 1, window - most_after)
         high = np.minimum(anchor, most_before)
-        rows_found, starts = [], []
+        spans: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held = 0
         for r in range(int(low.min()), int(high.max()) + 1):
             fit = np.flatnonzero((low <= r) & (r <= high))
             if len(fit) < 2:
@@ -157,12 +159,14 @@ def byte_windows(window: int = WINDOW_BYTES) -> Units:
             b = np.cumsum(shared_before < r)[place_before[fit]]
             _, back, count = np.unique(a * (total + 1) + b, return_inverse=True, return_counts=True)
             found = fit[count[back] > 1]
-            rows_found.append(found)
-            starts.append(rows["start"][found] + anchor[found] - r)
-        if not rows_found:
+            start = rows["start"][found] + anchor[found] - r
+            spans.append((found, start, start + window))
+            held += len(found)
+            if held > HELD_WINDOWS:
+                spans, held = [join_spans(*map(np.concatenate, zip(*spans, strict=True)))], 0
+        if not spans:
             return (np.zeros(0, np.int64),) * 3
-        start = np.concatenate(starts)
-        return np.concatenate(rows_found), start, start + window
+        return join_spans(*map(np.concatenate, zip(*spans, strict=True)))
 
     return Units(window, False, runs, edges, judge)
 
