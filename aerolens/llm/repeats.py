@@ -14,7 +14,8 @@ windows pick equal ones.  Consecutive windows with one minimiser form a run:
 
 A minimiser with more than ``MAX_GROUP`` runs, such as one inside a line that
 millions of texts share, would fill its bucket.  The windows of its runs go out
-one by one under hashes of their whole content, which spreads them.
+one by one under hashes of their whole content, which spreads them.  Windows that
+count as equal have equal hashes, also if their bytes differ.
 """
 
 from __future__ import annotations
@@ -58,7 +59,9 @@ class Units:
     ``runs`` lists the runs of a buffer of texts.  ``edges`` gives the first unit
     of every text and the byte ranges of all units.  ``judge`` takes the rows of
     whole buckets and returns, for each repeated span, its row, first unit and
-    end.  ``keep_first`` spares the first occurrence.
+    end.  ``keep_first`` spares the first occurrence.  ``names`` hashes the window
+    that starts at each unit of a buffer; it is needed where ``judge`` finds windows
+    equal whose bytes differ.
     """
 
     window: int
@@ -66,6 +69,7 @@ class Units:
     runs: Callable[[np.ndarray, np.ndarray], Runs]
     edges: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
     judge: Callable[[dict[str, np.ndarray], pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    names: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 
 
 def runs_of(minima: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,8 +179,14 @@ def _pack(docs: DataFrame, units: Units) -> DataFrame:
             return
         unit = first[text] + start
         begin, end = begin[unit], end[unit + n + units.window - 2]
+        named = hot if units.names else np.zeros(len(text), dtype=bool)
+        content = np.zeros(len(text), np.uint64)
+        if named.any():
+            content[named] = units.names(data, at)[unit[named]]
         # The windows of crowded minimisers hold many times the bytes of their texts, and most of them are equal.
-        content = np.concatenate([hash_each(gather(data, begin[p], end[p])) for p in pieces(begin, end)])
+        a, b = begin[~named], end[~named]
+        content[~named] = np.concatenate(
+            [np.zeros(0, np.uint64), *(hash_each(gather(data, a[p], b[p])) for p in pieces(a, b))])
         key = np.where(hot, content.view(np.int64), key)
         own = mix(content ^ mix(key.view(np.uint64) + (n << RUN_BITS).astype(np.uint64) + anchor.astype(np.uint64)))
         _, lead, back, count = np.unique(own, return_index=True, return_inverse=True, return_counts=True)

@@ -63,7 +63,10 @@ def word_windows(window: int = WINDOW_WORDS, minimiser: int = MINIMISER_WORDS) -
         again = order[later]
         return row[again], start[again], start[again] + window
 
-    return Units(window, True, runs, edges, judge)
+    def names(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return run_hashes(split_words(data, at).hashes(), window)
+
+    return Units(window, True, runs, edges, judge, names)
 
 
 def drop_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

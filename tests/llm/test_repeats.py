@@ -10,6 +10,7 @@ from collections import Counter
 from aerolens.llm.repeats import with_repeats
 from aerolens.llm.substrings import drop_repeated_words, word_windows
 from aerolens.llm.suffixes import deep_shallow_sort, drop_repeated_bytes
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -43,6 +44,20 @@ def test_crowded_minimisers_change_nothing(docs, texts):
     assert units(spans) == units(plain)
 
 
+def test_white_space_does_not_tell_crowded_copies_apart(spark):
+    words = prose(21, 40).split()
+    copies = [(i, gap.join(words)) for i, gap in enumerate((" ", "\n", "  ", "\t", " \n"))]
+    docs = spark.createDataFrame(copies, "doc_id long, text string").repartition(3)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # windows of merged partitions are compared whatever their hashes
+    try:
+        rows = with_repeats(docs, word_windows(), max_group=2).collect()
+    finally:
+        spark.conf.unset(merging)
+    got = {r.doc_id: {u for s in r.repeats or [] for u in range(s[0], s[1])} for r in rows}
+    assert got == {0: set()} | {i: set(range(40)) for i in range(1, 5)}
+
+
 def test_repeated_bytes(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     count = Counter(t[s:s + 400] for t in data.values() for s in range(len(t) - 399))
