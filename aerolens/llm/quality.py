@@ -4,25 +4,29 @@ Every line is judged on its own: a line without letters, of symbols, of
 navigation or of known boilerplate fails, and so does a line that repeats an
 earlier one.  Failed lines go, and a document that loses too large a share of
 its words with them is rejected.  Rules use counts that do not depend on the
-language, so that clean prose of any kind stays.
+language, so that clean prose of any kind stays.  In scripts written without
+spaces, such as Chinese or Thai, every letter counts as a word for this.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.llm.text import buffer_of, mix, run_hashes, slices, split_words
+from aerolens.llm.text import Words, buffer_of, mix, run_hashes, slices, split_words
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MAX_LOST_SHARE = 0.5
 REPEAT_WINDOW = 5
+REPEAT_LETTERS = 10  # likewise in scripts without spaces, whose words have about two letters
 
 # Phrases of web pages that are not part of the prose, matched in lower case.
 BOILERPLATE = re.compile(
@@ -32,11 +36,50 @@ BOILERPLATE = re.compile(
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
-_LETTER = np.zeros(256, dtype=bool)
-_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0xC3, 0xF5)]] = True
+LETTER, MARK, UNSPACED = 1, 2, 3  # a mark, such as an accent or a vowel sign, belongs to the letter before it
+# Thai, Lao and Tibetan; Burmese; Khmer; kana; Han.
+_UNSPACED_RANGES = ((0x0E00, 0x1000), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x31F0, 0x3200),
+                    (0x3400, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFF9E), (0x20000, 0x32400))
 _CLOSING = np.zeros(256, dtype=bool)
 _CLOSING[[*b".!?:;,\"')]", *range(0x80, 0xC0)]] = True
-_FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_kept_words")
+_FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_kept_words",
+           "n_units", "n_repeat_units", "n_kept_units")
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    kinds = np.fromiter(("LM".find(unicodedata.category(chr(c))[0]) + 1 for c in range(0x110000)), np.int8, 0x110000)
+    for a, b in _UNSPACED_RANGES:
+        kinds[a:b][kinds[a:b] == LETTER] = UNSPACED
+    return kinds
+
+
+def _kinds_of(data: np.ndarray) -> np.ndarray:
+    """The kind of the character that begins at each byte, 0 for other characters and inside of them."""
+    kinds = _kinds()
+    out = kinds[np.where(data < 0x80, data, 0)]
+    lead = np.flatnonzero(data >= 0xC0)
+    first = data[lead].astype(np.int64)
+    more = 1 + (first >= 0xE0) + (first >= 0xF0)
+    code = first & (0x3F >> more)
+    for k in (1, 2, 3):
+        has = more >= k
+        code[has] = code[has] << 6 | data[np.minimum(lead[has] + k, len(data) - 1)] & 0x3F
+    out[lead] = kinds[np.minimum(code, 0x10FFFF)]
+    return out
+
+
+def _repeated(words: Words, window: int) -> np.ndarray:
+    """The number of words of each text in windows that it holds twice or more."""
+    h = run_hashes(words.hashes(), window)
+    text = words.text_of()
+    inside = text[:len(h)] == text[window - 1:] if len(h) else np.zeros(0, bool)
+    _, back, n = np.unique((h ^ mix(text[:len(h)].astype(np.uint64)))[inside], return_inverse=True, return_counts=True)
+    edge = np.zeros(len(text) + 1, np.int64)
+    twice = np.flatnonzero(inside)[n[back] > 1]
+    np.add.at(edge, twice, 1)
+    np.add.at(edge, twice + window, -1)
+    return _between(np.cumsum(edge[:-1]) > 0, words.at)
 
 
 def _between(flags: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -52,19 +95,17 @@ def _measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.nda
     np.add.at(in_word, words.starts, 1)
     np.add.at(in_word, words.ends, -1)
     solid = np.cumsum(in_word[:-1]).astype(bool)
-    out = {"n_words": np.diff(words.at), "word_chars": _between(solid & ((data & 0xC0) != 0x80), at),
-           "n_symbols": _between(_SYMBOL[data], at)}
-
-    # Words in windows that the same text holds twice or more.
-    h = run_hashes(words.hashes(), REPEAT_WINDOW)
-    text = words.text_of()
-    inside = text[:len(h)] == text[REPEAT_WINDOW - 1:] if len(h) else np.zeros(0, bool)
-    _, back, n = np.unique((h ^ mix(text[:len(h)].astype(np.uint64)))[inside], return_inverse=True, return_counts=True)
-    edge = np.zeros(len(text) + 1, np.int64)
-    twice = np.flatnonzero(inside)[n[back] > 1]
-    np.add.at(edge, twice, 1)
-    np.add.at(edge, twice + REPEAT_WINDOW, -1)
-    out["n_repeat_words"] = _between(np.cumsum(edge[:-1]) > 0, words.at)
+    begins = (data & 0xC0) != 0x80
+    out = {"n_words": np.diff(words.at), "word_chars": _between(solid & begins, at),
+           "n_symbols": _between(_SYMBOL[data], at), "n_repeat_words": _repeated(words, REPEAT_WINDOW)}
+
+    # Units are words, and single letters in scripts without spaces.
+    kinds = _kinds_of(data)
+    unspaced = kinds == UNSPACED
+    units = split_words(data, at, unspaced) if unspaced.any() else words
+    out["n_units"] = np.diff(units.at)
+    out["n_repeat_units"] = out["n_repeat_words"] if units is words else np.where(
+        _between(unspaced, at) > 0, _repeated(units, REPEAT_LETTERS), out["n_repeat_words"])
 
     # Lines end at a line feed or with their text.
     feed = np.flatnonzero(data == 10)
@@ -85,15 +126,18 @@ def _measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.nda
 
     symbols = _between(_SYMBOL[data], bound)
     pipes = _between(data == ord("|"), bound)
-    letters = _between(_LETTER[data], bound)
+    letters = _between((kinds == LETTER) | unspaced, bound)
+    signs = _between(begins & (data != 10) & (kinds != MARK), bound)
+    n_units = np.diff(np.searchsorted(units.starts, bound))
     last = np.zeros(len(begin), dtype=bool)
     last[full] = _CLOSING[data[words.ends[np.searchsorted(words.starts, bound[1:])[full] - 1] - 1]]
     phrase = np.zeros(len(begin), dtype=bool)
     hits = [m.start() for m in BOILERPLATE.finditer(data.tobytes().lower())]
     phrase[np.searchsorted(begin, hits, side="right") - 1] = True
-    navigation = (pipes >= 2) & ((pipes * 4 >= n_words) | ~last)
-    failed = again | (letters * 2 < size) | (symbols * 2 > n_words) | navigation | phrase
-    out["n_kept_words"] = np.bincount(owner, np.where(failed, 0, n_words), len(texts)).astype(np.int64)
+    navigation = (pipes >= 2) & ((pipes * 4 >= n_units) | ~last)
+    failed = again | (letters * 2 < np.maximum(signs, size > 0)) | (symbols * 2 > n_units) | navigation | phrase
+    for name, n in (("n_kept_words", n_words), ("n_kept_units", n_units)):
+        out[name] = np.bincount(owner, np.where(failed, 0, n), len(texts)).astype(np.int64)
     return out, begin, bound[1:], failed
 
 
@@ -110,7 +154,8 @@ def judge_documents(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE) ->
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept and n_kept_words, the words on the lines that pass.
     ``base_failed`` marks fewer than 10 words or over 20 % of words in repeated
-    five-word windows.  A null or empty text has zeros and is not kept.
+    five-word windows.  ``kept`` applies the same limits, but counts each letter of
+    a script without spaces as a word.  A null or empty text has zeros and is not kept.
     Repeated rows are judged alike, and other columns are not read.
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +169,13 @@ def judge_documents(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE) ->
     kind = docs.schema["doc_id"].dataType.simpleString()
     measured = docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
         judge, f"doc_id {kind}, " + ", ".join(f"{k} long" for k in _FIELDS))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    whole = F.col("n_kept_words") >= (1 - max_lost_share) * F.col("n_words")
-    return measured.select("doc_id", *_FIELDS[:-1], failed.alias("base_failed"), (~failed & whole).alias("kept"),
-                           "n_kept_words")
+
+    def fails(n: str, repeated: str) -> F.Column:
+        return (F.col(n) < MIN_WORDS) | (100 * F.col(repeated) > MAX_REPEAT_PERCENT * F.col(n))
+
+    whole = F.col("n_kept_units") >= (1 - max_lost_share) * F.col("n_units")
+    return measured.select("doc_id", *_FIELDS[:5], fails("n_words", "n_repeat_words").alias("base_failed"),
+                           (~fails("n_units", "n_repeat_units") & whole).alias("kept"), "n_kept_words")
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

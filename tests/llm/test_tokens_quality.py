@@ -81,3 +81,17 @@ def test_failed_lines_go():
     text = "A plain sentence of prose stays here.\nHome | News | Contact\nWe use cookies on this site.\n### $$$ %%%"
     assert clean_lines(text) == "A plain sentence of prose stays here.\n"
     assert clean_lines(None) == ""
+
+
+def test_clean_prose_of_any_script_stays(spark):
+    prose = {
+        "Cyrillic": "Утром мы вышли из дома и пошли к реке, потому что погода была хорошая.\nВечером все вернулись домой.",
+        "Greek": "Το πρωί βγήκαμε από το σπίτι και πήγαμε στο ποτάμι, γιατί ο καιρός ήταν καλός.",
+        "Devanagari": "सुबह हम घर से निकले और नदी की ओर चले गए क्योंकि मौसम बहुत अच्छा था।",
+        "Chinese": "早上我们离开家去河边散步，因为天气很好。\n今年来这里的人比去年多了5%，大家都很高兴。",
+        "Thai": "ตอนเช้าเราออกจากบ้านไปเดินเล่นที่แม่น้ำเพราะอากาศดีมาก",
+    }
+    junk = {"emoji": "❤️ " * 3 + "★ ☆ ♥ → ← ↑ ↓ ✓ ✗ ●", "laughter": "哈" * 300, "short": "你好"}
+    docs = spark.createDataFrame(list((prose | junk).items()), "doc_id string, text string")
+    assert {r.doc_id for r in judge_documents(docs).where("kept").collect()} == set(prose)
+    assert all(clean_lines(t) == t for t in prose.values())
