@@ -99,6 +99,33 @@ def drop_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     return found.mapInArrow(strip, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
+def cut_repeated_words(docs: DataFrame, window: int) -> DataFrame:
+    """Cut the words that ``drop_repeated_words`` removes out of the texts, each with the white space after it.
+
+    All else in the texts stays as it is, and so do the other columns, which may
+    not be named version, runs or repeats.  A null text becomes empty.
+    """
+    columns = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                data, at = buffer_of(part.column("text"))
+                words = split_words(data, at)
+                gone = covered(part.column("repeats"), words.at[:-1], len(words.starts))
+                ends = np.minimum(np.append(words.starts[1:], len(data))[:len(gone)], at[1:][words.text_of()])
+                edge = np.zeros(len(data) + 1, np.int8)
+                edge[words.starts[gone]] += 1
+                edge[ends[gone]] -= 1
+                stays = np.cumsum(edge[:-1]) == 0
+                kept = np.concatenate(([0], np.cumsum(stays)))[at]
+                text = gather(data[stays], kept[:-1], kept[1:]).cast(pa.string())
+                yield part.set_column(part.schema.get_field_index("text"), "text", text).select(columns)
+
+    found = with_repeats(docs, word_windows(window))
+    return found.mapInArrow(cut, found.select(*columns).schema)
+
+
 def run_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of words, of removed words, and a digest of what is left."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

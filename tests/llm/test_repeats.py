@@ -10,7 +10,8 @@ from collections import Counter
 from aerolens.llm.repeats import with_repeats
 from aerolens.llm.substrings import drop_repeated_words, word_windows
 from aerolens.llm.suffixes import deep_shallow_sort, drop_repeated_bytes
-from tests.llm.conftest import prose
+from corpus_pipeline import cut_repeated_passages
+from tests.llm.conftest import SCHEMA, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -101,3 +102,13 @@ def test_deep_shallow_sort():
         ordered = [strings[i] for i in order]
         assert ordered == sorted(strings)
         assert [len(os.path.commonprefix(p)) for p in zip(ordered, ordered[1:])] == prefix[1:].tolist()
+
+
+def test_pipeline_cuts_passages_of_more_than_fifty_words(spark):
+    long, short = prose(31, 51), prose(32, 50)
+    rows = [(1, f"{prose(33, 30)}\n{long}\n{prose(34, 9)}"), (2, f"{prose(35, 30)}\n{long}\n{prose(36, 9)}"),
+            (3, f"{prose(37, 30)}\n{short}"), (4, f"{short}\n{prose(38, 30)}")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    got = {r.doc_id: (r.text, r.n_chars) for r in cut_repeated_passages(spark, docs, "").collect()}
+    want = dict(rows) | {2: f"{prose(35, 30)}\n{prose(36, 9)}"}
+    assert len(long) < 400 and got == {i: (t, len(t)) for i, t in want.items()}
