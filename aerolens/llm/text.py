@@ -8,6 +8,7 @@ is made per word.  A word is a maximal run of bytes other than space and
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +35,15 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         begin = end
 
 
+def pieces(text: bytes, outside: re.Pattern[bytes], limit: int = SLICE_BYTES) -> Iterator[bytes]:
+    """Cut a text into pieces of about ``limit`` bytes, each beginning with a match of ``outside``, which no word holds."""
+    begin = 0
+    while len(text) - begin > limit and (found := outside.search(text, begin + limit)):
+        yield text[begin:found.start()]
+        begin = found.start()
+    yield text[begin:]
+
+
 def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and where each begins (one more offset than texts); null is empty."""
     texts = texts.cast(pa.large_binary())
