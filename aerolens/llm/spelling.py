@@ -31,8 +31,10 @@ MIN_LETTERS = 7
 MIN_COUNT = 2
 MIN_RATIO = 10
 BLOCK_WORDS = 4096
+INDEXED_WORDS = 1024
 BLOCK_LETTERS = 1 << 20
 QUERIES = 512
+REMEMBERED_POSITIONS = 64
 COUNTED_WORDS = 200_000
 
 
@@ -74,6 +76,7 @@ class PositionIndex:
         self.known = np.unique(self.letters)
         self.of_length = {n: self._pack(self.lengths == n) for n in np.unique(self.lengths).tolist()}
         self.none = self._pack(np.zeros(len(words), bool))
+        self._sets: dict[int, np.ndarray] = {}
 
     @staticmethod
     def _pack(flags: np.ndarray) -> np.ndarray:
@@ -82,10 +85,14 @@ class PositionIndex:
 
     def _at(self, position: int) -> np.ndarray:
         """The set for each known letter at a position, and an empty one for all others."""
-        if 0 <= position < self.letters.shape[1]:
-            held = self.letters[:, position] == self.known[:, None]
-            return np.vstack([self._pack(held), self.none])
-        return np.zeros((len(self.known) + 1, len(self.none)), np.uint64)
+        if position not in self._sets:
+            if len(self._sets) > REMEMBERED_POSITIONS:
+                self._sets.clear()
+            held = np.zeros((len(self.known) + 1, len(self.lengths)), bool)
+            if 0 <= position < self.letters.shape[1]:
+                held[:-1] = self.letters[:, position] == self.known[:, None]
+            self._sets[position] = self._pack(held)
+        return self._sets[position]
 
     def near(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (row of ``words``, indexed word) one edit apart; all ``words`` have one length."""
@@ -119,7 +126,7 @@ class _Block:
         self.index: PositionIndex | None = None
 
     def full(self) -> bool:
-        return len(self.home) >= BLOCK_WORDS or sum(len(r[0]) for r in self.home) >= BLOCK_LETTERS
+        return len(self.home) >= INDEXED_WORDS or len(self.home) * len(self.home[-1][0]) >= BLOCK_LETTERS
 
     def look_up(self, rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         """The number of near words and the most frequent one for each row that has any in this block.
@@ -168,7 +175,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     block, group, visited, last = _Block(), [], False, (None, None)
     for batch in batches:
-        for half, part, visiting, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        columns = [c.to_pylist() if pa.types.is_string(c.type) else c.to_numpy(zero_copy_only=False).tolist()
+                   for c in batch.columns]
+        for half, part, visiting, *row in zip(*columns, strict=True):
             if (half, part) != last:
                 if not visited and len(group) > 1:
                     block.home += group
@@ -213,7 +222,8 @@ def near_words(words: DataFrame) -> DataFrame:
               .select("half", "word", "n", "short", "side", home.alias("home"),
                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
               .select("half", "part", (F.col("part") != F.col("home")).alias("visiting"), "word", "n", "short", "side"))
-    found = (placed.repartition("half", "part").sortWithinPartitions("half", "part", "visiting")
+    # Halves of words of like length lie together, as the index looks up words of one length at a time.
+    found = (placed.repartition("half", "part").sortWithinPartitions("short", "half", "part", "visiting")
              .mapInArrow(_meet, "word string, n_near long, near string, near_n long"))
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     return (found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best)
