@@ -117,10 +117,13 @@ def classify(line: str):
         return "bad", None
     if not isinstance(ev, dict):
         return "bad", None
-    e = ev.get("event")
-    de = e.get("DataElement") if isinstance(e, dict) else None
-    tr = de.get("travelrecord") if isinstance(de, dict) else None
-    tr = tr if isinstance(tr, dict) else {}
+    tr = ev
+    for key in ("event", "DataElement", "travelrecord"):
+        tr = tr.get(key)
+        if tr is None:
+            tr = {}
+        if not isinstance(tr, dict):
+            return "bad", None
     pl, ql = tr.get("passengersList"), tr.get("productsList")
     for lst in (pl, ql):
         if lst is not None and not isinstance(lst, list):
