@@ -15,3 +15,6 @@ CANCELLED_STATUS = "CANCELLED"
 # Load time stamped on curated rows when a job is not given one.  A fixed value
 # keeps reruns over the same input byte-for-byte identical.
 DEFAULT_RUN_TIME = dt.datetime(2020, 3, 11, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+# Stands for travellers whose id is not known.
+PLACEHOLDER_PASSENGER = "0000000000000000"

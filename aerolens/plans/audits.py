@@ -13,6 +13,7 @@ from aerolens.operators.joins import sized_broadcast
 from aerolens.schemas import AIRPORT_COLUMNS, BOOKING_VALUE_COLUMNS
 from aerolens.sources.airports_csv import csv_field_count, strip_line_ending
 from aerolens.sources.bookings_json import BAD, BLANK, GOOD, classify_lines, is_blank, passengers_of, products_of
+from aerolens.sources.variants import is_array, is_object, json_kind
 
 # --------------------------------------------------------------------------- results stated in SQL
 
@@ -48,144 +49,9 @@ WHERE length(bare) - length(replace(bare, ',', '')) + 1 <> 14
 """
 
 
-# Per-file reconciliation stated in DuckDB SQL over the raw ``booking_lines``
-# table: blank lines, bad lines (not one JSON object, or a projected path of
-# the wrong JSON kind), good lines, and the passengers x products rows of the
-# good ones.
-INGEST_RECONCILIATION_SQL = r"""
-WITH lines AS (
-  SELECT file_name, line, regexp_matches(line, '^\s*$') AS blank FROM booking_lines
-), objs AS (
-  SELECT file_name, blank,
-         CASE WHEN NOT blank AND json_valid(line) THEN (CASE WHEN json_type(line) = 'OBJECT' THEN line END) END AS obj
-  FROM lines
-), typed AS (
-  SELECT file_name, blank, obj,
-         json_type(obj, '$.event') AS ev_t,
-         json_type(obj, '$.event.DataElement') AS de_t,
-         json_type(obj, '$.event.DataElement.travelrecord') AS tr_t,
-         json_type(obj, '$.event.DataElement.travelrecord.passengersList') AS pl_t,
-         json_type(obj, '$.event.DataElement.travelrecord.productsList') AS ql_t,
-         json_extract(obj, '$.event.DataElement.travelrecord.passengersList[*]') AS pl,
-         json_extract(obj, '$.event.DataElement.travelrecord.productsList[*]') AS ql
-  FROM objs
-), judged AS (
-  SELECT file_name, blank,
-         obj IS NOT NULL
-         AND coalesce(ev_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(de_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(tr_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(pl_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(ql_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(list_bool_and(list_transform(pl, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.age') IN ('BIGINT', 'UBIGINT', 'NULL'), true))), true)
-         AND coalesce(list_bool_and(list_transform(ql, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.flight') IN ('OBJECT', 'NULL'), true))), true) AS good,
-         CASE WHEN pl_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.passengersList')
-              ELSE 0 END AS np,
-         CASE WHEN ql_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.productsList')
-              ELSE 0 END AS nq
-  FROM typed
-)
-SELECT file_name,
-       count(*) AS line_count,
-       count(*) FILTER (WHERE blank) AS blank_count,
-       count(*) FILTER (WHERE NOT blank AND NOT good) AS bad_count,
-       count(*) FILTER (WHERE good) AS good_count,
-       CAST(coalesce(sum(CASE WHEN good THEN np * nq END), 0) AS BIGINT) AS flat_row_count
-FROM judged GROUP BY file_name
-"""
-
-
-# Good events per (passengers, products), exact repeats of a line counted once,
-# stated in DuckDB SQL with the same line judgement.
-GROUP_SIZE_HISTOGRAM_SQL = r"""
-WITH lines AS (
-  SELECT file_name, line, regexp_matches(line, '^\s*$') AS blank FROM booking_lines
-), objs AS (
-  SELECT file_name, line, blank,
-         CASE WHEN NOT blank AND json_valid(line) THEN (CASE WHEN json_type(line) = 'OBJECT' THEN line END) END AS obj
-  FROM lines
-), typed AS (
-  SELECT file_name, line, blank, obj,
-         json_type(obj, '$.event') AS ev_t,
-         json_type(obj, '$.event.DataElement') AS de_t,
-         json_type(obj, '$.event.DataElement.travelrecord') AS tr_t,
-         json_type(obj, '$.event.DataElement.travelrecord.passengersList') AS pl_t,
-         json_type(obj, '$.event.DataElement.travelrecord.productsList') AS ql_t,
-         json_extract(obj, '$.event.DataElement.travelrecord.passengersList[*]') AS pl,
-         json_extract(obj, '$.event.DataElement.travelrecord.productsList[*]') AS ql
-  FROM objs
-), judged AS (
-  SELECT file_name, line, blank,
-         obj IS NOT NULL
-         AND coalesce(ev_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(de_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(tr_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(pl_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(ql_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(list_bool_and(list_transform(pl, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.age') IN ('BIGINT', 'UBIGINT', 'NULL'), true))), true)
-         AND coalesce(list_bool_and(list_transform(ql, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.flight') IN ('OBJECT', 'NULL'), true))), true) AS good,
-         CASE WHEN pl_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.passengersList')
-              ELSE 0 END AS np,
-         CASE WHEN ql_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.productsList')
-              ELSE 0 END AS nq
-  FROM typed
-)
-SELECT CAST(np AS INTEGER) AS passenger_count, CAST(nq AS INTEGER) AS product_count,
-       count(DISTINCT line) AS event_count
-FROM judged WHERE good GROUP BY np, nq
-"""
-
-
-# Bad feed lines, verbatim with their location, stated in DuckDB SQL with the
-# same line judgement.
-BAD_LINES_SQL = r"""
-WITH lines AS (
-  SELECT line_id, file_name, line_no, line, regexp_matches(line, '^\s*$') AS blank FROM booking_lines
-), objs AS (
-  SELECT line_id, file_name, line_no, line, blank,
-         CASE WHEN NOT blank AND json_valid(line) THEN (CASE WHEN json_type(line) = 'OBJECT' THEN line END) END AS obj
-  FROM lines
-), typed AS (
-  SELECT line_id, file_name, line_no, line, blank, obj,
-         json_type(obj, '$.event') AS ev_t,
-         json_type(obj, '$.event.DataElement') AS de_t,
-         json_type(obj, '$.event.DataElement.travelrecord') AS tr_t,
-         json_type(obj, '$.event.DataElement.travelrecord.passengersList') AS pl_t,
-         json_type(obj, '$.event.DataElement.travelrecord.productsList') AS ql_t,
-         json_extract(obj, '$.event.DataElement.travelrecord.passengersList[*]') AS pl,
-         json_extract(obj, '$.event.DataElement.travelrecord.productsList[*]') AS ql
-  FROM objs
-), judged AS (
-  SELECT line_id, file_name, line_no, line, blank,
-         obj IS NOT NULL
-         AND coalesce(ev_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(de_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(tr_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(pl_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(ql_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(list_bool_and(list_transform(pl, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.age') IN ('BIGINT', 'UBIGINT', 'NULL'), true))), true)
-         AND coalesce(list_bool_and(list_transform(ql, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.flight') IN ('OBJECT', 'NULL'), true))), true) AS good,
-         CASE WHEN pl_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.passengersList')
-              ELSE 0 END AS np,
-         CASE WHEN ql_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.productsList')
-              ELSE 0 END AS nq
-  FROM typed
-)
-SELECT line_id, file_name, line_no, line AS raw_record
-FROM judged WHERE NOT blank AND NOT good
-"""
-
-
-# Passenger-by-product rows of the good lines with their 1-based positions,
-# stated in DuckDB SQL with the same line judgement.
-FLAT_ROWS_SQL = r"""
-WITH lines AS (
+# How feed lines are judged: ``blank``, or ``good`` if one JSON object with every projected path of its kind.
+_JUDGED = r"""
+lines AS (
   SELECT line_id, file_name, line_no, line, regexp_matches(line, '^\s*$') AS blank FROM booking_lines
 ), objs AS (
   SELECT line_id, file_name, line_no, line, blank,
@@ -218,13 +84,18 @@ WITH lines AS (
          CASE WHEN ql_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.productsList')
               ELSE 0 END AS nq
   FROM typed
-), passengers AS (
+)"""
+
+# The (passenger, product) pairs of good lines with their 1-based positions.
+_PAIRS = _JUDGED + r""", passengers AS (
   SELECT line_id, obj, ql, unnest(pl) AS p, unnest(generate_series(1, len(pl))) AS passenger_pos
   FROM judged WHERE good AND pl IS NOT NULL AND len(pl) > 0
 ), pairs AS (
   SELECT line_id, obj, p, passenger_pos, unnest(ql) AS q, unnest(generate_series(1, len(ql))) AS product_pos
   FROM passengers WHERE ql IS NOT NULL AND len(ql) > 0
-)
+)"""
+
+_FLAT_ROWS = r"""
 SELECT line_id,
        CAST(passenger_pos AS INTEGER) AS passenger_pos,
        CAST(product_pos AS INTEGER) AS product_pos,
@@ -241,140 +112,58 @@ SELECT line_id,
 FROM pairs
 """
 
-
-# Curated rows per arrival date (NULL included), stated in DuckDB SQL: the
-# distinct value columns of the flat rows, dated by their first ten characters.
-ARRIVAL_LAYOUT_SQL = r"""
-WITH flat AS (
-WITH lines AS (
-  SELECT line_id, file_name, line_no, line, regexp_matches(line, '^\s*$') AS blank FROM booking_lines
-), objs AS (
-  SELECT line_id, file_name, line_no, line, blank,
-         CASE WHEN NOT blank AND json_valid(line) THEN (CASE WHEN json_type(line) = 'OBJECT' THEN line END) END AS obj
-  FROM lines
-), typed AS (
-  SELECT line_id, file_name, line_no, line, blank, obj,
-         json_type(obj, '$.event') AS ev_t,
-         json_type(obj, '$.event.DataElement') AS de_t,
-         json_type(obj, '$.event.DataElement.travelrecord') AS tr_t,
-         json_type(obj, '$.event.DataElement.travelrecord.passengersList') AS pl_t,
-         json_type(obj, '$.event.DataElement.travelrecord.productsList') AS ql_t,
-         json_extract(obj, '$.event.DataElement.travelrecord.passengersList[*]') AS pl,
-         json_extract(obj, '$.event.DataElement.travelrecord.productsList[*]') AS ql
-  FROM objs
-), judged AS (
-  SELECT line_id, file_name, line_no, line, blank, obj, pl, ql,
-         obj IS NOT NULL
-         AND coalesce(ev_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(de_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(tr_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(pl_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(ql_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(list_bool_and(list_transform(pl, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.age') IN ('BIGINT', 'UBIGINT', 'NULL'), true))), true)
-         AND coalesce(list_bool_and(list_transform(ql, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.flight') IN ('OBJECT', 'NULL'), true))), true) AS good,
-         CASE WHEN pl_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.passengersList')
-              ELSE 0 END AS np,
-         CASE WHEN ql_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.productsList')
-              ELSE 0 END AS nq
-  FROM typed
-), passengers AS (
-  SELECT line_id, obj, ql, unnest(pl) AS p, unnest(generate_series(1, len(pl))) AS passenger_pos
-  FROM judged WHERE good AND pl IS NOT NULL AND len(pl) > 0
-), pairs AS (
-  SELECT line_id, obj, p, passenger_pos, unnest(ql) AS q, unnest(generate_series(1, len(ql))) AS product_pos
-  FROM passengers WHERE ql IS NOT NULL AND len(ql) > 0
-)
-SELECT line_id,
-       CAST(passenger_pos AS INTEGER) AS passenger_pos,
-       CAST(product_pos AS INTEGER) AS product_pos,
-       json_extract_string(obj, '$.timestamp') AS event_timestamp,
-       json_extract_string(p, '$.uci') AS passenger_uci,
-       CAST(json_extract_string(p, '$.age') AS BIGINT) AS passenger_age,
-       json_extract_string(p, '$.passengerType') AS passenger_type,
-       json_extract_string(q, '$.bookingStatus') AS booking_status,
-       json_extract_string(q, '$.flight.operatingAirline') AS operating_airline,
-       json_extract_string(q, '$.flight.originAirport') AS origin_airport,
-       json_extract_string(q, '$.flight.destinationAirport') AS destination_airport,
-       json_extract_string(q, '$.flight.departureDate') AS departure_datetime,
-       json_extract_string(q, '$.flight.arrivalDate') AS arrival_datetime
-FROM pairs
-), curated AS (
+# The curated rows: distinct value columns of the flat rows.
+_CURATED = "WITH" + _PAIRS + ", flat AS (" + _FLAT_ROWS + r"""), curated AS (
   SELECT DISTINCT event_timestamp, passenger_uci, passenger_age, passenger_type, booking_status, operating_airline,
          origin_airport, destination_airport, departure_datetime, arrival_datetime
   FROM flat
-)
+)"""
+
+# Per-file reconciliation stated in DuckDB SQL over the raw ``booking_lines``
+# table: blank lines, bad lines (not one JSON object, or a projected path of
+# the wrong JSON kind), good lines, and the passengers x products rows of the
+# good ones.
+INGEST_RECONCILIATION_SQL = "WITH" + _JUDGED + r"""
+SELECT file_name,
+       count(*) AS line_count,
+       count(*) FILTER (WHERE blank) AS blank_count,
+       count(*) FILTER (WHERE NOT blank AND NOT good) AS bad_count,
+       count(*) FILTER (WHERE good) AS good_count,
+       CAST(coalesce(sum(CASE WHEN good THEN np * nq END), 0) AS BIGINT) AS flat_row_count
+FROM judged GROUP BY file_name
+"""
+
+# Good events per (passengers, products), exact repeats of a line counted once,
+# stated in DuckDB SQL with the same line judgement.
+GROUP_SIZE_HISTOGRAM_SQL = "WITH" + _JUDGED + r"""
+SELECT CAST(np AS INTEGER) AS passenger_count, CAST(nq AS INTEGER) AS product_count,
+       count(DISTINCT line) AS event_count
+FROM judged WHERE good GROUP BY np, nq
+"""
+
+# Bad feed lines, verbatim with their location, stated in DuckDB SQL with the
+# same line judgement.
+BAD_LINES_SQL = "WITH" + _JUDGED + r"""
+SELECT line_id, file_name, line_no, line AS raw_record
+FROM judged WHERE NOT blank AND NOT good
+"""
+
+# Passenger-by-product rows of the good lines with their 1-based positions,
+# stated in DuckDB SQL with the same line judgement.
+FLAT_ROWS_SQL = "WITH" + _PAIRS + _FLAT_ROWS
+
+# Curated rows per arrival date (NULL included), stated in DuckDB SQL: the
+# distinct value columns of the flat rows, dated by their first ten characters.
+ARRIVAL_LAYOUT_SQL = _CURATED + r"""
 SELECT CASE WHEN regexp_full_match(substr(arrival_datetime, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
             THEN CAST(try_strptime(substr(arrival_datetime, 1, 10), '%Y-%m-%d') AS DATE) END AS arrival_date,
        count(*) AS row_count
 FROM curated GROUP BY 1
 """
 
-
 # The ten passenger ids holding the most curated rows, with their share of all
 # rows, stated in DuckDB SQL over the same curated rows.
-HOT_PASSENGERS_SQL = r"""
-WITH flat AS (
-WITH lines AS (
-  SELECT line_id, file_name, line_no, line, regexp_matches(line, '^\s*$') AS blank FROM booking_lines
-), objs AS (
-  SELECT line_id, file_name, line_no, line, blank,
-         CASE WHEN NOT blank AND json_valid(line) THEN (CASE WHEN json_type(line) = 'OBJECT' THEN line END) END AS obj
-  FROM lines
-), typed AS (
-  SELECT line_id, file_name, line_no, line, blank, obj,
-         json_type(obj, '$.event') AS ev_t,
-         json_type(obj, '$.event.DataElement') AS de_t,
-         json_type(obj, '$.event.DataElement.travelrecord') AS tr_t,
-         json_type(obj, '$.event.DataElement.travelrecord.passengersList') AS pl_t,
-         json_type(obj, '$.event.DataElement.travelrecord.productsList') AS ql_t,
-         json_extract(obj, '$.event.DataElement.travelrecord.passengersList[*]') AS pl,
-         json_extract(obj, '$.event.DataElement.travelrecord.productsList[*]') AS ql
-  FROM objs
-), judged AS (
-  SELECT line_id, file_name, line_no, line, blank, obj, pl, ql,
-         obj IS NOT NULL
-         AND coalesce(ev_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(de_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(tr_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(pl_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(ql_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(list_bool_and(list_transform(pl, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.age') IN ('BIGINT', 'UBIGINT', 'NULL'), true))), true)
-         AND coalesce(list_bool_and(list_transform(ql, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.flight') IN ('OBJECT', 'NULL'), true))), true) AS good,
-         CASE WHEN pl_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.passengersList')
-              ELSE 0 END AS np,
-         CASE WHEN ql_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.productsList')
-              ELSE 0 END AS nq
-  FROM typed
-), passengers AS (
-  SELECT line_id, obj, ql, unnest(pl) AS p, unnest(generate_series(1, len(pl))) AS passenger_pos
-  FROM judged WHERE good AND pl IS NOT NULL AND len(pl) > 0
-), pairs AS (
-  SELECT line_id, obj, p, passenger_pos, unnest(ql) AS q, unnest(generate_series(1, len(ql))) AS product_pos
-  FROM passengers WHERE ql IS NOT NULL AND len(ql) > 0
-)
-SELECT line_id,
-       CAST(passenger_pos AS INTEGER) AS passenger_pos,
-       CAST(product_pos AS INTEGER) AS product_pos,
-       json_extract_string(obj, '$.timestamp') AS event_timestamp,
-       json_extract_string(p, '$.uci') AS passenger_uci,
-       CAST(json_extract_string(p, '$.age') AS BIGINT) AS passenger_age,
-       json_extract_string(p, '$.passengerType') AS passenger_type,
-       json_extract_string(q, '$.bookingStatus') AS booking_status,
-       json_extract_string(q, '$.flight.operatingAirline') AS operating_airline,
-       json_extract_string(q, '$.flight.originAirport') AS origin_airport,
-       json_extract_string(q, '$.flight.destinationAirport') AS destination_airport,
-       json_extract_string(q, '$.flight.departureDate') AS departure_datetime,
-       json_extract_string(q, '$.flight.arrivalDate') AS arrival_datetime
-FROM pairs
-), curated AS (
-  SELECT DISTINCT event_timestamp, passenger_uci, passenger_age, passenger_type, booking_status, operating_airline,
-         origin_airport, destination_airport, departure_datetime, arrival_datetime
-  FROM flat
-)
+HOT_PASSENGERS_SQL = _CURATED + r"""
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, passenger_uci) AS INTEGER) AS position,
        passenger_uci, count(*) AS row_count,
        count(*) / (SELECT count(*) FROM curated) AS share
@@ -385,164 +174,24 @@ LIMIT 10
 """
 
 # Passenger ids holding more than 0.1 % of the curated rows, with exact counts.
-HEAVY_HITTERS_SQL = r"""
-WITH flat AS (
-WITH lines AS (
-  SELECT line_id, file_name, line_no, line, regexp_matches(line, '^\s*$') AS blank FROM booking_lines
-), objs AS (
-  SELECT line_id, file_name, line_no, line, blank,
-         CASE WHEN NOT blank AND json_valid(line) THEN (CASE WHEN json_type(line) = 'OBJECT' THEN line END) END AS obj
-  FROM lines
-), typed AS (
-  SELECT line_id, file_name, line_no, line, blank, obj,
-         json_type(obj, '$.event') AS ev_t,
-         json_type(obj, '$.event.DataElement') AS de_t,
-         json_type(obj, '$.event.DataElement.travelrecord') AS tr_t,
-         json_type(obj, '$.event.DataElement.travelrecord.passengersList') AS pl_t,
-         json_type(obj, '$.event.DataElement.travelrecord.productsList') AS ql_t,
-         json_extract(obj, '$.event.DataElement.travelrecord.passengersList[*]') AS pl,
-         json_extract(obj, '$.event.DataElement.travelrecord.productsList[*]') AS ql
-  FROM objs
-), judged AS (
-  SELECT line_id, file_name, line_no, line, blank, obj, pl, ql,
-         obj IS NOT NULL
-         AND coalesce(ev_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(de_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(tr_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(pl_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(ql_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(list_bool_and(list_transform(pl, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.age') IN ('BIGINT', 'UBIGINT', 'NULL'), true))), true)
-         AND coalesce(list_bool_and(list_transform(ql, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.flight') IN ('OBJECT', 'NULL'), true))), true) AS good,
-         CASE WHEN pl_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.passengersList')
-              ELSE 0 END AS np,
-         CASE WHEN ql_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.productsList')
-              ELSE 0 END AS nq
-  FROM typed
-), passengers AS (
-  SELECT line_id, obj, ql, unnest(pl) AS p, unnest(generate_series(1, len(pl))) AS passenger_pos
-  FROM judged WHERE good AND pl IS NOT NULL AND len(pl) > 0
-), pairs AS (
-  SELECT line_id, obj, p, passenger_pos, unnest(ql) AS q, unnest(generate_series(1, len(ql))) AS product_pos
-  FROM passengers WHERE ql IS NOT NULL AND len(ql) > 0
-)
-SELECT line_id,
-       CAST(passenger_pos AS INTEGER) AS passenger_pos,
-       CAST(product_pos AS INTEGER) AS product_pos,
-       json_extract_string(obj, '$.timestamp') AS event_timestamp,
-       json_extract_string(p, '$.uci') AS passenger_uci,
-       CAST(json_extract_string(p, '$.age') AS BIGINT) AS passenger_age,
-       json_extract_string(p, '$.passengerType') AS passenger_type,
-       json_extract_string(q, '$.bookingStatus') AS booking_status,
-       json_extract_string(q, '$.flight.operatingAirline') AS operating_airline,
-       json_extract_string(q, '$.flight.originAirport') AS origin_airport,
-       json_extract_string(q, '$.flight.destinationAirport') AS destination_airport,
-       json_extract_string(q, '$.flight.departureDate') AS departure_datetime,
-       json_extract_string(q, '$.flight.arrivalDate') AS arrival_datetime
-FROM pairs
-), curated AS (
-  SELECT DISTINCT event_timestamp, passenger_uci, passenger_age, passenger_type, booking_status, operating_airline,
-         origin_airport, destination_airport, departure_datetime, arrival_datetime
-  FROM flat
-)
+HEAVY_HITTERS_SQL = _CURATED + r"""
 SELECT passenger_uci, count(*) AS est_rows
 FROM curated WHERE passenger_uci IS NOT NULL
 GROUP BY passenger_uci
 HAVING count(*) > 0.001 * (SELECT count(*) FROM curated)
 """
 
-
 # Nulls and distinct values per curated booking column, stated in DuckDB SQL
 # over the same curated rows.
-BOOKING_PROFILE_SQL = r"""
-WITH flat AS (
-WITH lines AS (
-  SELECT line_id, file_name, line_no, line, regexp_matches(line, '^\s*$') AS blank FROM booking_lines
-), objs AS (
-  SELECT line_id, file_name, line_no, line, blank,
-         CASE WHEN NOT blank AND json_valid(line) THEN (CASE WHEN json_type(line) = 'OBJECT' THEN line END) END AS obj
-  FROM lines
-), typed AS (
-  SELECT line_id, file_name, line_no, line, blank, obj,
-         json_type(obj, '$.event') AS ev_t,
-         json_type(obj, '$.event.DataElement') AS de_t,
-         json_type(obj, '$.event.DataElement.travelrecord') AS tr_t,
-         json_type(obj, '$.event.DataElement.travelrecord.passengersList') AS pl_t,
-         json_type(obj, '$.event.DataElement.travelrecord.productsList') AS ql_t,
-         json_extract(obj, '$.event.DataElement.travelrecord.passengersList[*]') AS pl,
-         json_extract(obj, '$.event.DataElement.travelrecord.productsList[*]') AS ql
-  FROM objs
-), judged AS (
-  SELECT line_id, file_name, line_no, line, blank, obj, pl, ql,
-         obj IS NOT NULL
-         AND coalesce(ev_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(de_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(tr_t IN ('OBJECT', 'NULL'), true)
-         AND coalesce(pl_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(ql_t IN ('ARRAY', 'NULL'), true)
-         AND coalesce(list_bool_and(list_transform(pl, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.age') IN ('BIGINT', 'UBIGINT', 'NULL'), true))), true)
-         AND coalesce(list_bool_and(list_transform(ql, lambda x: json_type(x) IN ('OBJECT', 'NULL')
-               AND coalesce(json_type(x, '$.flight') IN ('OBJECT', 'NULL'), true))), true) AS good,
-         CASE WHEN pl_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.passengersList')
-              ELSE 0 END AS np,
-         CASE WHEN ql_t = 'ARRAY' THEN json_array_length(obj, '$.event.DataElement.travelrecord.productsList')
-              ELSE 0 END AS nq
-  FROM typed
-), passengers AS (
-  SELECT line_id, obj, ql, unnest(pl) AS p, unnest(generate_series(1, len(pl))) AS passenger_pos
-  FROM judged WHERE good AND pl IS NOT NULL AND len(pl) > 0
-), pairs AS (
-  SELECT line_id, obj, p, passenger_pos, unnest(ql) AS q, unnest(generate_series(1, len(ql))) AS product_pos
-  FROM passengers WHERE ql IS NOT NULL AND len(ql) > 0
-)
-SELECT line_id,
-       CAST(passenger_pos AS INTEGER) AS passenger_pos,
-       CAST(product_pos AS INTEGER) AS product_pos,
-       json_extract_string(obj, '$.timestamp') AS event_timestamp,
-       json_extract_string(p, '$.uci') AS passenger_uci,
-       CAST(json_extract_string(p, '$.age') AS BIGINT) AS passenger_age,
-       json_extract_string(p, '$.passengerType') AS passenger_type,
-       json_extract_string(q, '$.bookingStatus') AS booking_status,
-       json_extract_string(q, '$.flight.operatingAirline') AS operating_airline,
-       json_extract_string(q, '$.flight.originAirport') AS origin_airport,
-       json_extract_string(q, '$.flight.destinationAirport') AS destination_airport,
-       json_extract_string(q, '$.flight.departureDate') AS departure_datetime,
-       json_extract_string(q, '$.flight.arrivalDate') AS arrival_datetime
-FROM pairs
-), curated AS (
-  SELECT DISTINCT event_timestamp, passenger_uci, passenger_age, passenger_type, booking_status, operating_airline,
-         origin_airport, destination_airport, departure_datetime, arrival_datetime
-  FROM flat
-)
+BOOKING_PROFILE_SQL = _CURATED + r"""
 , dated AS (
   SELECT *, CASE WHEN regexp_full_match(substr(arrival_datetime, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                  THEN CAST(try_strptime(substr(arrival_datetime, 1, 10), '%Y-%m-%d') AS DATE) END AS arrival_date
   FROM curated
 )
-SELECT 'event_timestamp' AS column_name, count(*) AS row_count, count(*) - count(event_timestamp) AS null_count, count(DISTINCT event_timestamp) AS distinct_count FROM dated
-UNION ALL
-SELECT 'passenger_uci' AS column_name, count(*) AS row_count, count(*) - count(passenger_uci) AS null_count, count(DISTINCT passenger_uci) AS distinct_count FROM dated
-UNION ALL
-SELECT 'passenger_age' AS column_name, count(*) AS row_count, count(*) - count(passenger_age) AS null_count, count(DISTINCT passenger_age) AS distinct_count FROM dated
-UNION ALL
-SELECT 'passenger_type' AS column_name, count(*) AS row_count, count(*) - count(passenger_type) AS null_count, count(DISTINCT passenger_type) AS distinct_count FROM dated
-UNION ALL
-SELECT 'booking_status' AS column_name, count(*) AS row_count, count(*) - count(booking_status) AS null_count, count(DISTINCT booking_status) AS distinct_count FROM dated
-UNION ALL
-SELECT 'operating_airline' AS column_name, count(*) AS row_count, count(*) - count(operating_airline) AS null_count, count(DISTINCT operating_airline) AS distinct_count FROM dated
-UNION ALL
-SELECT 'origin_airport' AS column_name, count(*) AS row_count, count(*) - count(origin_airport) AS null_count, count(DISTINCT origin_airport) AS distinct_count FROM dated
-UNION ALL
-SELECT 'destination_airport' AS column_name, count(*) AS row_count, count(*) - count(destination_airport) AS null_count, count(DISTINCT destination_airport) AS distinct_count FROM dated
-UNION ALL
-SELECT 'departure_datetime' AS column_name, count(*) AS row_count, count(*) - count(departure_datetime) AS null_count, count(DISTINCT departure_datetime) AS distinct_count FROM dated
-UNION ALL
-SELECT 'arrival_datetime' AS column_name, count(*) AS row_count, count(*) - count(arrival_datetime) AS null_count, count(DISTINCT arrival_datetime) AS distinct_count FROM dated
-UNION ALL
-SELECT 'arrival_date' AS column_name, count(*) AS row_count, count(*) - count(arrival_date) AS null_count, count(DISTINCT arrival_date) AS distinct_count FROM dated
-"""
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT {c}) AS distinct_count FROM dated" for c in [*BOOKING_VALUE_COLUMNS, "arrival_date"])
 
 
 # --------------------------------------------------------------------------- airports
@@ -725,32 +374,6 @@ def late_event_report(booking_lines: DataFrame, threshold: dt.timedelta = dt.tim
 _TRAVELRECORD = "$.event.DataElement.travelrecord"
 
 
-def _is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
-
-
-def _is_array(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
-
-
-def json_kind(v: Column) -> Column:
-    """JSON kind of a variant value: string, integer, decimal, boolean, null, object, array; SQL NULL is missing.
-
-    Containers are recognised by a cast, so the (costly) schema of a large
-    object is never built; only scalars have their type name inspected.
-    """
-    s = F.schema_of_variant(v)
-    integral = s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(r"^DECIMAL\(\d+,0\)$")
-    return (F.when(v.isNull(), F.lit("missing"))
-            .when(F.is_variant_null(v), F.lit("null"))
-            .when(_is_object(v), F.lit("object"))
-            .when(_is_array(v), F.lit("array"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(integral, F.lit("integer"))
-            .otherwise(F.lit("decimal")))
-
-
 def _field(v: Column, key: str) -> Column:
     return F.variant_get(v, f"$.{key}", "variant")
 
@@ -769,16 +392,16 @@ def json_type_drift(booking_lines: DataFrame) -> DataFrame:
     def kinds(parent: Column, keys: list[str], prefix: str) -> Column:
         pairs = F.array(*[F.struct(F.lit(prefix + k).alias("path"), json_kind(_field(parent, k)).alias("kind"))
                           for k in keys])
-        return F.when(_is_object(parent), pairs).otherwise(empty)
+        return F.when(is_object(parent), pairs).otherwise(empty)
 
     def elements(tr: Column, list_key: str) -> Column:
         lst = _field(tr, list_key)
         arr = F.variant_get(tr, f"$.{list_key}", "array<variant>")
-        return F.when(_is_array(lst), arr).otherwise(F.expr("cast(array() as array<variant>)"))
+        return F.when(is_array(lst), arr).otherwise(F.expr("cast(array() as array<variant>)"))
 
     # One-element generator: the parse is not copied into the pushed-down filter.
     objs = (booking_lines.select(F.explode(F.array(F.try_parse_json(F.col("line")))).alias("v"))
-            .where(_is_object(F.col("v")))
+            .where(is_object(F.col("v")))
             .select("v", F.variant_get(F.col("v"), _TRAVELRECORD, "variant").alias("tr")))
     v, tr = F.col("v"), F.col("tr")
     passenger_kinds = F.flatten(F.transform(

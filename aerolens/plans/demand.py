@@ -9,9 +9,11 @@ from aerolens import config
 from aerolens.functions.calendar import iso_instant, partition_date
 from aerolens.operators.joins import destination_left_join
 from aerolens.operators.quantiles import kth_smallest_by_group
-from aerolens.plans.state import current_and_earliest, utc_day
+from aerolens.plans.state import current_and_earliest, event_instant, utc_day
+from aerolens.schemas import IDENTITY_COLUMNS
 
 FLIGHT = ["operating_airline", "origin_airport", "destination_airport", "departure_datetime"]
+CURVE_DAYS = (180, 90, 60, 30, 14, 7, 3, 1, 0)
 
 
 def confirmed(current: DataFrame, status: str = config.DEFAULT_STATUS) -> DataFrame:
@@ -58,6 +60,26 @@ def carrier_share_by_destination(current: DataFrame, airports: DataFrame) -> Dat
                          share.alias("share"))
 
 
+def booking_curve_by_destination(bookings: DataFrame, airports: DataFrame,
+                                 days_before: tuple[int, ...] = CURVE_DAYS) -> DataFrame:
+    """Confirmed legs on hand per destination country at set numbers of days before departure.
+
+    Only flights departed by the newest event count.  The status at each moment is
+    that of the identity's last row until then, all moments being found in one
+    aggregate over the rows.  Every country with such a flight has a row per moment.
+    """
+    departs, time = F.unix_micros(iso_instant("departure_datetime")), F.unix_micros(event_instant())
+    last = F.lit(bookings.agg(F.max(time)).first()[0]).cast("long")
+    newest = F.struct((-time).alias("t"), F.col("booking_status").isNull().alias("none"), F.col("booking_status").alias("s"))
+    rows = bookings.where(time.isNotNull() & (departs <= last))
+    at = rows.groupBy(*IDENTITY_COLUMNS).agg(
+        *[F.min(F.when(time <= departs - d * 86_400_000_000, newest))["s"].alias(f"d{d}") for d in days_before])
+    counts = destination_left_join(at, airports, columns=("country",)).groupBy("destination_country").agg(
+        *[F.count(F.when(F.col(f"d{d}") == config.DEFAULT_STATUS, 1)).alias(f"d{d}") for d in days_before])
+    moments = F.array(*[F.struct(F.lit(d).alias("days_before"), F.col(f"d{d}").alias("confirmed_legs")) for d in days_before])
+    return counts.select("destination_country", F.inline(moments))
+
+
 def lead_time_legs(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """Current confirmed identities with ``lead_days`` from their first event to departure, per country.
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -81,26 +80,18 @@ def ingest_bookings(booking_lines: DataFrame, bookings_path: str, quarantine_pat
                     run_time: dt.datetime) -> BookingLoad:
     """Replace the curated bookings and the quarantine from the feed; returns the load's counts.
 
-    The feed is parsed once: the classified lines are persisted and feed both
-    writes (the quarantine first, then the partitioned curated table).  The line
-    counts are observed during the quarantine write and the row count during the
-    curated write, so no extra pass over the input is made.
+    Each of the two writes scans the feed, so no parsed copy of it is kept anywhere.
+    Line counts are observed during the quarantine write, which comes first, and the
+    row count during the curated write.
     """
-    classified = classify_lines(booking_lines).select(
-        "line_id", "file_name", "line_no",
-        F.when(F.col("line_kind") == BAD, F.col("line")).alias("line"),
-        "line_kind", "event",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = Observation("feed_lines")
-        observed = classified.observe(
-            counts,
-            F.count(F.when(F.col("line_kind") == BLANK, 1)).alias("blank"),
-            F.count(F.when(F.col("line_kind") == GOOD, 1)).alias("good"),
-        )
-        quarantined = curated.write_quarantine(quarantine_rows(observed), quarantine_path)
-        rows = curated.write_partitioned(curate_bookings(flatten_good_lines(classified), run_time), bookings_path)
-        c = counts.get
-        return BookingLoad(rows, quarantined, int(c["blank"]), int(c["good"]))
-    finally:
-        classified.unpersist()
+    classified = classify_lines(booking_lines)
+    counts = Observation("feed_lines")
+    observed = classified.observe(
+        counts,
+        F.count(F.when(F.col("line_kind") == BLANK, 1)).alias("blank"),
+        F.count(F.when(F.col("line_kind") == GOOD, 1)).alias("good"),
+    )
+    bad = observed.where(F.col("line_kind") == BAD).select(F.col("line").alias("raw_record"))
+    quarantined = curated.write_quarantine(bad, quarantine_path)
+    rows = curated.write_partitioned(curate_bookings(flatten_good_lines(classified), run_time), bookings_path)
+    return BookingLoad(rows, quarantined, int(counts.get["blank"]), int(counts.get["good"]))

@@ -17,20 +17,23 @@ import datetime as dt
 import os
 import threading
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from aerolens import config
 from aerolens.operators.ranking import order_report
 from aerolens.operators.sketches import heavy_hitters, hybrid_distinct_count
-from aerolens.plans import audits, demand, ingest, models, network, partitions, pipeline, requests, sqlreport, state
+from aerolens.plans import (
+    audits, demand, feedschema, ingest, models, network, partitions, pipeline, privacy, publishing, records, recovery,
+    requests, sqlreport, state)
 from aerolens.plans import destinations as dest
 from aerolens.plans.destinations import ReportParams
 from aerolens.plans.state import booking_current_state
 from aerolens.sources import curated, raw
 from aerolens.sources.airports_csv import scan_airport_lines
 from aerolens.sources.bookings_json import classify_lines, scan_booking_lines
+from aerolens.sources.versions import current_version, publish
 from aerolens.workspace import new_run_dir
 
 # Receipt time separating the existing load from newly landed files.
@@ -39,6 +42,12 @@ DEFAULT_CUT_OFF = dt.datetime(2019, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 # Moment at which the as-of jobs reconstruct the past when not told otherwise.
 DEFAULT_AS_OF = dt.datetime(2019, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
+# End of the first of the rehearsed loads, and the moment of the last export of changes.
+DEFAULT_FIRST_LOAD = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+DEFAULT_LAST_EXPORT = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+
+BROKEN_OFF = "load broken off"
+
 
 @dataclasses.dataclass(frozen=True)
 class CuratedTables:
@@ -193,6 +202,54 @@ def run_rewrite_arrival_partitions(spark: SparkSession, input_dir: str,
                                         cut_off, config.DEFAULT_RUN_TIME)
 
 
+def run_publish_load_versions(spark: SparkSession, input_dir: str, cut_off: dt.datetime = DEFAULT_FIRST_LOAD) -> DataFrame:
+    """Rehearse loads that replace each other: what readers find after each of four runs.
+
+    The first load takes the lines received before ``cut_off``.  The second fails on
+    the first later line, with part of its tables written.  The third takes all
+    lines, and the last run restores the tables of the first.
+    """
+    root = new_run_dir(spark, "published")
+    airports, lines = raw.read_airport_lines(spark, input_dir), raw.read_booking_lines(spark, input_dir)
+    early = F.col("received_at") < F.lit(cut_off).cast("timestamp")
+    found: list[tuple[str, str, int]] = []
+
+    def read(run: str) -> None:
+        tables = current_version(spark, root)
+        for name in ("airports", "bookings", "quarantine"):
+            found.append((run, name, getattr(tables, name)(spark).count()))
+
+    first = publishing.publish_load(spark, airports, lines.where(early), root)
+    read("first_load")
+    failing = lines.withColumn("line", F.when(early, F.col("line")).otherwise(F.raise_error(F.lit(BROKEN_OFF)).cast("string")))
+    try:
+        publishing.publish_load(spark, airports, failing, root)
+    except PySparkException as error:
+        if BROKEN_OFF not in str(error):
+            raise
+    read("stopped_load")
+    publishing.publish_load(spark, airports, lines, root)
+    read("full_load")
+    publish(spark, first.tables)
+    read("restore")
+    return spark.createDataFrame(found, "run string, table_name string, row_count long")
+
+
+def run_recover_quarantined_events(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load the feed, then repair its quarantine; returns the rows gained."""
+    load = load_curated(spark, input_dir)
+    return recovery.recover_quarantined_events(spark, load.bookings_path, load.quarantine_path,
+                                               config.DEFAULT_RUN_TIME).drop("execution_datetime")
+
+
+def run_erase_passengers(spark: SparkSession, input_dir: str,
+                         passenger_ids: tuple[str, ...] = (config.PLACEHOLDER_PASSENGER,)) -> DataFrame:
+    """Load the feed, then erase passengers from it; returns the curated rows that stay."""
+    load = load_curated(spark, input_dir)
+    privacy.erase_passengers(spark, load.bookings_path, load.quarantine_path, list(passenger_ids))
+    return curated.read_curated_bookings(spark, load.bookings_path).drop("execution_datetime")
+
+
 # --------------------------------------------------------------------------- current state
 
 def run_booking_current_state(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -211,6 +268,31 @@ def run_status_transition_counts(spark: SparkSession, input_dir: str) -> DataFra
     return state.status_transition_counts(run_booking_status_history(spark, input_dir))
 
 
+def run_booking_changes_export(spark: SparkSession, input_dir: str, since: dt.datetime = DEFAULT_LAST_EXPORT,
+                               until: dt.datetime | None = None) -> DataFrame:
+    classified = classify_lines(raw.read_booking_lines(spark, input_dir))
+    return state.booking_changes(ingest.flatten_good_lines(classified, keep=("received_at",)), since, until)
+
+
+# --------------------------------------------------------------------------- travel records
+
+def run_superseded_bookings(spark: SparkSession, input_dir: str) -> DataFrame:
+    return records.superseded_bookings(classify_lines(raw.read_booking_lines(spark, input_dir)), _current(spark, input_dir))
+
+
+def _held_legs(spark: SparkSession, input_dir: str) -> DataFrame:
+    return records.held_legs(classify_lines(raw.read_booking_lines(spark, input_dir)), _current(spark, input_dir))
+
+
+def run_itinerary_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    # Both sides of the join read the legs: checkpointed once.
+    return records.itinerary_conflicts(_held_legs(spark, input_dir).checkpoint())
+
+
+def run_passenger_return_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return records.passenger_return_cohorts(_held_legs(spark, input_dir), curated_tables(spark, input_dir).bookings(spark))
+
+
 # --------------------------------------------------------------------------- destination reports
 
 def run_booking_legs_enriched(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -287,6 +369,11 @@ def run_cancellation_rate_by_destination(spark: SparkSession, input_dir: str) ->
                                                    curated_tables(spark, input_dir).airports(spark))
 
 
+def run_booking_curve_by_destination(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = curated_tables(spark, input_dir)
+    return demand.booking_curve_by_destination(t.bookings(spark), t.airports(spark))
+
+
 def run_carrier_share_by_destination(spark: SparkSession, input_dir: str) -> DataFrame:
     return demand.carrier_share_by_destination(_current(spark, input_dir),
                                                curated_tables(spark, input_dir).airports(spark))
@@ -380,6 +467,10 @@ def run_json_type_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.json_type_drift(raw.read_booking_lines(spark, input_dir))
 
 
+def run_infer_feed_schema(spark: SparkSession, input_dir: str) -> DataFrame:
+    return feedschema.infer_feed_schema(raw.read_booking_lines(spark, input_dir))
+
+
 # --------------------------------------------------------------------------- requests
 
 def run_validate_run_requests(spark: SparkSession, input_dir: str) -> DataFrame:

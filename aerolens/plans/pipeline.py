@@ -4,44 +4,39 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolens import config
 from aerolens.operators.ranking import order_report
-from aerolens.plans import ingest
 from aerolens.plans.destinations import ReportParams, top_destinations
+from aerolens.plans.publishing import PublishedLoad, write_load
 from aerolens.sources import curated
+from aerolens.sources.versions import publish
 
 
 @dataclasses.dataclass(frozen=True)
 class PipelineResult:
-    airports_path: str
-    bookings_path: str
-    quarantine_path: str
+    load: PublishedLoad
     report_path: str
-    airport_rows: int
-    booking_load: ingest.BookingLoad
 
     def report(self, spark: SparkSession) -> DataFrame:
         return order_report(curated.read_report(spark, self.report_path))
 
 
-def raw_to_report(spark: SparkSession, airport_lines: DataFrame, booking_lines: DataFrame, out_dir: str,
+def raw_to_report(spark: SparkSession, airport_lines: DataFrame, booking_lines: DataFrame, root: str,
                   params: ReportParams = ReportParams(),
                   run_time: dt.datetime = config.DEFAULT_RUN_TIME) -> PipelineResult:
-    """Ingest airports, ingest bookings, then write the destination report, all under ``out_dir``.
+    """Ingest airports and bookings, write the destination report, then publish all of it under ``root`` at once.
 
-    The date range is validated before anything is written.  The report reads
-    the freshly written curated tables, so it touches only the partitions of
-    its range.  Rerunning over the same input rewrites identical outputs.
+    The date range is validated before anything is written, and a run that fails
+    later leaves the published tables and report as they were.  The report reads the
+    freshly written tables, so it touches only the partitions of its range.
     """
     params = params.validated()
-    paths = {name: os.path.join(out_dir, name) for name in ("airports", "bookings", "quarantine", "report")}
-    n_air = ingest.ingest_airports(airport_lines, paths["airports"], run_time)
-    load = ingest.ingest_bookings(booking_lines, paths["bookings"], paths["quarantine"], run_time)
-    bookings = curated.read_curated_bookings(spark, paths["bookings"], params.start_date, params.end_date)
-    airports = curated.read_curated_airports(spark, paths["airports"])
-    curated.write_report_csv(top_destinations(bookings, airports, params), paths["report"])
-    return PipelineResult(paths["airports"], paths["bookings"], paths["quarantine"], paths["report"], n_air, load)
+    load = write_load(airport_lines, booking_lines, root, run_time)
+    bookings = load.tables.bookings(spark, params.start_date, params.end_date)
+    report_path = load.tables.path("report")
+    curated.write_report_csv(top_destinations(bookings, load.tables.airports(spark), params), report_path)
+    publish(spark, load.tables)
+    return PipelineResult(load, report_path)

@@ -66,7 +66,8 @@ def booking_state_as_of(bookings: DataFrame, as_of: dt.datetime) -> DataFrame:
     return booking_current_state(events_up_to(bookings, as_of))
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
+def match_null_safe(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
+    """Equality of ``cols`` with the ``prefix``-ed columns of ``right``, NULL equal to NULL."""
     cond = None
     for c in cols:
         x = left[c].eqNullSafe(right[prefix + c])
@@ -118,13 +119,13 @@ def booking_status_history(bookings: DataFrame) -> DataFrame:
         F.sum("__new").over(cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     ck = chunks.select(*[F.col(c).alias("__c_" + c) for c in IDENTITY_COLUMNS],
                        F.col("__day").alias("__c___day"), "__offset", "__cont")
-    joined = local.join(ck, _null_safe(local, ck, IDENTITY_COLUMNS + ["__day"], "__c_"), "inner")
+    joined = local.join(ck, match_null_safe(local, ck, IDENTITY_COLUMNS + ["__day"], "__c_"), "inner")
     numbered = joined.withColumn("period_no", F.col("__offset") + F.col("__run") - F.col("__cont"))
     periods = (numbered.groupBy(*IDENTITY_COLUMNS, "period_no", "booking_status")
                .agg(F.min("__t").alias("valid_from")))
     nxt = periods.select(*[F.col(c).alias("__n_" + c) for c in IDENTITY_COLUMNS],
                          (F.col("period_no") - 1).alias("__n_period_no"), F.col("valid_from").alias("valid_to"))
-    out = periods.join(nxt, _null_safe(periods, nxt, IDENTITY_COLUMNS + ["period_no"], "__n_"), "left")
+    out = periods.join(nxt, match_null_safe(periods, nxt, IDENTITY_COLUMNS + ["period_no"], "__n_"), "left")
     return out.select(
         *IDENTITY_COLUMNS,
         F.col("period_no").cast("int").alias("period_no"),
@@ -144,7 +145,7 @@ def status_transition_counts(history: DataFrame) -> DataFrame:
     prev = history.select(*[F.col(c).alias("__p_" + c) for c in IDENTITY_COLUMNS],
                           (F.col("period_no") + 1).alias("__p_period_no"),
                           F.col("booking_status").alias("from_status"))
-    pairs = history.join(prev, _null_safe(history, prev, IDENTITY_COLUMNS + ["period_no"], "__p_"), "inner")
+    pairs = history.join(prev, match_null_safe(history, prev, IDENTITY_COLUMNS + ["period_no"], "__p_"), "inner")
     return (pairs.groupBy("from_status", F.col("booking_status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transition_count")))
 
@@ -177,3 +178,25 @@ def current_and_earliest(bookings: DataFrame, earliest_payload: list[str]) -> Da
         "first_event",
         *[F.col(f"__first.{p}").alias(f"first_{p}") for p in earliest_payload],
     )
+
+
+def booking_changes(rows: DataFrame, since: dt.datetime, until: dt.datetime | None = None) -> DataFrame:
+    """Identities whose status or arrival differs between the states known at two moments.
+
+    ``rows`` are flat booking rows with their ``received_at``.  The state at a moment
+    comes from the rows received before it; without ``until`` all rows count.  Both
+    states are found in one aggregate.  ``change`` is ``new`` for identities that the
+    earlier state lacks, else ``changed``.
+    """
+    fields = [o.alias(f"o{i}") for i, o in enumerate(current_state_order())]
+    row = F.struct(*fields, F.col("booking_status").alias("status"), F.col("arrival_datetime").alias("arrival"))
+
+    def state_at(moment: dt.datetime | None) -> Column:
+        return F.min(row if moment is None else F.when(F.col("received_at") < F.lit(moment).cast("timestamp"), row))
+
+    both = rows.groupBy(*IDENTITY_COLUMNS).agg(state_at(since).alias("old"), state_at(until).alias("new"))
+    same = (F.col("old.status").eqNullSafe(F.col("new.status")) & F.col("old.arrival").eqNullSafe(F.col("new.arrival")))
+    return (both.where(F.col("new").isNotNull() & (F.col("old").isNull() | ~same))
+            .select(*IDENTITY_COLUMNS, F.when(F.col("old").isNull(), "new").otherwise("changed").alias("change"),
+                    F.col("old.status").alias("old_status"), F.col("new.status").alias("new_status"),
+                    F.col("old.arrival").alias("old_arrival"), F.col("new.arrival").alias("new_arrival")))

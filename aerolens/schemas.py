@@ -60,6 +60,8 @@ BOOKING_EVENT_SCHEMA = T.StructType([
             T.StructField("travelrecord", T.StructType([
                 T.StructField("passengersList", T.ArrayType(PASSENGER_TYPE, True), True),
                 T.StructField("productsList", T.ArrayType(PRODUCT_TYPE, True), True),
+                T.StructField("recordLocator", T.StringType(), True),
+                T.StructField("creationDate", T.StringType(), True),
             ]), True),
         ]), True),
     ]), True),
