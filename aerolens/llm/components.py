@@ -14,8 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns (node, component) for the nodes that have an edge to another one.
     Each round ties the larger neighbours of a node, then the smaller ones, to
     its smallest neighbour, until every component is a star around its smallest
-    node.  Minima are combined before each shuffle and joined back, so the
-    neighbours of a busy node never meet in one task.  Rounds are written to the
+    node.  Minima are combined before each shuffle and joined back; Spark's
+    adaptive execution splits the join where a busy node has very many neighbours.  Rounds are written to the
     session's checkpoint folder.
     """
     work_root(edges.sparkSession)

@@ -29,6 +29,8 @@ from aerolens.llm.text import buffer_of, mix, run_hashes, slices, split_words
 LEAF_SETS = 32
 BITMAP_BITS = 1 << 15
 BLOCK_SETS = 4096
+BLOCK_SHINGLES = 1 << 21
+HELD_TIES = 500_000
 CHUNK_BYTES = 12 << 20
 COMMON_BITS = 20
 # Kinds of rows (key, node, more): a document and its set, with the set's size; two sets that met, and a set under
@@ -174,18 +176,34 @@ def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 yield _rows(PART, key[lead], node[owner][lead], level[lead])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros((3, 0), np.int64)]
+        # Rows come sorted by key and node, so only the first node of the current key is remembered.
+        last, head, held, size = None, 0, [], 0
         for batch in batches:
             part = batch.column("more").to_numpy() % 4 == PART
             yield batch.filter(pa.array(~part))
-            held.append(np.stack([c.to_numpy() for c in batch.filter(pa.array(part)).columns]))
-        key, node, more = np.concatenate(held, axis=1)
-        _, ties = _stars(key, node, more // 4)
-        yield _rows(LINK, ties[:, 0], ties[:, 1], ties[:, 2])
+            key, node, more = (c.to_numpy() for c in batch.filter(pa.array(part)).columns)
+            if not len(key):
+                continue
+            new = np.ones(len(key), dtype=bool)
+            new[1:] = key[1:] != key[:-1]
+            new[0] = key[0] != last
+            heads = np.append(head, node[new])[np.cumsum(new)]
+            last, head = key[-1], heads[-1]
+            held.append(np.stack([heads, node, more // 4], axis=1)[heads != node])
+            size += len(held[-1])
+            if size > HELD_TIES:
+                yield distinct(held)
+                held, size = [], 0
+        if held:
+            yield distinct(held)
+
+    def distinct(held: list[np.ndarray]) -> pa.RecordBatch:
+        ties = np.unique(np.concatenate(held), axis=0)
+        return _rows(LINK, ties[:, 0], ties[:, 1], ties[:, 2])
 
     rows = "key long, node long, more long"
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(send, rows).repartition("key").mapInArrow(meet, rows)
+            .mapInArrow(send, rows).repartition("key").sortWithinPartitions("key", "node").mapInArrow(meet, rows)
             .select("key", "node", (F.col("more") % 4).alias("kind"), F.floor(F.col("more") / 4).alias("number")))
 
 
@@ -316,23 +334,28 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable by
     links.  A null text or one without words has 0 shingles and stays alone.
     Repeated rows each return a row; other columns are not read.  doc_id must be
-    an integer; a row without one gets the component of its text.
+    an integer; a row without one gets the component of its text.  ``percent`` must be
+    at least 70, as sets that meet differ in size by one class at most.
     """
+    if not 70 <= percent <= 100:
+        raise ValueError(f"percent must lie between 70 and 100, not {percent}")
     met = _meetings(docs, words, percent).checkpoint()
     nodes = met.where(F.col("kind") == NODE).select(F.col("key").alias("doc_id"), "node",
                                                     F.col("number").alias("n_shingles"))
     # A set is a member of a group in each size class that it met others in, so classes do not chain up.
     met_in = [F.struct(F.col(c).alias("node"), F.col("number").alias("level")).alias(a) for c, a in (("key", "a"), ("node", "b"))]
     groups = connected_components(met.where(F.col("kind") == LINK).select(*met_in)).select("node.node", "component")
-    # One document stands for each set.  Groups over BLOCK_SETS are cut into blocks, and each pair of blocks is a task.
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    # One document stands for each set.  Groups of many or long sets are cut into blocks, and each pair of blocks is a task.
+    first = nodes.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    groups = groups.join(first, "node")
+    blocks = groups.groupBy("component").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x != own))"))
     tasks = (groups.join(blocks, "component").withColumn("own", own).withColumn("other", other)
-             .select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
-    first = nodes.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+             .select("doc_id", "node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-             .join(first.join(groups.select("node").distinct(), "node"), "doc_id").join(tasks, "node").select("task", "node", "text"))
+             .join(tasks.where("doc_id is not null"), "doc_id").select("task", "node", "text"))
     linked = connected_components(_true_links(texts, words, percent))
     named = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -10,6 +10,7 @@ nodes of a tree and by all the trees that a task searches for a block.
 from __future__ import annotations
 
 import heapq
+import math
 import pickle
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ LEVELS = 256  # steps that a component of size 1 is cut into
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 512
 LEAF_VECTORS = 256
-LARGEST = 1 << 20  # components from here on would let scores overflow a long
+LARGEST = 1 << 20  # components from here on could let scores overflow a long
 
 
 class BallTree:
@@ -119,12 +120,15 @@ def top_products(vectors: DataFrame, queries: F.Column, k: int = 5) -> DataFrame
     ``vectors`` has vec_id and embedding.  A component x counts as the integer
     floor(256 x).  Returns query_id, rank (from 1), vec_id and score; ties go to
     the smaller vec_id.  Rows without an id take no part, nor do vectors that are
-    null or hold a null, a non-finite component or one of 2^20 or more.  Vectors
+    null or hold a null or a non-finite component.  A finite component of 2^20 or
+    more raises an error, since scores may not fit a long.  Vectors
     of different lengths are not compared.  An id that repeats counts once, with
     the smallest of its vectors.  Other columns are not read.
     """
-    whole = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < LARGEST, F.lit(False)))
-    v = F.transform("embedding", lambda x: F.floor(x.cast("double") * LEVELS).cast("int"))
+    whole = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False)))
+    too_large = F.raise_error(F.lit(f"a vector component is {LARGEST} or more")).cast("int")
+    v = F.transform("embedding", lambda x: F.when(
+        F.abs(x.cast("double")) < LARGEST, F.floor(x.cast("double") * LEVELS).cast("int")).otherwise(too_large))
     rows = (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & whole)
             .select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("v"))
             .groupBy("vec_id").agg(F.min("v").alias("v")).withColumn("dim", F.size("v")))

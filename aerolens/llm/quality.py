@@ -4,8 +4,8 @@ Every line is judged on its own: a line without letters, of symbols, of
 navigation or of known boilerplate fails, and so does a line that repeats an
 earlier one.  Failed lines go, and a document that loses too large a share of
 its words with them is rejected.  Rules use counts that do not depend on the
-language, so that clean prose of any kind stays.  In scripts written without
-spaces, such as Chinese or Thai, every letter counts as a word for this.
+language, so that clean prose of any kind stays.  For scripts written without
+spaces, such as Chinese or Thai, a second verdict counts every letter as a word.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from aerolens.llm.text import Words, buffer_of, mix, run_hashes, slices, split_w
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MAX_LOST_SHARE = 0.5
+PHRASE_SHARE = 0.2  # of a line's bytes; a long line may name a privacy policy
 REPEAT_WINDOW = 5
 REPEAT_LETTERS = 10  # likewise in scripts without spaces, whose words have about two letters
 
@@ -131,9 +132,9 @@ def _measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.nda
     n_units = np.diff(np.searchsorted(units.starts, bound))
     last = np.zeros(len(begin), dtype=bool)
     last[full] = _CLOSING[data[words.ends[np.searchsorted(words.starts, bound[1:])[full] - 1] - 1]]
-    phrase = np.zeros(len(begin), dtype=bool)
-    hits = [m.start() for m in BOILERPLATE.finditer(data.tobytes().lower())]
-    phrase[np.searchsorted(begin, hits, side="right") - 1] = True
+    hits = np.array([m.span() for m in BOILERPLATE.finditer(data.tobytes().lower())], np.int64).reshape(-1, 2)
+    phrases = np.bincount(np.searchsorted(begin, hits[:, 0], side="right") - 1, hits[:, 1] - hits[:, 0], len(begin))
+    phrase = (phrases > 0) & (phrases >= PHRASE_SHARE * size)
     navigation = (pipes >= 2) & ((pipes * 4 >= n_units) | ~last)
     failed = again | (letters * 2 < np.maximum(signs, size > 0)) | (symbols * 2 > n_units) | navigation | phrase
     for name, n in (("n_kept_words", n_words), ("n_kept_units", n_units)):
@@ -152,10 +153,11 @@ def judge_documents(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE) ->
     """Measure every text and say whether it stays.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, kept and n_kept_words, the words on the lines that pass.
+    base_failed, kept, n_kept_words, the words on the lines that pass, and readable.
     ``base_failed`` marks fewer than 10 words or over 20 % of words in repeated
-    five-word windows.  ``kept`` applies the same limits, but counts each letter of
-    a script without spaces as a word.  A null or empty text has zeros and is not kept.
+    five-word windows; ``kept`` is never true with it.  ``readable`` is the verdict for
+    corpora in scripts without spaces: it applies the same limits, but counts each
+    letter of such a script as a word.  A null or empty text has zeros and fails both.
     Repeated rows are judged alike, and other columns are not read.
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,9 +175,13 @@ def judge_documents(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE) ->
     def fails(n: str, repeated: str) -> F.Column:
         return (F.col(n) < MIN_WORDS) | (100 * F.col(repeated) > MAX_REPEAT_PERCENT * F.col(n))
 
-    whole = F.col("n_kept_units") >= (1 - max_lost_share) * F.col("n_units")
-    return measured.select("doc_id", *_FIELDS[:5], fails("n_words", "n_repeat_words").alias("base_failed"),
-                           (~fails("n_units", "n_repeat_units") & whole).alias("kept"), "n_kept_words")
+    def whole(kept: str, n: str) -> F.Column:
+        return F.col(kept) >= (1 - max_lost_share) * F.col(n)
+
+    failed = fails("n_words", "n_repeat_words")
+    return measured.select("doc_id", *_FIELDS[:5], failed.alias("base_failed"),
+                           (~failed & whole("n_kept_words", "n_words")).alias("kept"), "n_kept_words",
+                           (~fails("n_units", "n_repeat_units") & whole("n_kept_units", "n_units")).alias("readable"))
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,10 +102,11 @@ def drop_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFram
 def cut_repeated_words(docs: DataFrame, window: int) -> DataFrame:
     """Cut the words that ``drop_repeated_words`` removes out of the texts, each with the white space after it.
 
-    All else in the texts stays as it is, and so do the other columns, which may
-    not be named version, runs or repeats.  A null text becomes empty.
+    All else in the texts stays as it is, and so do the other columns, whatever their
+    names.  A null text becomes empty.
     """
-    columns = docs.columns
+    inner = {c: c if c in ("doc_id", "text") else f"__{i}" for i, c in enumerate(docs.columns)}
+    columns = list(inner.values())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,8 +123,8 @@ def cut_repeated_words(docs: DataFrame, window: int) -> DataFrame:
                 text = gather(data[stays], kept[:-1], kept[1:]).cast(pa.string())
                 yield part.set_column(part.schema.get_field_index("text"), "text", text).select(columns)
 
-    found = with_repeats(docs, word_windows(window))
-    return found.mapInArrow(cut, found.select(*columns).schema)
+    found = with_repeats(docs.select(*(F.col(c).alias(a) for c, a in inner.items())), word_windows(window))
+    return found.mapInArrow(cut, found.select(*columns).schema).toDF(*docs.columns)
 
 
 def run_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,14 +8,16 @@ is made per word.  A word is a maximal run of bytes other than space and
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -33,6 +35,22 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         end = min(max(end, begin + 1), batch.num_rows)
         yield batch.slice(begin, end - begin)
         begin = end
+    release_memory()
+
+
+@lru_cache(maxsize=1)
+def _trim():
+    """The C library's function that returns free memory to the system, where it has one."""
+    try:
+        return ctypes.CDLL(None).malloc_trim
+    except (AttributeError, OSError, TypeError):
+        return lambda pad: 0
+
+
+def release_memory() -> None:
+    """Return memory that is no longer used, which a worker kept for its next tasks would otherwise hold on to."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
 
 
 def pieces(text: bytes, outside: re.Pattern[bytes], limit: int = SLICE_BYTES) -> Iterator[bytes]:

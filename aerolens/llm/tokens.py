@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from aerolens.llm.text import buffer_of, slices, split_words
 
 CONTEXT_TOKENS = 2048
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_BYTES = 64 << 20
+PIECE_BYTES = 150  # what a remembered piece takes besides its text
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
@@ -73,6 +74,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}  # a piece's number
+        self.size = 0
         self.held, self.ends = array("i"), array("q", [0])  # all pieces' ids, and where each piece's end
 
     def _learn(self, ids: list[list[int]]) -> None:
@@ -93,9 +95,10 @@ class Encoder:
         words, _ = self._pieces(data, at, self.folds and not named, not named)
         distinct, at = words.distinct.to_pylist(), words.at
         new = [p for p in distinct if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
+        if self.size > REMEMBERED_BYTES:
             self._forget()
             new = distinct
+        self.size += sum(map(len, new)) + PIECE_BYTES * len(new)
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         self._learn(self.encode([p.decode() for p in new]))
         codes = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.codes]

@@ -7,6 +7,8 @@ import random
 from collections import defaultdict
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from aerolens.llm.jaccard import join_similar
@@ -59,6 +61,8 @@ def test_nearest_vectors(spark):
         want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert sorted(map(tuple, top_products(df, F.col("vec_id") % 50 == 0).collect())) == want
     assert top_products(df.limit(0), F.lit(True)).count() == 0
+    with pytest.raises((Py4JJavaError, PySparkException), match="vector component"):
+        top_products(spark.createDataFrame([(1, [2.0 ** 20])], "vec_id long, embedding array<double>"), F.lit(True)).collect()
 
 
 def test_languages_on_unseen_texts(spark, docs, no_docs):

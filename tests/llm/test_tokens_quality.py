@@ -93,5 +93,5 @@ def test_clean_prose_of_any_script_stays(spark):
     }
     junk = {"emoji": "❤️ " * 3 + "★ ☆ ♥ → ← ↑ ↓ ✓ ✗ ●", "laughter": "哈" * 300, "short": "你好"}
     docs = spark.createDataFrame(list((prose | junk).items()), "doc_id string, text string")
-    assert {r.doc_id for r in judge_documents(docs).where("kept").collect()} == set(prose)
+    assert {r.doc_id for r in judge_documents(docs).where("readable").collect()} == set(prose)
     assert all(clean_lines(t) == t for t in prose.values())
