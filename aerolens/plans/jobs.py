@@ -17,6 +17,7 @@ import datetime as dt
 import os
 import threading
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -224,7 +225,7 @@ def run_publish_load_versions(spark: SparkSession, input_dir: str, cut_off: dt.d
     failing = lines.withColumn("line", F.when(early, F.col("line")).otherwise(F.raise_error(F.lit(BROKEN_OFF)).cast("string")))
     try:
         publishing.publish_load(spark, airports, failing, root)
-    except PySparkException as error:
+    except (Py4JJavaError, PySparkException) as error:
         if BROKEN_OFF not in str(error):
             raise
     read("stopped_load")
