@@ -2,12 +2,39 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.workspace import work_root
 
 
+def tie_to_least(ties: np.ndarray) -> np.ndarray:
+    """Replace the edges of one batch by stars that connect the same nodes.
+
+    Each row is (a, b, level), an edge between the nodes a and b of one level.
+    Every node but the smallest of its component gets one row: (smallest, node, level).
+    Long chains of edges would cost ``connected_components`` a round for each doubling.
+    """
+    if not len(ties):
+        return ties
+    node, level = np.concatenate((ties[:, 0], ties[:, 1])), np.tile(ties[:, 2], 2)
+    order = np.lexsort((node, level))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (node[order][1:] != node[order][:-1]) | (level[order][1:] != level[order][:-1])
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    a, b = np.split(number, 2)
+    node, level = node[order][new], level[order][new]
+    root = np.arange(len(node))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    rest = np.flatnonzero(root != np.arange(len(root)))
+    return np.stack([node[root[rest]], node[rest], level[rest]], axis=1)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the edges (a, b) with the smallest node it can reach.
 

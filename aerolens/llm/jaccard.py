@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.llm.components import connected_components
+from aerolens.llm.components import connected_components, tie_to_least
 from aerolens.llm.text import buffer_of, mix, run_hashes, slices, split_words
 
 LEAF_SETS = 32
@@ -139,7 +139,7 @@ def set_parts(flat: np.ndarray, at: np.ndarray, percent: int,
 
 
 def _stars(key: np.ndarray, node: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tie the nodes of each key to the first of them: the places of those first rows, and the distinct ties."""
+    """Tie the nodes that share keys: the place of the first row of each key, and the ties."""
     order = np.lexsort((node, key))
     new = np.ones(len(order), dtype=bool)
     new[1:] = key[order][1:] != key[order][:-1]
@@ -147,7 +147,7 @@ def _stars(key: np.ndarray, node: np.ndarray, level: np.ndarray) -> tuple[np.nda
     head = node[lead][np.cumsum(new) - 1]
     tail = node[order]
     ties = np.stack([head.view(np.int64), tail.view(np.int64), level[order]], axis=1)[head != tail]
-    return lead, np.unique(ties, axis=0)
+    return lead, tie_to_least(ties)
 
 
 def _rows(kind: int, key: np.ndarray | pa.Array, node: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
@@ -192,13 +192,13 @@ def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
             held.append(np.stack([heads, node, more // 4], axis=1)[heads != node])
             size += len(held[-1])
             if size > HELD_TIES:
-                yield distinct(held)
+                yield tied(held)
                 held, size = [], 0
         if held:
-            yield distinct(held)
+            yield tied(held)
 
-    def distinct(held: list[np.ndarray]) -> pa.RecordBatch:
-        ties = np.unique(np.concatenate(held), axis=0)
+    def tied(held: list[np.ndarray]) -> pa.RecordBatch:
+        ties = tie_to_least(np.concatenate(held))
         return _rows(LINK, ties[:, 0], ties[:, 1], ties[:, 2])
 
     rows = "key long, node long, more long"
@@ -323,6 +323,7 @@ def _true_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
         found = [(a + i, a + j) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True) if b - a > 1
                  for i, j in SignatureTree(flat[at[a]:at[b]], at[a:b + 1] - at[a], percent).search()]
         pairs = node[np.array(found, np.int64).reshape(-1, 2)]
+        pairs = tie_to_least(np.column_stack((pairs, np.zeros(len(pairs), np.int64))))
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return texts.repartition("task").sortWithinPartitions("task").mapInArrow(search, "a long, b long")

@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from aerolens.llm.components import tie_to_least
 from aerolens.llm.jaccard import join_similar
 from aerolens.llm.language import identify_languages, train_language_model
 from aerolens.llm.mixing import estimated_tokens, leaf_budgets, mix_sources
@@ -48,6 +49,18 @@ def test_similar_documents(spark, no_docs, words, percent):
     assert join_similar(no_docs).count() == 0
 
 
+def test_batches_of_edges_become_stars():
+    random = np.random.default_rng(1)
+    for n in [0, *random.integers(1, 60, 50)]:
+        edges = np.column_stack((random.integers(-30, 30, (n, 2)), random.integers(0, 3, n)))
+        least = {(level, node): (level, node) for a, b, level in edges.tolist() for node in (a, b)}
+        for _ in least:
+            for a, b, level in edges.tolist():
+                least[level, a] = least[level, b] = min(least[level, a], least[level, b])
+        stars = {(level, node): (level, root) for root, node, level in tie_to_least(edges).tolist()}
+        assert stars == {node: root for node, root in least.items() if node != root}
+
+
 def test_nearest_vectors(spark):
     r = random.Random(7)
     rows = [(i, [r.choice([-1.0, 0.0, 0.5, r.uniform(-1, 1)]) for _ in range(8)], "extra") for i in range(700)]
