@@ -6,6 +6,7 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -50,9 +51,9 @@ def test_similar_documents(spark, no_docs, words, percent):
 
 
 def test_batches_of_edges_become_stars():
-    random = np.random.default_rng(1)
-    for n in [0, *random.integers(1, 60, 50)]:
-        edges = np.column_stack((random.integers(-30, 30, (n, 2)), random.integers(0, 3, n)))
+    numbers = np.random.default_rng(1)
+    for n in [0, *numbers.integers(1, 60, 50)]:
+        edges = np.column_stack((numbers.integers(-30, 30, (n, 2)), numbers.integers(0, 3, n)))
         least = {(level, node): (level, node) for a, b, level in edges.tolist() for node in (a, b)}
         for _ in least:
             for a, b, level in edges.tolist():
