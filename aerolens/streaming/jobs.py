@@ -14,29 +14,32 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from aerolens import config
 from aerolens.operators.joins import origin_country_semi_join
-from aerolens.operators.state import first_per_key
 from aerolens.plans import destinations as dest
 from aerolens.plans import ingest
-from aerolens.plans.state import current_state_order
-from aerolens.schemas import BOOKING_VALUE_COLUMNS, CURRENT_STATE_COLUMNS, IDENTITY_COLUMNS
+from aerolens.schemas import BOOKING_VALUE_COLUMNS
 from aerolens.sources import curated
 from aerolens.sources.bookings_json import GOOD, classify_lines
 from aerolens.streaming.feed import event_time, run_to_end, utc_hour
+from aerolens.streaming.state import merge_state, read_state
 
 
-def _try_read(read) -> DataFrame | None:
+def _read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist yet; every other error is raised."""
     try:
         df = read()
         df.schema  # resolves the path
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -131,11 +134,13 @@ def apply_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, booki
         new = ingest.curate_bookings(ingest.flatten_good_lines(classified), run_time).persist()
         cond, any_rows = _touched_dates_filter(new)
         if any_rows:
-            existing = _try_read(lambda: curated.read_curated_bookings(spark, bookings_path))
+            existing = _read_if_there(lambda: curated.read_curated_bookings(spark, bookings_path))
             if existing is not None:
                 existing = existing.where(cond).select(*BOOKING_VALUE_COLUMNS)
                 new = new.join(existing, _null_safe_match(new, existing, BOOKING_VALUE_COLUMNS), "left_anti")
-            new.write.mode("append").partitionBy("arrival_date").parquet(bookings_path)
+            # Dealt out by date, so that each date gets few files.
+            (new.repartitionByRange("arrival_date", F.xxhash64(*BOOKING_VALUE_COLUMNS))
+             .write.mode("append").partitionBy("arrival_date").parquet(bookings_path))
         new.unpersist()
     finally:
         classified.unpersist()
@@ -160,37 +165,6 @@ def read_incremental_quarantine(spark: SparkSession, quarantine_path: str) -> Da
 
 # --------------------------------------------------------------------------- current-state upsert
 
-STATE_BUCKETS = 64
-
-
-def merge_state(spark: SparkSession, state_path: str, batch_rows: DataFrame, buckets: int = STATE_BUCKETS) -> None:
-    """Merge curated rows into the current-state table at ``state_path``.
-
-    The table is partitioned by a hash bucket of the identity.  The batch is
-    reduced to its own current rows, merged with the existing rows of the
-    buckets it touches (the preferred row wins), and only those buckets are
-    rewritten (dynamic partition overwrite).  The merged rows are checkpointed
-    first, so the rewrite does not read the files it replaces.  Merging the
-    same rows twice changes nothing.
-    """
-    payload = [c for c in CURRENT_STATE_COLUMNS if c not in IDENTITY_COLUMNS]
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in IDENTITY_COLUMNS]), F.lit(buckets)).cast("int")
-    fresh = first_per_key(batch_rows, IDENTITY_COLUMNS, current_state_order(), payload).withColumn("bucket", bucket)
-    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    existing = _try_read(lambda: spark.read.schema(fresh.schema).parquet(state_path))
-    rows = fresh
-    if existing is not None:
-        rows = fresh.unionByName(existing.where(F.col("bucket").isin(*touched)))
-    merged = first_per_key(rows, IDENTITY_COLUMNS + ["bucket"], current_state_order(), payload).checkpoint()
-    (merged.select(*CURRENT_STATE_COLUMNS, "bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
-
-
-def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.parquet(state_path).select(*CURRENT_STATE_COLUMNS)
-
 
 def booking_state_upsert(spark: SparkSession, lines: DataFrame, state_path: str, checkpoint: str) -> None:
     """Keep the current-state table up to date as landing files arrive."""
@@ -226,10 +200,7 @@ def top_destinations_stream(spark: SparkSession, lines: DataFrame, airports: Dat
                           & (F.col("operating_airline") == F.lit(p.carrier)))
         rows = origin_country_semi_join(rows, airports, p.home_country)
         merge_state(spark, state_path, rows)
-        state = _try_read(lambda: read_state(spark, state_path))
-        if state is None:
-            state = spark.createDataFrame([], curated.CURATED_BOOKING_SCHEMA).select(*CURRENT_STATE_COLUMNS)
-        legs = dest.enrich_legs(state.where(F.col("booking_status") == F.lit(p.status)), airports)
+        legs = dest.enrich_legs(read_state(spark, state_path).where(F.col("booking_status") == F.lit(p.status)), airports)
         report = dest.top_destinations_from_counts(dest.destination_passenger_counts(legs))
         curated.write_report_csv(report, report_path)
 

@@ -5,11 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from aerolens import config
 from aerolens.plans import ingest
 from aerolens.plans.state import booking_current_state
 from aerolens.sources import curated, raw
 from aerolens.streaming import jobs as stream
+from aerolens.streaming.state import merge_state, read_state
 
 
 def rows(df):
@@ -36,5 +41,23 @@ def test_state_merge_replay(spark, data_root, tmp_path):
     state = str(tmp_path / "s")
     halves = rows_df.randomSplit([0.5, 0.5], seed=3)
     for part in (halves[1], halves[0], halves[1]):
-        stream.merge_state(spark, state, part)
-    assert rows(stream.read_state(spark, state)) == rows(booking_current_state(rows_df))
+        merge_state(spark, state, part)
+    assert rows(read_state(spark, state)) == rows(booking_current_state(rows_df))
+
+
+def test_a_merge_that_stops_leaves_the_state_as_it_was(spark, data_root, tmp_path):
+    lines = raw.read_booking_lines(spark, os.path.join(data_root, "sf0.001"))
+    rows_df = ingest.bookings_from_lines(lines, config.DEFAULT_RUN_TIME)
+    state = str(tmp_path / "s")
+    assert read_state(spark, state).isEmpty()
+    # Made up for the test: departures without a month are kept as well.
+    odd = rows_df.limit(2).withColumn("departure_datetime", F.lit(None).cast("string"))
+    merge_state(spark, state, odd)
+    merge_state(spark, state, rows_df.where("event_timestamp is not null").limit(500))
+    before = rows(read_state(spark, state))
+    failing = F.when(F.col("booking_status").isNotNull(), F.raise_error(F.lit("stopped"))).cast("string")
+    with pytest.raises(PySparkException):
+        merge_state(spark, state, rows_df.withColumn("booking_status", failing))
+    assert rows(read_state(spark, state)) == before
+    merge_state(spark, state, rows_df)
+    assert rows(read_state(spark, state)) == rows(booking_current_state(rows_df.unionByName(odd)))
