@@ -1,4 +1,4 @@
-"""Connected components of large graphs by alternating stars."""
+"""Connected components of large graphs by merging neighbours."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.workspace import work_root
+from aerolens.workspace import new_run_dir
 
 
 def tie_to_least(ties: np.ndarray) -> np.ndarray:
@@ -14,7 +14,7 @@ def tie_to_least(ties: np.ndarray) -> np.ndarray:
 
     Each row is (a, b, level), an edge between the nodes a and b of one level.
     Every node but the smallest of its component gets one row: (smallest, node, level).
-    Long chains of edges would cost ``connected_components`` a round for each doubling.
+    Fewer edges are then left for ``connected_components`` to shuffle.
     """
     if not len(ties):
         return ties
@@ -36,33 +36,41 @@ def tie_to_least(ties: np.ndarray) -> np.ndarray:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every node of the edges (a, b) with the smallest node it can reach.
+    """Label every node of the edges (a, b, level) with the smallest node of its level that it can reach.
 
-    Returns (node, component) for the nodes that have an edge to another one.
-    Each round ties the larger neighbours of a node, then the smaller ones, to
-    its smallest neighbour, until every component is a star around its smallest
-    node.  Minima are combined before each shuffle and joined back; Spark's
-    adaptive execution splits the join where a busy node has very many neighbours.  Rounds are written to the
-    session's checkpoint folder.
+    Returns (node, level, component) for the nodes that have an edge to another one.
+    Each round merges every node into its smallest neighbour and keeps only the
+    edges between what is left, so the graph shrinks several fold; the labels are
+    then read back from the last round to the first.  Nodes should be hashes: a
+    chain of ascending nodes would take a round for each.  Minima are combined
+    before the shuffle, and rounds are tables in the session's shared folder, whose known
+    sizes let Spark broadcast small ones and split the joins of busy nodes.
     """
-    work_root(edges.sparkSession)
+    spark = edges.sparkSession
+    root = new_run_dir(spark, "components")
+    rounds: list[DataFrame] = []
 
-    def canonical(df: DataFrame) -> DataFrame:
-        return df.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    def table(rows: DataFrame, name: str) -> DataFrame:
+        path = f"{root}/{name}-{len(rounds)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
-    def mark(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    stars = canonical(edges).checkpoint()
-    before = None
-    while (now := mark(stars)) != before:
-        before = now
-        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        # Larger neighbours b of a move to a's smallest one.
-        large = canonical(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
-        low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        stars = canonical(small.unionByName(low.select("a", F.col("m").alias("b")))).checkpoint()
-    roots = stars.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
-    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+    left = table(edges.select("a", "b", "level").where("a != b"), "edges")
+    while not left.isEmpty():
+        ends = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b"), "level"))
+        into = table(ends.groupBy(F.col("a").alias("node"), "level").agg(F.min("b").alias("least"))
+                     .select("node", "level", F.least("node", "least").alias("component")), "merged")
+        rounds.append(into)
+        for end in ("a", "b"):
+            left = (left.withColumnRenamed(end, "node").join(into, ["node", "level"])
+                    .drop("node").withColumnRenamed("component", end))
+        left = table(left.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "level")
+                     .distinct(), "edges")
+    if not rounds:
+        return left.select(F.col("a").alias("node"), "level", F.col("b").alias("component"))
+    found = rounds.pop()
+    while rounds:
+        further = found.select(F.col("node").alias("component"), "level", F.col("component").alias("last"))
+        found = (rounds.pop().join(further, ["component", "level"], "left")
+                 .select("node", "level", F.coalesce("last", "component").alias("component")))
+    return found

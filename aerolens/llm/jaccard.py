@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from aerolens.llm.components import connected_components, tie_to_least
 from aerolens.llm.text import buffer_of, mix, run_hashes, slices, split_words
+from aerolens.workspace import new_run_dir
 
 LEAF_SETS = 32
 BITMAP_BITS = 1 << 15
@@ -324,9 +325,9 @@ def _true_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
                  for i, j in SignatureTree(flat[at[a]:at[b]], at[a:b + 1] - at[a], percent).search()]
         pairs = node[np.array(found, np.int64).reshape(-1, 2)]
         pairs = tie_to_least(np.column_stack((pairs, np.zeros(len(pairs), np.int64))))
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, k]) for k in range(3)], names=["a", "b", "level"])
 
-    return texts.repartition("task").sortWithinPartitions("task").mapInArrow(search, "a long, b long")
+    return texts.repartition("task").sortWithinPartitions("task").mapInArrow(search, "a long, b long, level long")
 
 
 def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -340,27 +341,39 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     """
     if not 70 <= percent <= 100:
         raise ValueError(f"percent must lie between 70 and 100, not {percent}")
-    met = _meetings(docs, words, percent).checkpoint()
+    spark = docs.sparkSession
+    root = new_run_dir(spark, "similar")
+
+    def table(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{root}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+
+    met = table(_meetings(docs, words, percent), "met")
     nodes = met.where(F.col("kind") == NODE).select(F.col("key").alias("doc_id"), "node",
                                                     F.col("number").alias("n_shingles"))
+    # One document stands for each set.
+    sets = table(nodes.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")), "sets")
     # A set is a member of a group in each size class that it met others in, so classes do not chain up.
-    met_in = [F.struct(F.col(c).alias("node"), F.col("number").alias("level")).alias(a) for c, a in (("key", "a"), ("node", "b"))]
-    groups = connected_components(met.where(F.col("kind") == LINK).select(*met_in)).select("node.node", "component")
-    # One document stands for each set.  Groups of many or long sets are cut into blocks, and each pair of blocks is a task.
-    first = nodes.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
-    groups = groups.join(first, "node")
-    blocks = groups.groupBy("component").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    groups = connected_components(met.where(F.col("kind") == LINK)
+                                  .select(F.col("key").alias("a"), F.col("node").alias("b"), F.col("number").alias("level")))
+    groups = table(groups.join(sets, "node"), "groups")
+    # Groups of many or long sets are cut into blocks, and each pair of blocks is a task.
+    blocks = groups.groupBy("component", "level").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")).where("blocks > 1")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x != own))"))
-    tasks = (groups.join(blocks, "component").withColumn("own", own).withColumn("other", other)
-             .select("doc_id", "node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
+    tasks = (groups.join(table(blocks, "blocks"), ["component", "level"], "left").fillna(1, "blocks")
+             .withColumn("own", own).withColumn("other", other)
+             .select("doc_id", "node", F.xxhash64("component", "level", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
              .join(tasks.where("doc_id is not null"), "doc_id").select("task", "node", "text"))
-    linked = connected_components(_true_links(texts, words, percent))
-    named = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (named.join(least, "component", "left")
+    linked = table(connected_components(_true_links(texts, words, percent)).join(sets, "node")
+                   .select("node", "component", "doc_id"), "linked")
+    least = table(linked.groupBy("component").agg(F.min("doc_id").alias("component_id")), "least")
+    named = table(sets.select("node", "doc_id").join(linked.join(least, "component").select("node", "component_id"), "node", "left")
+                  .select("node", F.coalesce("component_id", "doc_id").alias("component_id")), "named")
+    return (nodes.join(named, "node", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
 

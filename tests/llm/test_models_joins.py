@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from aerolens.llm.components import tie_to_least
+from aerolens.llm.components import connected_components, tie_to_least
 from aerolens.llm.jaccard import join_similar
 from aerolens.llm.language import identify_languages, train_language_model
 from aerolens.llm.mixing import estimated_tokens, leaf_budgets, mix_sources
@@ -62,6 +62,20 @@ def test_batches_of_edges_become_stars():
         assert stars == {node: root for node, root in least.items() if node != root}
 
 
+def test_components_of_each_level(spark):
+    numbers = np.random.default_rng(2)
+    chain = numbers.permutation(200) + 1000
+    edges = [*zip(chain[:-1], chain[1:], strict=True)] + [(2000, k) for k in range(2001, 2100)] + [(7, 7)]
+    edges = [(int(a), int(b), 0) for a, b in edges] + numbers.integers(0, 60, (50, 3)).clip(max=[60, 60, 1]).tolist()
+    least = {(node, level): node for a, b, level in edges if a != b for node in (a, b)}
+    for _ in least:
+        for a, b, level in edges:
+            if a != b:
+                least[a, level] = least[b, level] = min(least[a, level], least[b, level])
+    got = connected_components(spark.createDataFrame(edges, "a long, b long, level long")).collect()
+    assert len(got) == len(least) and {(r.node, r.level): r.component for r in got} == least
+
+
 def test_nearest_vectors(spark):
     r = random.Random(7)
     rows = [(i, [r.choice([-1.0, 0.0, 0.5, r.uniform(-1, 1)]) for _ in range(8)], "extra") for i in range(700)]
