@@ -79,6 +79,9 @@ REQUEST_COLUMNS = ["request_id", "is_valid", "start_date", "end_date", "operatin
                    "top_n", "error"]
 
 
+STATE_COLUMNS = ["event_timestamp", "booking_status", "arrival_datetime", "arrival_date"]
+
+
 def _get(v: Column, key: str) -> Column:
     return F.variant_get(v, f"$.{key}", "variant")
 
@@ -146,11 +149,12 @@ def top_destinations_for_requests(bookings: DataFrame, airports: DataFrame, chec
 
     Requests are first reduced to their distinct parameter sets (range,
     carrier, home country), so requests asking the same question share one
-    computation.  Each booking row is paired with the parameter sets whose
-    carrier it flies and whose range holds its arrival date (a broadcast hash
-    join on the carrier with a range condition; the request table is small and
-    size-checked), the report is computed per parameter set up to the largest
-    top_n asked for it, and each request keeps its own top_n ranks.
+    computation.  The ranges of a carrier cut the calendar into periods that
+    each range holds whole or not at all.  Booking rows are reduced to the newest
+    one per period before they are paired with parameter sets, so many overlapping
+    requests copy no event history.  The report is then computed per parameter set up to the largest
+    top_n asked for it, and each request keeps its own top_n ranks.  The request
+    tables are small and size-checked before they are broadcast.
     """
     valid = (checked.where(F.col("is_valid"))
              .select("request_id", F.col("start_date").alias("__start"), F.col("end_date").alias("__end"),
@@ -159,17 +163,22 @@ def top_destinations_for_requests(bookings: DataFrame, airports: DataFrame, chec
     param_cols = ["__start", "__end", "__carrier", "__home"]
     params = (valid.groupBy(*param_cols).agg(F.max("__top").alias("__max_top"))
               .withColumn("__pid", F.xxhash64(*param_cols)))
-    paired = bookings.join(
-        sized_broadcast(params),
-        (F.col("operating_airline") == F.col("__carrier"))
-        & F.col("arrival_date").between(F.col("__start"), F.col("__end")),
-        "inner")
     homes = (airports.where(F.col("IATA").isNotNull() & F.col("country").isNotNull())
              .select(F.col("IATA").alias("__h_iata"), F.col("country").alias("__h_country")).distinct())
+    origins = params.join(sized_broadcast(homes), F.col("__home") == F.col("__h_country")).select("__carrier", "__h_iata").distinct()
+    asked_for = bookings.join(sized_broadcast(origins), (F.col("operating_airline") == F.col("__carrier"))
+                              & (F.col("origin_airport") == F.col("__h_iata")), "left_semi")
+    periods = request_periods(params)
+    dated = asked_for.join(sized_broadcast(periods.select("__carrier", "__from", "__to").distinct()),
+                           (F.col("operating_airline") == F.col("__carrier"))
+                           & F.col("arrival_date").between(F.col("__from"), F.col("__to")))
+    newest = first_per_key(dated, ["__from", *IDENTITY_COLUMNS], current_state_order(), STATE_COLUMNS)
+    paired = newest.join(sized_broadcast(periods.select(F.col("__from").alias("__p_from"), "__carrier", "__home", "__pid", "__max_top")),
+                         (F.col("operating_airline") == F.col("__carrier")) & (F.col("__from") == F.col("__p_from")))
     home_legs = paired.join(sized_broadcast(homes),
                             (F.col("origin_airport") == F.col("__h_iata")) & (F.col("__home") == F.col("__h_country")),
                             "left_semi")
-    current = booking_current_state_keyed(home_legs)
+    current = first_per_key(home_legs, ["__pid", "__max_top", *IDENTITY_COLUMNS], current_state_order(), STATE_COLUMNS)
     legs = current.where(F.col("booking_status") == F.lit(status))
     enriched = destination_left_join(legs, airports)
     enriched = (enriched
@@ -187,7 +196,11 @@ def top_destinations_for_requests(bookings: DataFrame, airports: DataFrame, chec
                            F.col("dest_rank").cast("int").alias("dest_rank"))
 
 
-def booking_current_state_keyed(rows: DataFrame) -> DataFrame:
-    """Current state per (parameter set, identity), keeping the set's id and largest top_n."""
-    payload = ["event_timestamp", "booking_status", "arrival_datetime", "arrival_date"]
-    return first_per_key(rows, ["__pid", "__max_top", *IDENTITY_COLUMNS], current_state_order(), payload)
+def request_periods(params: DataFrame) -> DataFrame:
+    """The periods (__from, __to) that make up the range of each parameter set.
+
+    The periods of one carrier do not overlap; a range is the union of its own.
+    """
+    cuts = params.select("__carrier", F.explode(F.array("__start", F.date_add("__end", 1))).alias("__from")).distinct()
+    periods = cuts.withColumn("__to", F.date_sub(F.lead("__from").over(Window.partitionBy("__carrier").orderBy("__from")), 1))
+    return params.join(periods, "__carrier").where((F.col("__from") >= F.col("__start")) & (F.col("__to") <= F.col("__end")))
