@@ -134,9 +134,10 @@ def top_products(vectors: DataFrame, queries: F.Column, k: int = 5) -> DataFrame
             .groupBy("vec_id").agg(F.min("v").alias("v")).withColumn("dim", F.size("v")))
     trees, shards = _packed(rows, SHARD_VECTORS, "shard", as_tree=True)
     blocks, _ = _packed(rows.where(queries), BLOCK_QUERIES, "block", as_tree=False)
-    # Every block of queries is sent to every shard; both are single rows of bounded size.
+    # Every block of queries is sent to every shard; both are single rows of bounded size.  All of them together are
+    # not, and their size is underestimated until they exist, so neither side may be broadcast.
     pairs = (blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-             .join(trees, ["dim", "shard"]).select("dim", "block", "block_packed", "shard_packed"))
+             .join(trees.hint("merge"), ["dim", "shard"]).select("dim", "block", "block_packed", "shard_packed"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached: dict[tuple[int, int], np.ndarray] = {}

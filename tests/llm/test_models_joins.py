@@ -126,3 +126,12 @@ def test_mixing_fills_budgets_with_whole_epochs_and_a_prefix(spark, no_docs):
         epochs[r.doc_id].add(r.mix_epoch)
     assert all(e == set(range(len(e))) for e in epochs.values())
     assert mix_sources(no_docs).count() == 0
+
+
+def test_query_blocks_are_not_broadcast(spark, capsys):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(100)], "vec_id long, embedding array<double>")
+    found = top_products(vectors, F.col("vec_id") % 50 == 0, k=2)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    assert [tuple(r)[:3] for r in found.where("query_id = 50").orderBy("rank").collect()] == [(50, 1, 99), (50, 2, 98)]
