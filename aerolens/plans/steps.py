@@ -20,7 +20,7 @@ from aerolens.operators.clean import audit_stamp, drop_exact_duplicates, null_pl
 from aerolens.operators.joins import destination_left_join, origin_country_semi_join
 from aerolens.operators.ranking import order_report
 from aerolens.plans import ingest
-from aerolens.plans.jobs import curated_tables, run_top_destinations
+from aerolens.plans.jobs import curated_airports, curated_tables, run_top_destinations
 from aerolens.plans.state import booking_current_state
 from aerolens.schemas import AIRPORT_COLUMNS, AIRPORT_STRING_COLUMNS, BOOKING_VALUE_COLUMNS
 from aerolens.sources import curated, raw
@@ -41,7 +41,7 @@ def run_parquet_scan(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_parquet_snapshot_sink(spark: SparkSession, input_dir: str) -> DataFrame:
     """Curated airports written as a one-file snapshot to a fresh folder and read back."""
     path = os.path.join(new_run_dir(spark, "snapshot"), "airports")
-    curated.write_snapshot(curated_tables(spark, input_dir).airports(spark), path)
+    curated.write_snapshot(curated_airports(spark, input_dir), path)
     return curated.read_curated_airports(spark, path)
 
 

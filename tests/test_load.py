@@ -1,11 +1,13 @@
-"""The load moves whole events and writes the rows of a plain flattening."""
+"""The load moves whole events, and each curated table is loaded only for the jobs that read it."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
-from aerolens.plans import ingest
+from aerolens import config
+from aerolens.plans import ingest, jobs
 from aerolens.sources import curated
 from aerolens.sources.bookings_json import classify_lines
 
@@ -50,3 +52,13 @@ def test_passengers_are_listed_until_the_last_shuffle(spark, capsys):
     above, _, below = capsys.readouterr().out.partition("Exchange rangepartitioning(arrival_date")
     assert "explode(passengers" in above and "Exchange" not in above
     assert "explode(passengers" not in below and below.count("Exchange") == 1
+
+
+def test_airport_jobs_need_no_bookings(spark, scratch):
+    # A made-up airport; the folder has no booking lines.
+    line = '1,"Nowhere","Town","Land","XXA","XXXA",1.0,2.0,3,0,"E","Nowhere/Town","airport","made up"'
+    spark.createDataFrame([(1, line)], "line_no long, line string").write.parquet(os.path.join(scratch, "airport_lines.parquet"))
+    assert [tuple(r) for r in jobs.run_airport_zone_audit(spark, scratch).collect()] == [
+        (1, "XXA", "Land", "Nowhere/Town", "invalid")]
+    assert {r["row_count"] for r in jobs.run_airport_column_profile(spark, scratch).collect()} == {1}
+    assert jobs.run_ingest_airports(spark, scratch).first()["execution_datetime"].timestamp() == config.DEFAULT_RUN_TIME.timestamp()
