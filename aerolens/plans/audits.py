@@ -385,13 +385,15 @@ def json_type_drift(booking_lines: DataFrame) -> DataFrame:
     JSON kind; lines that are not one JSON object are skipped.  All (path, kind)
     pairs of a line -- its own fields and those of every list element -- are
     built in one projection with higher-order functions and exploded once.
-    Top-level and list paths count lines, element paths count list elements.
+    Every value is looked up once and then passed to a function as an element, as
+    an expression is worked out again wherever it is used.  Top-level and list
+    paths count lines, element paths count list elements.
     """
     empty = F.expr("cast(array() as array<struct<path:string,kind:string>>)")
 
     def kinds(parent: Column, keys: list[str], prefix: str) -> Column:
-        pairs = F.array(*[F.struct(F.lit(prefix + k).alias("path"), json_kind(_field(parent, k)).alias("kind"))
-                          for k in keys])
+        values = F.array(*[F.struct(F.lit(prefix + k).alias("path"), _field(parent, k).alias("value")) for k in keys])
+        pairs = F.transform(values, lambda x: F.struct(x["path"].alias("path"), json_kind(x["value"]).alias("kind")))
         return F.when(is_object(parent), pairs).otherwise(empty)
 
     def elements(tr: Column, list_key: str) -> Column:
@@ -402,7 +404,7 @@ def json_type_drift(booking_lines: DataFrame) -> DataFrame:
     # One-element generator: the parse is not copied into the pushed-down filter.
     objs = (booking_lines.select(F.explode(F.array(F.try_parse_json(F.col("line")))).alias("v"))
             .where(is_object(F.col("v")))
-            .select("v", F.variant_get(F.col("v"), _TRAVELRECORD, "variant").alias("tr")))
+            .select("v", F.explode(F.array(F.variant_get(F.col("v"), _TRAVELRECORD, "variant"))).alias("tr")))
     v, tr = F.col("v"), F.col("tr")
     passenger_kinds = F.flatten(F.transform(
         elements(tr, "passengersList"), lambda e: kinds(e, ["uci", "age", "passengerType"], "passengersList[].")))
@@ -410,9 +412,9 @@ def json_type_drift(booking_lines: DataFrame) -> DataFrame:
         elements(tr, "productsList"),
         lambda e: F.concat(
             kinds(e, ["bookingStatus", "flight"], "productsList[]."),
-            kinds(_field(e, "flight"),
-                  ["operatingAirline", "originAirport", "destinationAirport", "departureDate", "arrivalDate"],
-                  "productsList[].flight."))))
+            F.flatten(F.transform(F.array(_field(e, "flight")), lambda flight: kinds(
+                flight, ["operatingAirline", "originAirport", "destinationAirport", "departureDate", "arrivalDate"],
+                "productsList[].flight."))))))
     all_kinds = F.concat(kinds(v, ["timestamp"], ""), kinds(tr, ["passengersList", "productsList"], ""),
                          passenger_kinds, product_kinds)
     return (objs.select(F.explode(all_kinds).alias("k"))

@@ -6,7 +6,7 @@ import os
 
 from aerolens import config
 from aerolens.plans import destinations as dest
-from aerolens.plans import ingest
+from aerolens.plans import ingest, jobs
 from aerolens.sources import curated, raw
 
 
@@ -37,3 +37,10 @@ def test_load_plan_has_no_python(spark, data_root):
     text = plan_text(ingest.bookings_from_lines(lines, config.DEFAULT_RUN_TIME))
     assert "Python" not in text
     assert "JsonToStructs" in text or "from_json" in text
+
+
+def test_json_kinds_look_each_value_up_once(spark, data_root):
+    text = plan_text(jobs.run_json_type_drift(spark, os.path.join(data_root, "sf0.001")))
+    physical = text.split("== Physical Plan ==")[-1]
+    assert physical.count("$.event.DataElement.travelrecord") == 1
+    assert physical.count("$.uci") == physical.count("$.arrivalDate") == 1
