@@ -11,41 +11,39 @@ from aerolens.operators.clean import audit_stamp, drop_exact_duplicates
 from aerolens.plans import ingest
 from aerolens.schemas import BOOKING_VALUE_COLUMNS
 from aerolens.sources import curated
-from aerolens.sources.bookings_json import BAD, classify_lines
+from aerolens.sources.bookings_json import BAD
 
 
 def rewrite_arrival_partitions(spark: SparkSession, new_lines: DataFrame, bookings_path: str,
                                quarantine_path: str, run_time: dt.datetime) -> int:
     """Merge ``new_lines`` into the curated bookings at ``bookings_path``; returns the rows rewritten.
 
-    New lines are classified, flattened and deduplicated as in the batch ingest.
-    For every arrival date they touch (NULL included), the partition is
-    replaced by the deduplicated union of its existing rows and the new ones,
-    stamped with ``run_time``; all other partitions are left as they are.  Bad
+    New lines are parsed once, into a table in the session's work folder, then flattened
+    and deduplicated as in the batch ingest.  For every arrival date they touch (NULL
+    included), the partition is replaced by the deduplicated union of its existing rows and
+    the new ones, stamped with ``run_time``; all other partitions are left as they are.  Bad
     new lines are appended to the quarantine.  The merged rows are
     checkpointed before the overwrite, so it never reads the files it replaces.
     """
-    classified = classify_lines(new_lines).persist()
-    try:
-        bad = classified.where(F.col("line_kind") == BAD).select(F.col("line").alias("raw_record"))
-        bad.write.mode("append").parquet(quarantine_path)
-        new = ingest.curate_bookings(ingest.flatten_good_lines(classified), run_time).select(
-            *BOOKING_VALUE_COLUMNS, "arrival_date")
-        dates = [r[0] for r in new.select("arrival_date").distinct().collect()]
-        if not dates:
-            return 0
-        known = [d for d in dates if d is not None]
-        touched = F.col("arrival_date").isin(*known) if known else F.lit(False)
-        if any(d is None for d in dates):
-            touched = touched | F.col("arrival_date").isNull()
-        existing = curated.read_curated_bookings(spark, bookings_path).where(touched).select(
-            *BOOKING_VALUE_COLUMNS, "arrival_date")
-        merged = audit_stamp(drop_exact_duplicates(existing.unionByName(new)), run_time).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("arrival_date").parquet(bookings_path))
-        return merged.count()
-    finally:
-        classified.unpersist()
+    parsed = ingest.store_parsed(ingest.parse_feed(new_lines))
+    parsed.where(F.col("line_kind") == BAD).select("raw_record").write.mode("append").parquet(quarantine_path)
+    dates = [r[0] for r in ingest.arrival_dates(parsed).collect()]
+    if not dates:
+        return 0
+    known = [d for d in dates if d is not None]
+    touched = F.col("arrival_date").isin(*known) if known else F.lit(False)
+    if any(d is None for d in dates):
+        touched = touched | F.col("arrival_date").isNull()
+    existing = curated.read_curated_bookings(spark, bookings_path).where(touched).select(
+        *BOOKING_VALUE_COLUMNS, "arrival_date")
+    new = ingest.rows_of_flights(ingest.flights_of(parsed)).select(*BOOKING_VALUE_COLUMNS, "arrival_date")
+    # One shuffle both brings equal rows together and deals out ranges of dates, so that each date gets few files.
+    dealt = (existing.unionByName(new).withColumn("__spread", F.xxhash64(*BOOKING_VALUE_COLUMNS))
+             .repartitionByRange(F.col("arrival_date").asc_nulls_first(), F.col("__spread")))
+    merged = audit_stamp(drop_exact_duplicates(dealt).drop("__spread"), run_time).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("arrival_date").parquet(bookings_path))
+    return merged.count()
 
 
 def load_then_rewrite(spark: SparkSession, booking_lines: DataFrame, bookings_path: str, quarantine_path: str,

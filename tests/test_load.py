@@ -7,7 +7,7 @@ import json
 import os
 
 from aerolens import config
-from aerolens.plans import ingest, jobs
+from aerolens.plans import ingest, jobs, partitions
 from aerolens.sources import curated
 from aerolens.sources.bookings_json import classify_lines
 
@@ -62,3 +62,24 @@ def test_airport_jobs_need_no_bookings(spark, scratch):
         (1, "XXA", "Land", "Nowhere/Town", "invalid")]
     assert {r["row_count"] for r in jobs.run_airport_column_profile(spark, scratch).collect()} == {1}
     assert jobs.run_ingest_airports(spark, scratch).first()["execution_datetime"].timestamp() == config.DEFAULT_RUN_TIME.timestamp()
+
+
+def test_large_snapshots_are_written_by_many_tasks(spark, scratch):
+    assert curated.write_snapshot(spark.range(0, 1000, 1, 4), scratch + "/table") == 1000
+    assert len(spark.read.parquet(scratch + "/table").inputFiles()) == 4
+
+
+def test_rewrite_reads_new_lines_from_a_table_and_not_from_the_cache(spark, scratch, monkeypatch):
+    lines = made_up_feed(spark)
+    expected = rows(ingest.bookings_from_lines(lines, RUN_TIME))
+    ingest.ingest_bookings(lines.where("line_id < 4"), scratch + "/bookings", scratch + "/quarantine", RUN_TIME)
+
+    def refuse(*_):
+        raise AssertionError("whole lines must not be cached")
+
+    monkeypatch.setattr(type(lines), "persist", refuse)
+    written = partitions.rewrite_arrival_partitions(
+        spark, lines.where("line_id > 1"), scratch + "/bookings", scratch + "/quarantine", RUN_TIME)
+    assert rows(curated.read_curated_bookings(spark, scratch + "/bookings")) == expected
+    assert written == len(expected) - 2  # the later lines have no flight on the second of May
+    assert [r[0] for r in curated.read_quarantine(spark, scratch + "/quarantine").collect()] == ["{broken"]
