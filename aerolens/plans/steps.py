@@ -39,7 +39,7 @@ def run_parquet_scan(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_parquet_snapshot_sink(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Curated airports written as a one-file snapshot to a fresh folder and read back."""
+    """Curated airports written as a snapshot to a fresh folder and read back."""
     path = os.path.join(new_run_dir(spark, "snapshot"), "airports")
     curated.write_snapshot(curated_airports(spark, input_dir), path)
     return curated.read_curated_airports(spark, path)
