@@ -6,7 +6,8 @@
    that part.  Shingles of common lines are left out of the parts, which then
    differ in no more elements, so a shared line alone brings no sets together.
    Sets with many empty parts also send their first elements, the common ones
-   last, of which linked sets share one.  No link is lost.
+   last, of which linked sets share one.  No link is lost.  The hashes travel
+   packed, as shortened numbers by range, since there are hundreds for each text.
 3. Sets that meet form groups.  A group's texts go to one task, or to one task
    for each pair of blocks if the group is large, where a signature tree finds
    the true links: its nodes hold the OR of their sets' bitmaps and the range of
@@ -20,10 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.llm.components import connected_components, tie_to_least
+from aerolens.llm.marks import split_by_marks
 from aerolens.llm.text import buffer_of, mix, run_hashes, slices, split_words
 from aerolens.workspace import new_run_dir
 
@@ -31,12 +34,16 @@ LEAF_SETS = 32
 BITMAP_BITS = 1 << 15
 BLOCK_SETS = 4096
 BLOCK_SHINGLES = 1 << 21
-HELD_TIES = 500_000
 CHUNK_BYTES = 12 << 20
 COMMON_BITS = 20
-# Kinds of rows (key, node, more): a document and its set, with the set's size; two sets that met, and a set under
-# the hash of a part, with the size class that they met in.  ``more`` holds its number above the kind's two bits.
-NODE, LINK, PART = 0, 1, 2
+# Kinds of rows (key, node, more, packed): a document and its set, with the set's size; two sets that met, with the size
+# class that they met in, and packed keys of one range.  ``more`` holds its number above the kind's two bits.
+NODE, LINK, PACK = 0, 1, 2
+# A packed key has 5 bytes: 33 bits after those that name its range, and its size class.  Another 5 hold the start of
+# its set's hash.  Chance agreements only bring more sets together, which are then compared.
+RANGE_KEYS, LEAST_RANGE_BITS = 1 << 20, 6
+PACKED_BYTES, LEVEL_BITS = 5, 7
+SHORT = 64 - 8 * PACKED_BYTES
 
 _SIZES = [1]
 while _SIZES[-1] < 1 << 40:
@@ -71,28 +78,30 @@ def _place(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64((1 << COMMON_BITS) - 1)).astype(np.int64)
 
 
-def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, int]:
     """A table of 2^COMMON_BITS marks, set where the shingles of a place occur in far more sets than usual.
 
+    Also returns the number of shingles of all sets.
+
     Shingles that occur once in a slice of the texts are not counted.  The marks
     steer which sets are compared and have no influence on the links found.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COMMON_BITS, np.int64)
+        total = np.zeros((1 << COMMON_BITS) + 1, np.int64)  # the last place counts all shingles
         for batch in batches:
             for part in slices(batch):
                 shingle, times = np.unique(shingle_sets(part.column("text"), words)[0], return_counts=True)
+                total[-1] += times.sum()
                 np.add.at(total, _place(shingle[times > 1]), times[times > 1])
         place = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], names=["place", "times"])
 
     counts = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "place long, times long")
               .groupBy("place").agg(F.sum("times").alias("times")))
-    marks = np.zeros(1 << COMMON_BITS, dtype=bool)
     table = counts.toArrow()  # at most one row for each place
-    times = table.column("times").to_numpy()
-    marks[table.column("place").to_numpy()[times > 30 + 2 * times.sum() / len(marks)]] = True
-    return marks
+    times = np.zeros((1 << COMMON_BITS) + 1, np.int64)
+    times[table.column("place").to_numpy()] = table.column("times").to_numpy()
+    return times[:-1] > 30 + 2 * times[:-1].mean(), int(times[-1])
 
 
 def set_parts(flat: np.ndarray, at: np.ndarray, percent: int,
@@ -153,13 +162,38 @@ def _stars(key: np.ndarray, node: np.ndarray, level: np.ndarray) -> tuple[np.nda
 
 def _rows(kind: int, key: np.ndarray | pa.Array, node: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
     key = key.cast(pa.int64()) if isinstance(key, pa.Array) else pa.array(key.view(np.int64))
-    return pa.RecordBatch.from_arrays([key, pa.array(node.view(np.int64)), pa.array(number.astype(np.int64) * 4 + kind)],
-                                      names=["key", "node", "more"])
+    return pa.RecordBatch.from_arrays(
+        [key, pa.array(node.view(np.int64)), pa.array(number.astype(np.int64) * 4 + kind), pa.nulls(len(key), pa.binary())],
+        names=["key", "node", "more", "packed"])
+
+
+def pack_keys(key: np.ndarray, node: np.ndarray, level: np.ndarray, range_bits: int) -> tuple[np.ndarray, list[bytes]]:
+    """The ranges that the keys lie in, named by their first bits, and each range's keys, levels and shortened nodes."""
+    order = np.argsort(key)
+    key = key[order]
+    of = (key >> np.uint64(64 - range_bits)).astype(np.int64)
+    rest = key << np.uint64(range_bits) >> np.uint64(64 - 8 * PACKED_BYTES + LEVEL_BITS) << np.uint64(LEVEL_BITS)
+    both = np.stack([rest | level[order].astype(np.uint64), node[order]], axis=1).astype("<u8")
+    # Byte by byte, so that the sorted keys' first bytes stand together and compress.
+    planes = both.view(np.uint8).reshape(-1, 2, 8)[:, :, :PACKED_BYTES].reshape(-1, 2 * PACKED_BYTES)
+    cuts = np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1], [True]))) if len(of) else np.zeros(1, np.int64)
+    return of[cuts[:-1]], [planes[a:b].T.tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+
+
+def unpack_keys(packs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of one range, each with its level in it, the nodes and the levels."""
+    planes = np.concatenate([np.frombuffer(p, np.uint8).reshape(2 * PACKED_BYTES, -1) for p in packs], axis=1)
+    both = np.zeros((planes.shape[1], 2, 8), np.uint8)
+    both[:, :, :PACKED_BYTES] = planes.T.reshape(-1, 2, PACKED_BYTES)
+    key, node = both.view("<u8")[:, :, 0].astype(np.uint64).T
+    return key, node, (key & np.uint64((1 << LEVEL_BITS) - 1)).astype(np.int64)
 
 
 def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """One NODE row for each document and LINK rows for the sets that share a part."""
-    marks = np.packbits(common_shingles(docs, words))
+    """One NODE row for each document and LINK rows for the sets that share a part, named by their shortened hashes."""
+    marks, shingles = common_shingles(docs, words)
+    marks = np.packbits(marks)
+    range_bits = max(LEAST_RANGE_BITS, (shingles // RANGE_KEYS).bit_length())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.unpackbits(marks).astype(bool)
@@ -172,39 +206,37 @@ def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 node[full] = _fold(flat, np.append(at[:-1][full], len(flat)))
                 yield _rows(NODE, part.column("doc_id"), node, size)
                 owner, key, level = set_parts(flat, at, percent, common)
-                lead, ties = _stars(key, node[owner], level)
+                short = node[owner] >> np.uint64(SHORT)
+                lead, ties = _stars(key, short, level)
                 yield _rows(LINK, ties[:, 0], ties[:, 1], ties[:, 2])
-                yield _rows(PART, key[lead], node[owner][lead], level[lead])
+                ranges, packs = pack_keys(key[lead], short[lead], level[lead], range_bits)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ranges), pa.array(np.zeros_like(ranges)), pa.array(np.full_like(ranges, PACK)),
+                     pa.array(packs, pa.binary())], names=["key", "node", "more", "packed"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by key and node, so only the first node of the current key is remembered.
-        last, head, held, size = None, 0, [], 0
+        # Rows come sorted by key, so the packs of a range follow each other.
+        last, held = None, []
         for batch in batches:
-            part = batch.column("more").to_numpy() % 4 == PART
-            yield batch.filter(pa.array(~part))
-            key, node, more = (c.to_numpy() for c in batch.filter(pa.array(part)).columns)
-            if not len(key):
-                continue
-            new = np.ones(len(key), dtype=bool)
-            new[1:] = key[1:] != key[:-1]
-            new[0] = key[0] != last
-            heads = np.append(head, node[new])[np.cumsum(new)]
-            last, head = key[-1], heads[-1]
-            held.append(np.stack([heads, node, more // 4], axis=1)[heads != node])
-            size += len(held[-1])
-            if size > HELD_TIES:
-                yield tied(held)
-                held, size = [], 0
+            packed = batch.column("packed").is_valid()
+            yield batch.filter(pc.invert(packed)).select(["key", "node", "more"])
+            some = batch.filter(packed)
+            for key, pack in zip(some.column("key").to_pylist(), some.column("packed"), strict=True):
+                if key != last and held:
+                    yield tied(held)
+                    held = []
+                last = key
+                held.append(pack.as_py())
         if held:
             yield tied(held)
 
-    def tied(held: list[np.ndarray]) -> pa.RecordBatch:
-        ties = tie_to_least(np.concatenate(held))
-        return _rows(LINK, ties[:, 0], ties[:, 1], ties[:, 2])
+    def tied(packs: list[bytes]) -> pa.RecordBatch:
+        ties = _stars(*unpack_keys(packs))[1]
+        return _rows(LINK, ties[:, 0], ties[:, 1], ties[:, 2]).select(["key", "node", "more"])
 
     rows = "key long, node long, more long"
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(send, rows).repartition("key").sortWithinPartitions("key", "node").mapInArrow(meet, rows)
+            .mapInArrow(send, f"{rows}, packed binary").repartition("key").sortWithinPartitions("key").mapInArrow(meet, rows)
             .select("key", "node", (F.col("more") % 4).alias("kind"), F.floor(F.col("more") / 4).alias("number")))
 
 
@@ -357,7 +389,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     # A set is a member of a group in each size class that it met others in, so classes do not chain up.
     groups = connected_components(met.where(F.col("kind") == LINK)
                                   .select(F.col("key").alias("a"), F.col("node").alias("b"), F.col("number").alias("level")))
-    groups = table(groups.join(sets, "node"), "groups")
+    short = F.shiftrightunsigned("node", SHORT).alias("short")
+    groups = table(groups.withColumnRenamed("node", "short").join(sets.select("*", short), "short").drop("short"), "groups")
     # Groups of many or long sets are cut into blocks, and each pair of blocks is a task.
     blocks = groups.groupBy("component", "level").agg(F.ceil(F.greatest(
         F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")).where("blocks > 1")
@@ -366,8 +399,10 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     tasks = (groups.join(table(blocks, "blocks"), ["component", "level"], "left").fillna(1, "blocks")
              .withColumn("own", own).withColumn("other", other)
              .select("doc_id", "node", F.xxhash64("component", "level", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-             .join(tasks.where("doc_id is not null"), "doc_id").select("task", "node", "text"))
+    # Only texts that may be in a group are shuffled.
+    texts = split_by_marks(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")),
+                           groups, "doc_id")[0]
+    texts = texts.join(tasks.where("doc_id is not null"), "doc_id").select("task", "node", "text")
     linked = table(connected_components(_true_links(texts, words, percent)).join(sets, "node")
                    .select("node", "component", "doc_id"), "linked")
     least = table(linked.groupBy("component").agg(F.min("doc_id").alias("component_id")), "least")

@@ -13,8 +13,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from aerolens.llm.components import connected_components, tie_to_least
-from aerolens.llm.jaccard import join_similar
+from aerolens.llm.jaccard import LEVEL_BITS, PACKED_BYTES, join_similar, pack_keys, unpack_keys
 from aerolens.llm.language import identify_languages, train_language_model
+from aerolens.llm.marks import split_by_marks
 from aerolens.llm.mixing import estimated_tokens, leaf_budgets, mix_sources
 from aerolens.llm.nearest import top_products
 
@@ -50,6 +51,38 @@ def test_similar_documents(spark, no_docs, words, percent):
     assert join_similar(no_docs).count() == 0
 
 
+def test_packed_keys_agree_where_the_keys_do():
+    numbers = np.random.default_rng(3)
+    key = numbers.integers(0, 1 << 64, 5000, np.uint64)
+    key[3000:] = key[:2000]
+    node, level = numbers.integers(0, 1 << 40, 5000, np.uint64), (key % np.uint64(70)).astype(np.int64)
+    packs = defaultdict(list)
+    for half in (slice(0, 3000), slice(3000, 5000)):
+        for of, pack in zip(*pack_keys(key[half], node[half], level[half], 6), strict=True):
+            packs[of].append(pack)
+    assert sum(len(p) for held in packs.values() for p in held) == 5000 * 2 * PACKED_BYTES
+    met, want = defaultdict(set), defaultdict(set)
+    for of, held in packs.items():
+        for k, n, x in zip(*(a.tolist() for a in unpack_keys(held)), strict=True):
+            assert k % (1 << LEVEL_BITS) == x
+            met[of, k].add((n, x))
+    for k, n, x in zip(key.tolist(), node.tolist(), level.tolist(), strict=True):
+        want[k].add((n, x))
+    assert sorted(map(sorted, met.values())) == sorted(map(sorted, want.values()))
+    assert [len(x) for x in pack_keys(key[:0], node[:0], level[:0], 6)] == [0, 0]
+
+
+def test_rows_without_a_mark_are_not_shuffled(spark, capsys):
+    rows = spark.range(2000).selectExpr("if(id = 7, null, id) doc_id", "repeat('x', 50) text")
+    ids = spark.range(0, 2000, 100).withColumnRenamed("id", "doc_id")
+    marked, unmarked = split_by_marks(rows, ids, "doc_id")
+    kept = [{r.doc_id for r in side.collect()} for side in (marked, unmarked)]
+    assert kept[0] >= set(range(0, 2000, 100)) and len(kept[0]) < 30
+    assert kept[0] | kept[1] == {None, *range(2000)} - {7} and not kept[0] & kept[1]
+    unmarked.explain()
+    assert "SortMergeJoin" not in (plan := capsys.readouterr().out) and "BroadcastHashJoin" in plan
+
+
 def test_batches_of_edges_become_stars():
     numbers = np.random.default_rng(1)
     for n in [0, *numbers.integers(1, 60, 50)]:
