@@ -166,12 +166,20 @@ def read_incremental_quarantine(spark: SparkSession, quarantine_path: str) -> Da
 # --------------------------------------------------------------------------- current-state upsert
 
 
+def _rows_to_merge(batch: DataFrame) -> DataFrame:
+    """The flat rows of a batch, which is parsed once, into a table in the session's work folder.
+
+    Rows may repeat, as a merge keeps one for each identity anyway.
+    """
+    parsed = ingest.store_parsed(ingest.parse_feed(batch))
+    return ingest.rows_of_flights(ingest.flights_of(parsed, repeats=True))
+
+
 def booking_state_upsert(spark: SparkSession, lines: DataFrame, state_path: str, checkpoint: str) -> None:
     """Keep the current-state table up to date as landing files arrive."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest.curate_bookings(ingest.flatten_good_lines(classify_lines(batch)), config.DEFAULT_RUN_TIME)
-        merge_state(spark, state_path, rows)
+        merge_state(spark, state_path, _rows_to_merge(batch))
 
     q = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()

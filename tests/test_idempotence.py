@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from aerolens import config
 from aerolens.plans import ingest
 from aerolens.plans.state import booking_current_state
+from aerolens.schemas import BOOKING_LINES_SCHEMA
 from aerolens.sources import curated, raw
 from aerolens.streaming import jobs as stream
+from aerolens.streaming.feed import read_landing_stream
 from aerolens.streaming.state import merge_state, read_state
 
 
@@ -61,3 +63,19 @@ def test_a_merge_that_stops_leaves_the_state_as_it_was(spark, data_root, tmp_pat
     assert rows(read_state(spark, state)) == before
     merge_state(spark, state, rows_df)
     assert rows(read_state(spark, state)) == rows(booking_current_state(rows_df.unionByName(odd)))
+
+
+def test_each_batch_of_the_feed_is_read_once(spark, data_root, tmp_path):
+    landing = str(tmp_path / "landing")
+    raw.read_booking_lines(spark, os.path.join(data_root, "sf0.001")).coalesce(1).write.parquet(landing)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = read_landing_stream(spark, landing).mapInArrow(counted, BOOKING_LINES_SCHEMA)
+    stream.booking_state_upsert(spark, lines, str(tmp_path / "state"), str(tmp_path / "merges"))
+    once = spark.read.parquet(landing).count()
+    assert read.value == once
