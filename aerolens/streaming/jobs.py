@@ -26,7 +26,7 @@ from aerolens.plans import destinations as dest
 from aerolens.plans import ingest
 from aerolens.schemas import BOOKING_VALUE_COLUMNS
 from aerolens.sources import curated
-from aerolens.sources.bookings_json import GOOD, classify_lines
+from aerolens.sources.bookings_json import BAD, GOOD, classify_lines
 from aerolens.streaming.feed import event_time, run_to_end, utc_hour
 from aerolens.streaming.state import merge_state, read_state
 
@@ -122,28 +122,26 @@ def apply_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, booki
                      quarantine_path: str, run_time: dt.datetime) -> None:
     """Apply one batch of feed lines to the curated bookings and the quarantine, idempotently.
 
+    The lines are parsed once, into a table in the session's work folder.
     Bad lines go to the batch's own quarantine folder (replaced on replay).
     Curated rows are deduplicated within the batch and against the existing
     rows of the partitions they touch, then appended; a replayed batch finds
     its rows already present and appends nothing.
     """
-    classified = classify_lines(batch).persist()
-    try:
-        bad = ingest.quarantine_rows(classified).select("raw_record", "line_id")
-        bad.write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch={batch_id:08d}"))
-        new = ingest.curate_bookings(ingest.flatten_good_lines(classified), run_time).persist()
-        cond, any_rows = _touched_dates_filter(new)
-        if any_rows:
-            existing = _read_if_there(lambda: curated.read_curated_bookings(spark, bookings_path))
-            if existing is not None:
-                existing = existing.where(cond).select(*BOOKING_VALUE_COLUMNS)
-                new = new.join(existing, _null_safe_match(new, existing, BOOKING_VALUE_COLUMNS), "left_anti")
-            # Dealt out by date, so that each date gets few files.
-            (new.repartitionByRange("arrival_date", F.xxhash64(*BOOKING_VALUE_COLUMNS))
-             .write.mode("append").partitionBy("arrival_date").parquet(bookings_path))
-        new.unpersist()
-    finally:
-        classified.unpersist()
+    parsed = ingest.store_parsed(ingest.parse_feed(batch, keep=("line_id",)))
+    bad = parsed.where(F.col("line_kind") == BAD).select("raw_record", "line_id")
+    bad.write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch={batch_id:08d}"))
+    cond, any_rows = _touched_dates_filter(ingest.arrival_dates(parsed))
+    if not any_rows:
+        return
+    new = ingest.curate_bookings(ingest.rows_of_flights(ingest.flights_of(parsed, repeats=True)), run_time)
+    existing = _read_if_there(lambda: curated.read_curated_bookings(spark, bookings_path))
+    if existing is not None:
+        existing = existing.where(cond).select(*BOOKING_VALUE_COLUMNS)
+        new = new.join(existing, _null_safe_match(new, existing, BOOKING_VALUE_COLUMNS), "left_anti")
+    # Dealt out by date, so that each date gets few files.
+    (new.repartitionByRange("arrival_date", F.xxhash64(*BOOKING_VALUE_COLUMNS))
+     .write.mode("append").partitionBy("arrival_date").parquet(bookings_path))
 
 
 def ingest_bookings_incremental(spark: SparkSession, lines: DataFrame, bookings_path: str, quarantine_path: str,

@@ -79,3 +79,5 @@ def test_each_batch_of_the_feed_is_read_once(spark, data_root, tmp_path):
     stream.booking_state_upsert(spark, lines, str(tmp_path / "state"), str(tmp_path / "merges"))
     once = spark.read.parquet(landing).count()
     assert read.value == once
+    stream.ingest_bookings_incremental(spark, lines, str(tmp_path / "bookings"), str(tmp_path / "bad"), str(tmp_path / "loads"))
+    assert read.value == 2 * once
