@@ -20,7 +20,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens import config
 from aerolens.operators.joins import origin_country_semi_join
 from aerolens.plans import destinations as dest
 from aerolens.plans import ingest
@@ -201,7 +200,7 @@ def top_destinations_stream(spark: SparkSession, lines: DataFrame, airports: Dat
     p = params.validated()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest.curate_bookings(ingest.flatten_good_lines(classify_lines(batch)), config.DEFAULT_RUN_TIME)
+        rows = _rows_to_merge(batch)
         rows = rows.where(F.col("arrival_date").between(F.lit(p.start_date), F.lit(p.end_date))
                           & (F.col("operating_airline") == F.lit(p.carrier)))
         rows = origin_country_semi_join(rows, airports, p.home_country)
