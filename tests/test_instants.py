@@ -14,3 +14,10 @@ def test_offsets(spark):
     df = spark.createDataFrame([(t,) for t in same + unreadable], "text string").coalesce(1)
     got = [r[0] for r in df.select(F.unix_seconds(iso_instant("text"))).collect()]
     assert got == [1551441600] * len(same) + [None] * len(unreadable)
+
+
+def test_only_whole_texts_are_instants(spark):
+    texts = {"2019-03-01T12:00:00.1234567Z": 1551441600123456, "2019-03-01T12:00:00Z\n": None, " 2019-03-01T12:00:00Z": None,
+             "2019-03-01T12:00:00.Z": None, "2019-02-29T12:00:00Z": None, "2019-03-01T24:00:00Z": None}
+    df = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    assert [r[0] for r in df.select(F.unix_micros(iso_instant("text"))).collect()] == list(texts.values())

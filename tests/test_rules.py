@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolens.functions.calendar import local_arrival_date, partition_date, season, weekday_name
+from aerolens.operators.state import ordered_row
 from aerolens.plans import destinations as dest
-from aerolens.plans.state import booking_current_state, booking_status_history, status_transition_counts
+from aerolens.plans.state import (
+    booking_current_state, booking_status_history, current_state_order, status_transition_counts)
 from aerolens.schemas import CURATED_AIRPORT_SCHEMA, CURATED_BOOKING_SCHEMA
 
 RUN = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
@@ -115,6 +117,14 @@ def test_moved_departure_is_new_identity_and_history(spark):
     assert trans == {("CONFIRMED", "CANCELLED"): 1, ("CANCELLED", "CONFIRMED"): 1}
 
 
+def test_state_row_holds_each_text_once(spark):
+    b = booking(spark, [("2020-01-01T00:00:00Z", "P1", None, "KL", "AMS", "NRT", "2020-03-01T10:00:00Z", None)])
+    row = b.select(ordered_row(current_state_order(), ["event_timestamp", "booking_status", "arrival_date"]).alias("r"))
+    texts = [f.name for f in row.schema["r"].dataType if f.dataType.simpleString() == "string"]
+    assert texts == ["booking_status", "arrival_datetime", "event_timestamp"]
+    assert row.select("r.event_timestamp", "r.booking_status", "r.arrival_date").first() == ("2020-01-01T00:00:00Z", None, None)
+
+
 def test_calendar_helpers(spark):
     df = spark.createDataFrame([("2019-12-31T23:00:00Z", "Asia/Tokyo"), ("2019-13-45T10:00:00Z", "Asia/Tokyo"),
                                 ("2019-06-15T10:00:00Z", None), ("2019-06-15T10:00:00Z", "europe/amsterdam")],
