@@ -11,6 +11,7 @@ from aerolens.operators.joins import destination_left_join
 from aerolens.operators.quantiles import kth_smallest_by_group
 from aerolens.plans.state import current_and_earliest, event_instant, utc_day
 from aerolens.schemas import IDENTITY_COLUMNS
+from aerolens.workspace import stored
 
 FLIGHT = ["operating_airline", "origin_airport", "destination_airport", "departure_datetime"]
 CURVE_DAYS = (180, 90, 60, 30, 14, 7, 3, 1, 0)
@@ -100,7 +101,8 @@ def lead_time_by_country(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     :mod:`aerolens.operators.quantiles`), so a country holding a large share
     of the identities is never sorted in one task.
     """
-    legs = lead_time_legs(bookings, airports).select("destination_country", "lead_days")
+    # The median reads the lead times three times.
+    legs = stored(lead_time_legs(bookings, airports).select("destination_country", "lead_days"), "lead_times")
     med = kth_smallest_by_group(legs, ["destination_country"], "lead_days", 0.5)
     return med.select("destination_country", F.col("n").alias("identity_count"),
                       F.col("kth").alias("median_lead_days"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerolens.functions.calendar import local_arrival_date, partition_date, season, weekday_name
 from aerolens.operators.state import ordered_row
 from aerolens.plans import destinations as dest
+from aerolens.plans.demand import lead_time_by_country
 from aerolens.plans.state import (
     booking_current_state, booking_status_history, current_state_order, status_transition_counts)
 from aerolens.schemas import CURATED_AIRPORT_SCHEMA, CURATED_BOOKING_SCHEMA
@@ -125,6 +126,15 @@ def test_state_row_holds_each_text_once(spark):
     assert row.select("r.event_timestamp", "r.booking_status", "r.arrival_date").first() == ("2020-01-01T00:00:00Z", None, None)
 
 
+def test_median_lead_time_reads_the_bookings_once(spark, airports):
+    b = booking(spark, [
+        ("2020-01-01T00:00:00Z", p, "CONFIRMED", "KL", "AMS", "NRT", f"2020-01-{day}T00:00:00Z", "2020-03-01T20:00:00Z")
+        for p, day in (("P1", "11"), ("P2", "13"), ("P3", "31"))])
+    report = lead_time_by_country(b, airports)
+    assert "passenger_uci" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in report.collect()] == [("Japan", 3, 12.0)]
+
+
 def test_calendar_helpers(spark):
     df = spark.createDataFrame([("2019-12-31T23:00:00Z", "Asia/Tokyo"), ("2019-13-45T10:00:00Z", "Asia/Tokyo"),
                                 ("2019-06-15T10:00:00Z", None), ("2019-06-15T10:00:00Z", "europe/amsterdam")],
